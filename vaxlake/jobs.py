@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxlake.plans import masters
+from vaxlake.plans import masters, reports
 from vaxlake.sources.registry import read_source, read_table
 
 
@@ -89,3 +89,124 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def immunization_with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return masters.immunization_with_date_key(_src(spark, data_dir, "child_vaccination"))
+
+
+# ------------------------------------------------------------------- reports
+
+
+def doses_by_facility_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.doses_by_facility_month(_src(spark, data_dir, "child_vaccination"))
+
+
+def cumulative_doses_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cumulative_doses_by_facility(_src(spark, data_dir, "child_vaccination"))
+
+
+def asha_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.asha_caseload(_src(spark, data_dir, "child_vaccination"))
+
+
+def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_entry_report(_src(spark, data_dir, "child_vaccination"))
+
+
+def duplicate_dose_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_dose_entries(_src(spark, data_dir, "child_vaccination"))
+
+
+def children_without_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.children_without_doses(
+        _src(spark, data_dir, "delivery_outcome"), _src(spark, data_dir, "child_vaccination")
+    )
+
+
+def orphan_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orphan_doses(
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "vaccine_details"),
+    )
+
+
+def couples_without_pregnancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.couples_without_pregnancy(
+        _src(spark, data_dir, "eligible_couple"), _src(spark, data_dir, "pregnant_women")
+    )
+
+
+def expired_batch_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.expired_batch_use(
+        _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "vaccine_details")
+    )
+
+
+def possible_duplicate_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.possible_duplicate_children(_src(spark, data_dir, "delivery_outcome"))
+
+
+def children_per_mother(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.children_per_mother(_src(spark, data_dir, "delivery_outcome"))
+
+
+def worker_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.worker_posting_history(_src(spark, data_dir, "anm_details"), "anm")
+
+
+def birth_registration_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.birth_registration_delay(
+        _src(spark, data_dir, "delivery_outcome"), _src(spark, data_dir, "facility_details")
+    )
+
+
+def low_birth_weight_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.low_birth_weight_rate(_src(spark, data_dir, "delivery_outcome"))
+
+
+def sex_ratio_at_birth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sex_ratio_at_birth(_src(spark, data_dir, "delivery_outcome"))
+
+
+def age_at_dose_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.age_at_dose_percentiles(
+        _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "delivery_outcome")
+    )
+
+
+def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_registrations(
+        _src(spark, data_dir, "eligible_couple"),
+        _src(spark, data_dir, "pregnant_women"),
+        _src(spark, data_dir, "delivery_outcome"),
+    )
+
+
+def immunization_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.immunization_coverage(
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "vaccine_details"),
+    )
+
+
+def penta_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.penta_dropout(
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "vaccine_details"),
+    )
+
+
+def vaccine_batch_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vaccine_batch_expiry(_src(spark, data_dir, "vaccine_details"))
+
+
+def facility_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.facility_rank_in_district(
+        _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "facility_details")
+    )
+
+
+def facility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.facility_rollup(
+        _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "facility_details")
+    )
