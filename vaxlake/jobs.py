@@ -9,16 +9,33 @@ what they read back from it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaxlake.plans import masters, reports
-from vaxlake.sources.registry import read_source, read_table
+from vaxlake.functions.rules import utc_text_to_timestamp
+from vaxlake.operators.marks import latest_run as _latest_run
+from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
+from vaxlake.operators.newest import merge_into
+from vaxlake.plans import audit, control, ingest, masters, publish, reports
+from vaxlake.plans.ingest import Lake
+from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
+from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table
 
 
 def _src(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, data_dir, name)
 
 
+def _sources(spark: SparkSession, data_dir: str, names=SOURCE_ORDER) -> dict[str, DataFrame]:
+    return {n: _src(spark, data_dir, n) for n in names}
+
+
+def _lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(new_run_dir(spark, label))
+
+
 # ------------------------------------------------------------ published tables
 
 
@@ -210,3 +227,174 @@ def facility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.facility_rollup(
         _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "facility_details")
     )
+
+
+# ----------------------------------------------------------- control reports
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's current mark, size and rows with no change time."""
+    return control.high_water_marks(_sources(spark, data_dir))
+
+
+def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last stored checkpoint of each table in the loader's checkpoint log."""
+    return control.checkpoint_report(read_table(spark, data_dir, "dag_inf"))
+
+
+def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run of the run log."""
+    return _latest_run(read_table(spark, data_dir, "dag_log"))
+
+
+def recent_changes(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30), days: int = 1) -> DataFrame:
+    """Dose rows changed since the start of the day before ``as_of``."""
+    return _recent_changes(_src(spark, data_dir, "child_vaccination"), as_of, days)
+
+
+def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns, NULL keys and repeated rows of every source."""
+    return control.source_validation({n: read_table(spark, data_dir, n) for n in SOURCE_ORDER})
+
+
+def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each cleansing check flags, per table and column."""
+    return control.data_quality_scorecard(
+        _sources(spark, data_dir, ("eligible_couple", "delivery_outcome", "asha_details", "anm_details"))
+    )
+
+
+def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values each master's repairs change, labelled with the latest run id."""
+    srcs = _sources(spark, data_dir, ("delivery_outcome", "anm_details", "asha_details", "eligible_couple", "pregnant_women"))
+    return audit.audit_rows(audit.repair_checks(srcs), latest_run_id(read_table(spark, data_dir, "dag_log")))
+
+
+def name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names with flagged special characters per person master, labelled with the latest run id."""
+    srcs = _sources(spark, data_dir, ("delivery_outcome", "anm_details", "asha_details", "eligible_couple", "pregnant_women"))
+    return audit.audit_rows(audit.name_checks(srcs), latest_run_id(read_table(spark, data_dir, "dag_log")))
+
+
+def run_log_append(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = "child_master",
+    as_of: _dt.datetime = _dt.datetime(2020, 6, 30, 23, 30, tzinfo=_dt.timezone.utc),
+) -> DataFrame:
+    """Record a run in a copy of the run log; returns the whole log after the append."""
+    lake = _lake(spark, "run-log")
+    lake_append(read_table(spark, data_dir, "dag_log"), lake.run_log)
+    control.run_log_append(spark, lake.run_log, job, as_of)
+    return spark.read.parquet(lake.run_log)
+
+
+# ----------------------------------------------------------------- ingestion
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all eight sources whole under one load id; report rows landed per table."""
+    lake = _lake(spark, "full-load")
+    return ingest.full_load(spark, _sources(spark, data_dir), lake, new_run_id())
+
+
+def initial_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First pull of the dose table into an empty lake; returns the landed rows."""
+    lake = _lake(spark, "initial-pull")
+    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("facility_details", "child_vaccination")),
+                                  lake, tables=["child_vaccination"])
+    return ingest.read_landed(spark, lake, "child_vaccination", pull_id)
+
+
+def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull dose rows changed since the stored checkpoint; returns the landed rows."""
+    lake = _lake(spark, "incremental-pull")
+    ingest.seed_checkpoints(spark, lake, read_table(spark, data_dir, "dag_inf"))
+    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("facility_details", "child_vaccination")),
+                                  lake, tables=["child_vaccination"])
+    try:
+        return ingest.read_landed(spark, lake, "child_vaccination", pull_id)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        source = _src(spark, data_dir, "child_vaccination")
+        return spark.createDataFrame([], source.schema)
+
+
+def pull_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pull session over all eight sources; returns its statistics rows."""
+    lake = _lake(spark, "pull-session")
+    ingest.seed_checkpoints(spark, lake, read_table(spark, data_dir, "dag_inf"))
+    pull_id = ingest.pull_session(spark, _sources(spark, data_dir), lake)
+    return ingest.pull_statistics(spark, lake, pull_id)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all eleven tables and the repair audit; returns rows per published table."""
+    lake = _lake(spark, "publish")
+    run_id = latest_run_id(read_table(spark, data_dir, "dag_log"))
+    return publish.publish_all(spark, _sources(spark, data_dir), lake, run_id)
+
+
+def facility_dimension_append(
+    spark: SparkSession, data_dir: str, first_cutoff: _dt.datetime = _dt.datetime(2018, 1, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Accumulate the facility dimension: a run over facilities created before the cutoff, then a catch-up run."""
+    lake = _lake(spark, "facility-dimension")
+    path = lake.published("nrp_facility_dimension")
+    facilities = _src(spark, data_dir, "facility_details")
+    early = facilities.filter(F.col("create_ts") < F.lit(first_cutoff))
+    publish.dimension_append(spark, masters.facility_master(early), path, "facility_id")
+    publish.dimension_append(spark, masters.facility_master(facilities), path, "facility_id")
+    return spark.read.parquet(path)
+
+
+def date_dimension_append(
+    spark: SparkSession, data_dir: str, first_cutoff: _dt.datetime = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Accumulate the date dimension: a run over doses entered before the cutoff, then a catch-up run."""
+    lake = _lake(spark, "date-dimension")
+    path = lake.published("nrp_date_dimension")
+    doses = _src(spark, data_dir, "child_vaccination")
+    early = doses.filter(F.col("create_ts") < F.lit(first_cutoff))
+    publish.dimension_append(spark, masters.date_dimension(early), path, "date_of_vaccination")
+    publish.dimension_append(spark, masters.date_dimension(doses), path, "date_of_vaccination")
+    return spark.read.parquet(path)
+
+
+def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the couple table as change batches cut at its checkpoints; merge each by key.
+
+    Batches are the rows changed up to the first checkpoint (plus rows with
+    no change time), between consecutive checkpoints, and after the last.
+    """
+    lake = _lake(spark, "current-state")
+    path = lake.published("eligible_couple_current")
+    couples = _src(spark, data_dir, "eligible_couple")
+    dag_inf = read_table(spark, data_dir, "dag_inf")
+    cuts = sorted(
+        {
+            r["c"]
+            for r in dag_inf.filter(F.col("tablename") == "eligible_couple")
+            .select(utc_text_to_timestamp("ts").alias("c"))
+            .distinct()
+            .collect()
+            if r["c"] is not None
+        }
+    )
+    ts = F.col("update_ts")
+    lo = None
+    for hi in cuts + [None]:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (ts > F.lit(lo))
+        if hi is not None:
+            cond = cond & (ts <= F.lit(hi))
+        if lo is None:
+            cond = cond | ts.isNull()
+        merge_into(spark, couples.filter(cond), path, "rch_id_women")
+        lo = hi
+    return read_published(spark, path)
