@@ -158,6 +158,8 @@ def current_marks(sources: Mapping[str, DataFrame], ts_col: str = "update_ts") -
         df.agg(F.max(ts_col).alias("mark")).select(F.lit(name).alias("t"), "mark")
         for name, df in sources.items()
     ]
+    if not parts:
+        return {}
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -187,6 +189,25 @@ class PullResult:
     checkpoint: _dt.datetime | None
 
 
+def pull_batch(source: DataFrame, checkpoint: _dt.datetime | None, mark: _dt.datetime | None) -> DataFrame | None:
+    """Rows a pull lands, or None when there is nothing to pull.
+
+    * Initial (no checkpoint): rows with ``create_ts <= mark``; NULL stamps are not landed.
+    * Incremental: rows with ``checkpoint < update_ts <= mark``; None when the
+      mark is not above the checkpoint.  Late rows stamped at or before the
+      checkpoint, and deletes, are not seen (a full load recovers them).
+
+    The bounds are typed timestamps, so the filter reaches the scan.
+    """
+    if mark is None or (checkpoint is not None and mark <= checkpoint):
+        return None
+    if checkpoint is None:
+        batch = source.filter(F.col("create_ts") <= F.lit(mark))
+    else:
+        batch = source.filter((F.col("update_ts") > F.lit(checkpoint)) & (F.col("update_ts") <= F.lit(mark)))
+    return sort_by_change_time(batch)
+
+
 def pull_table(
     spark: SparkSession,
     source: DataFrame,
@@ -209,13 +230,10 @@ def pull_table(
 
     Then write the statistics row (when rows landed) and, last, the checkpoint.
     """
-    if mark is None or (checkpoint is not None and mark <= checkpoint):
+    batch = pull_batch(source, checkpoint, mark)
+    if batch is None:
         return PullResult(table, 0, mark, checkpoint)
-    if checkpoint is None:
-        batch = source.filter(F.col("create_ts") <= F.lit(mark))
-    else:
-        batch = source.filter((F.col("update_ts") > F.lit(checkpoint)) & (F.col("update_ts") <= F.lit(mark)))
-    landed = land_batch(sort_by_change_time(batch), lake.raw(table), pull_id)
+    landed = land_batch(batch, lake.raw(table), pull_id)
     if landed > 0:
         _write_statistics(lake, spark, pull_id, label, state, run_date, table, landed)
     _write_checkpoint(lake, spark, pull_id, dagid, run_date, table, mark)
@@ -323,6 +341,7 @@ __all__ = [
     "seed_checkpoints",
     "latest_checkpoints",
     "current_marks",
+    "pull_batch",
     "pull_table",
     "pull_session",
     "pull_statistics",
