@@ -18,7 +18,7 @@ from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
 from vaxlake.operators.newest import merge_into
-from vaxlake.plans import audit, control, ingest, masters, publish, reports
+from vaxlake.plans import audit, control, estimates, identity, ingest, masters, publish, reports
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table
@@ -398,3 +398,32 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_into(spark, couples.filter(cond), path, "rch_id_women")
         lo = hi
     return read_published(spark, path)
+
+
+# ------------------------------------------------------ identity and estimates
+
+
+def mother_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations of the same woman linked through shared mobile or Aadhaar numbers."""
+    return identity.mother_identity_clusters(_src(spark, data_dir, "eligible_couple"))
+
+
+def sibling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children grouped as siblings once duplicate mother registrations are merged."""
+    return identity.sibling_groups(_src(spark, data_dir, "delivery_outcome"), _src(spark, data_dir, "eligible_couple"))
+
+
+def approx_children_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_children_per_facility(_src(spark, data_dir, "child_vaccination"))
+
+
+def approx_birth_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_birth_weight_quantiles(_src(spark, data_dir, "delivery_outcome"))
+
+
+def approx_top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_facilities(_src(spark, data_dir, "child_vaccination"))
+
+
+def audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return estimates.audit_sample(_src(spark, data_dir, "delivery_outcome"), fraction, seed)
