@@ -21,7 +21,8 @@ from vaxlake.operators.newest import merge_into
 from vaxlake.plans import audit, control, estimates, identity, ingest, masters, publish, reports
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
-from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table
+from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
+from vaxlake.streaming import pipelines
 
 
 def _src(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -427,3 +428,53 @@ def approx_top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return estimates.audit_sample(_src(spark, data_dir, "delivery_outcome"), fraction, seed)
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = _src(spark, data_dir, name).schema
+    return pipelines.stream_table(spark, table_path(data_dir, name), schema)
+
+
+def stream_child_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The immunization fact maintained from a stream of dose rows."""
+    lake = _lake(spark, "stream-immunization")
+    out, ck = f"{lake.root}/out", f"{lake.root}/checkpoint"
+    pipelines.run(pipelines.immunization_stream(_stream(spark, data_dir, "child_vaccination"), out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_child_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed child master maintained from a stream of delivery rows."""
+    lake = _lake(spark, "stream-child-master")
+    out, ck = f"{lake.root}/out", f"{lake.root}/checkpoint"
+    pipelines.run(pipelines.child_master_stream(_stream(spark, data_dir, "delivery_outcome"), out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_dedup_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose records from a stream, each record id delivered once."""
+    lake = _lake(spark, "stream-dedup")
+    out, ck = f"{lake.root}/out", f"{lake.root}/checkpoint"
+    pipelines.run(pipelines.dedup_doses_stream(_stream(spark, data_dir, "child_vaccination"), out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_doses_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running daily dose counts per facility from a stream of dose rows."""
+    lake = _lake(spark, "stream-per-day")
+    table, ck = f"{lake.root}/doses_per_day", f"{lake.root}/checkpoint"
+    pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck))
+    return read_published(spark, table)
+
+
+def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of delivery records kept from a stream of their versions."""
+    lake = _lake(spark, "stream-cdc")
+    table, ck = f"{lake.root}/child_details_current", f"{lake.root}/checkpoint"
+    pipelines.run(
+        pipelines.change_capture_stream(spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child")
+    )
+    return read_published(spark, table)
