@@ -52,3 +52,26 @@ def test_change_capture_ignores_older_versions(spark):
         pipelines.run(pipelines.change_capture_stream(spark, stream, f"{run}/state", f"{run}/ck-{part}", "rch_id_child"))
     got = sorted((r.rch_id_child, r.v) for r in read_published(spark, f"{run}/state").collect())
     assert got == [(1, "new"), (2, "stamped")]
+
+
+def test_late_dose_alerts_close_days_and_drop_late_rows(spark):
+    import datetime as dt
+
+    run = new_run_dir(spark, "test-alerts")
+    schema = "immunization_id long, facility_id string, date_of_vaccination date, create_ts timestamp"
+    entered = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    d = lambda m, day: dt.date(2020, m, day)
+    first = [(1, "A", d(1, 1), entered), (2, "A", d(1, 1), entered), (3, "B", d(1, 2), entered),
+             (9, "B", dt.date(2030, 1, 1), entered)]  # typed years ahead: left out
+    second = [(4, "A", d(3, 1), entered)]  # moves the watermark past January
+    third = [(6, "A", d(3, 2), entered)]  # January's days close at the end of this batch
+    fourth = [(5, "A", d(1, 1), entered)]  # arrives after its day closed: not counted
+    for i, rows in enumerate((first, second, third, fourth)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/in/{i}")
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+        .option("recursiveFileLookup", "true").parquet(f"{run}/in")
+    )
+    pipelines.run(pipelines.late_dose_alerts_stream(stream, f"{run}/out", f"{run}/ck", "30 days"))
+    got = sorted((r.facility_id, r.dose_date, r.doses) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [("A", d(1, 1), 2), ("B", d(1, 2), 1)]

@@ -18,7 +18,7 @@ from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
 from vaxlake.operators.newest import merge_into
-from vaxlake.plans import audit, control, estimates, identity, ingest, masters, publish, reports
+from vaxlake.plans import audit, control, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
@@ -478,3 +478,25 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         pipelines.change_capture_stream(spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child")
     )
     return read_published(spark, table)
+
+
+# ------------------------------------------------------------------ schedule
+
+
+def dose_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vaccine, doses given early, within the allowed delay after the due age, or late."""
+    return schedule.dose_timeliness(
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "vaccine_details"),
+    )
+
+
+def full_immunization_status(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30)) -> DataFrame:
+    """Per child, whether all vaccines due before the first birthday were received."""
+    return schedule.full_immunization_status(
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "vaccine_details"),
+        as_of,
+    )

@@ -32,8 +32,16 @@ from vaxlake.functions.rules import (
     weight_kg,
 )
 
-# Bound below which a small side of a cross product is broadcast.
-BROADCAST_ROWS = 100_000
+# Largest calendar- or catalog-bounded side collected into a literal array.
+LITERAL_ROWS = 10_000
+
+
+def bounded_rows(df: DataFrame, limit: int = LITERAL_ROWS) -> list:
+    """Collect a side whose size is bounded by a calendar or catalog, after checking the bound."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} rows on the bounded side, found more")
+    return rows
 
 
 def _month(c: str | Column) -> Column:
@@ -336,12 +344,6 @@ def monthly_registrations(couples: DataFrame, pregnancies: DataFrame, deliveries
 # --------------------------------------------------------------- coverage
 
 
-def _small_cross(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Cross product of two aggregated tables; ``right`` is broadcast when its size is checked small."""
-    n = right.count()
-    return left.crossJoin(F.broadcast(right) if n <= BROADCAST_ROWS else right)
-
-
 def immunization_coverage(deliveries: DataFrame, vaccinations: DataFrame, vaccines: DataFrame) -> DataFrame:
     kids = (
         deliveries.filter(F.col("dob").isNotNull())
@@ -357,7 +359,12 @@ def immunization_coverage(deliveries: DataFrame, vaccinations: DataFrame, vaccin
         .groupBy("birth_year", "vaccine_id")
         .agg(F.count(F.lit(1)).alias("vaccinated"))
     )
-    grid = _small_cross(per_year, vax)
+    # Every (year, vaccine) pair is reported, even with nobody vaccinated.  The
+    # birth years are bounded by the calendar, so they are checked, collected
+    # and attached to each vaccine as a literal array: an equi-join, not a cross join.
+    years = [r["birth_year"] for r in bounded_rows(per_year.select("birth_year"))]
+    year_list = F.array(*[F.lit(y) for y in years]).cast("array<int>")
+    grid = vax.withColumn("birth_year", F.explode(year_list)).join(per_year, "birth_year", "inner")
     return (
         grid.join(got, ["birth_year", "vaccine_id"], "left")
         .select(
