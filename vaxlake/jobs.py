@@ -18,7 +18,7 @@ from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
 from vaxlake.operators.newest import merge_into
-from vaxlake.plans import audit, control, estimates, identity, ingest, masters, publish, reports, schedule
+from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
@@ -387,7 +387,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     ts = F.col("update_ts")
-    lo = None
+    lo, version = None, None
     for hi in cuts + [None]:
         cond = F.lit(True)
         if lo is not None:
@@ -396,7 +396,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             cond = cond & (ts <= F.lit(hi))
         if lo is None:
             cond = cond | ts.isNull()
-        merge_into(spark, couples.filter(cond), path, "rch_id_women")
+        version = merge_into(spark, couples.filter(cond), path, "rch_id_women", current=version)
         lo = hi
     return read_published(spark, path)
 
@@ -500,3 +500,13 @@ def full_immunization_status(spark: SparkSession, data_dir: str, as_of: _dt.date
         _src(spark, data_dir, "vaccine_details"),
         as_of,
     )
+
+
+def dose_dropout_model(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30)) -> DataFrame:
+    """Each child's next scheduled dose scored by the risk of it being missed."""
+    return dropout.next_dose_risk(
+        _src(spark, data_dir, "child_vaccination"),
+        _src(spark, data_dir, "delivery_outcome"),
+        _src(spark, data_dir, "vaccine_details"),
+        as_of,
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.sources.lake import current_version, publish_table, read_published
+from vaxlake.sources.lake import commit_versions, current_version, new_run_id, read_version, write_version
 
 
 def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts") -> DataFrame:
@@ -37,19 +37,25 @@ def merge_into(
     path: str,
     key: str | list[str],
     ts_col: str = "update_ts",
-    version: str | None = None,
-) -> int:
+    current: str | None = None,
+) -> str | None:
     """Upsert ``batch`` into the current-state table at ``path``, newest version winning.
 
-    The merged table is published as a new version (see
-    :func:`vaxlake.sources.lake.publish_table`), so readers never see a half
-    merge.  Merging is idempotent and order-insensitive: re-merging a batch,
-    or merging an older version after a newer one, leaves the table unchanged.
-    Returns the number of rows in the new version.
+    The merged table is written as a new version and committed when complete,
+    so readers never see a half merge.  Merging is idempotent and
+    order-insensitive: re-merging a batch, or merging an older version after a
+    newer one, leaves the table unchanged.  Pass the ``current`` version when
+    it is known to skip looking it up.  Returns the version now current.
     """
-    if current_version(spark, path) is not None:
-        current = read_published(spark, path)
-        combined = current.unionByName(batch.select(*current.columns))
+    current = current or current_version(spark, path)
+    if current is not None:
+        existing = read_version(spark, path, current)
+        combined = existing.unionByName(batch.select(*existing.columns))
     else:
         combined = batch
-    return publish_table(newest_per_key(combined, key, ts_col), path, version)
+    version = new_run_id()
+    rows = write_version(newest_per_key(combined, key, ts_col), path, version)
+    if rows == 0:
+        return current
+    commit_versions(spark, [(path, version, rows)])
+    return version

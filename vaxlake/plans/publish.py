@@ -20,12 +20,13 @@ from vaxlake.plans import masters
 from vaxlake.plans.audit import AUDIT_SCHEMA, MOBILE, PLAUSIBILITY
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import (
+    commit_versions,
     control_append,
     current_version,
     lake_append,
     new_run_id,
-    publish_table,
-    read_published,
+    read_version,
+    write_version,
 )
 
 PUBLISHED_NAMES = (
@@ -83,8 +84,11 @@ def publish_all(
         "nrp_child_immunization": masters.child_immunization(s["child_vaccination"]),
         "nrp_date": masters.date_dimension(s["child_vaccination"]),
     }
-    for name in PUBLISHED_NAMES:
-        publish_table(builds[name], lake.published(name), version)
+    # Write every table's new version first, then commit the non-empty ones
+    # together; an empty result leaves that table's previous version current.
+    written = {name: write_version(builds[name], lake.published(name), version) for name in PUBLISHED_NAMES}
+    committed = {name: version for name, rows in written.items() if rows > 0}
+    commit_versions(spark, [(lake.published(n), v, written[n]) for n, v in committed.items()])
 
     counts = [
         ("IMMHP.child_master", PLAUSIBILITY, child_obs),
@@ -96,7 +100,7 @@ def publish_all(
         [(label, cat, int(obs.get["n"]), run_id) for label, cat, obs in counts], AUDIT_SCHEMA
     )
     append_audit(audit, lake)
-    return published_counts(spark, lake)
+    return published_counts(spark, lake, versions=committed)
 
 
 def append_audit(audit: DataFrame, lake: Lake) -> None:
@@ -114,14 +118,21 @@ def read_audit(spark: SparkSession, lake: Lake) -> DataFrame:
     ).parquet(lake.audit).select("Table_Name", "Category", "Transformed_Records", "Data_Pull_ID")
 
 
-def published_counts(spark: SparkSession, lake: Lake, names=PUBLISHED_NAMES) -> DataFrame:
-    """Rows of the current version of each published table, read back from the lake."""
+def published_counts(
+    spark: SparkSession, lake: Lake, names=PUBLISHED_NAMES, versions: dict[str, str] | None = None
+) -> DataFrame:
+    """Rows of the current version of each published table, read back from the lake.
+
+    ``versions`` gives already known current versions; other tables are looked up.
+    """
+    versions = dict(versions or {})
     frames = []
     for name in names:
-        if current_version(spark, lake.published(name)) is None:
+        v = versions.get(name) or current_version(spark, lake.published(name))
+        if v is None:
             continue
         frames.append(
-            read_published(spark, lake.published(name))
+            read_version(spark, lake.published(name), v)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "rows")
         )

@@ -184,6 +184,38 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 
 # ------------------------------------------------------------------ publishing
+#
+# A published table at ``<parent>/<name>`` keeps each version in
+# ``<parent>/<name>/version=<v>``; the commit log of every table under
+# ``<parent>`` is ``<parent>/_commits/table=<name>``, so several tables can be
+# committed by one small write after all of their data is complete.
+
+
+def _split(path: str) -> tuple[str, str]:
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return parent, name
+
+
+def write_version(df: DataFrame, path: str, version: str, fmt: str = DEFAULT_FORMAT) -> int:
+    """Write ``df`` as version ``version`` of the table at ``path`` (not yet current).
+
+    Returns the number of rows written, observed during the write.
+    """
+    obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.format(fmt).mode("overwrite").save(f"{path}/version={version}")
+    return int(obs.get["rows"])
+
+
+def commit_versions(spark: SparkSession, entries: list[tuple[str, str, int]]) -> None:
+    """Make versions current: ``[(table path, version, rows), ...]``, one write per parent folder."""
+    by_parent: dict[str, list[tuple[str, str, int]]] = {}
+    for path, version, rows in entries:
+        parent, name = _split(path)
+        by_parent.setdefault(parent, []).append((name, version, int(rows)))
+    for parent, rows in by_parent.items():
+        marker = spark.createDataFrame(rows, "table string, version string, rows long")
+        marker.coalesce(1).write.mode("append").partitionBy("table").json(f"{parent}/_commits")
 
 
 def publish_table(
@@ -196,21 +228,17 @@ def publish_table(
     version current.  Returns the number of rows written.
     """
     version = version or new_run_id()
-    obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.format(fmt).mode("overwrite").save(f"{path}/version={version}")
-    rows = int(obs.get["rows"])
+    rows = write_version(df, path, version, fmt)
     if rows > 0:
-        spark = df.sparkSession
-        marker = spark.createDataFrame([(version, rows)], "version string, rows long")
-        marker.coalesce(1).write.mode("append").json(f"{path}/_commits")
+        commit_versions(df.sparkSession, [(path, version, rows)])
     return rows
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version of a published table, or None."""
+    parent, name = _split(path)
     try:
-        commits = spark.read.schema("version string, rows long").json(f"{path}/_commits")
+        commits = spark.read.schema("version string, rows long").json(f"{parent}/_commits/table={name}")
         row = commits.agg(F.max("version").alias("v")).first()
     except Exception as exc:  # the table was never published
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -219,8 +247,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return row["v"] if row else None
 
 
+def read_version(spark: SparkSession, path: str, version: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    return spark.read.format(fmt).load(f"{path}/version={version}")
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed version of {path}")
-    return spark.read.format(fmt).load(f"{path}/version={version}")
+    return read_version(spark, path, version, fmt)
