@@ -20,10 +20,9 @@ def _inputs(spark, d):
 def test_held_out_accuracy(spark, sf01):
     events = dropout.due_events(*_inputs(spark, sf01), AS_OF).filter(F.col("missed").isNotNull())
     train, test = events.randomSplit([0.8, 0.2], seed=11)
-    model = dropout.model_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="missed", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test)
-    )
+    model = dropout.fit(train)
+    scored = test.select("missed", model.risk().alias("risk"))
+    auc = BinaryClassificationEvaluator(labelCol="missed", rawPredictionCol="risk").evaluate(scored)
     assert auc > 0.7
 
 
@@ -52,3 +51,21 @@ def test_history_features_against_brute_force(spark, sf001):
         if e.deadline < AS_OF:
             given = first.get((e.rch_id_child, e.vaccine_id))
             assert e.missed == (1.0 if given is None or given > e.deadline else 0.0)
+
+
+def test_native_score_matches_mllib(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(float(i % 7), float(i % 3), float(i % 5), float((i * 7) % 11 > 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, missed double")
+    feats = ("a", "b", "c")
+    lr = LogisticRegression(featuresCol="f", labelCol="missed", regParam=0.01).fit(
+        VectorAssembler(inputCols=list(feats), outputCol="f").transform(df)
+    )
+    model = dropout.RiskModel(lr.intercept, tuple(lr.coefficients), feats)
+    import math
+
+    for r in df.select(*feats, model.risk().alias("p")).collect()[:20]:
+        m = lr.intercept + sum(c * r[n] for n, c in zip(feats, lr.coefficients))
+        assert abs(r.p - 1 / (1 + math.exp(-m))) < 1e-12

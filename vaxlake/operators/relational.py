@@ -83,12 +83,14 @@ def join_mother_child(mothers: DataFrame, children: DataFrame, fan_out: bool = T
     """Keep mother rows that have a delivery; mother columns only.
 
     With ``fan_out`` a mother repeats once per matching delivery row (an
-    inner join); without it each mother row is kept once (a semi-join).
+    inner join; adaptive execution splits a mother with very many children
+    across tasks); without it each mother row is kept once (a semi-join
+    against the distinct mother ids, so a hot id is one row per task).
     """
     kids = children.select(F.col("rch_id_women").alias("rch_mother_id"))
     if fan_out:
         return mothers.join(kids, "rch_mother_id", "inner").select(*mothers.columns)
-    return mothers.join(kids, "rch_mother_id", "left_semi")
+    return mothers.join(kids.distinct(), "rch_mother_id", "left_semi")
 
 
 # ----------------------------------------------------------------- aggregates

@@ -6,7 +6,8 @@ deadline passed before ``as_of`` are labelled *missed* when no dose of that
 vaccine was given by the deadline, and train a logistic regression (Spark
 MLlib, fitted with distributed aggregation).  Each child's next open event —
 the earliest scheduled vaccine not yet received whose deadline is still ahead —
-is then scored.
+is then scored.  Scoring is a native column expression built from the
+fitted coefficients, so it stays inside whole-stage code generation.
 
 Features are known at the event's reference date (its due date, or ``as_of``
 when that is earlier): doses received before it, days since the last dose,
@@ -24,11 +25,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.rules import weight_kg
@@ -56,8 +57,8 @@ def due_events(
     day = F.lit(as_of)
     kids = (
         deliveries.filter(F.col("dob").isNotNull())
-        .dropDuplicates(["rch_id_child"])
         .select("rch_id_child", "rch_id_women", "facility_id", "dob", weight_kg("birth_weight").alias("birth_kg"))
+        .distinct()
     )
     mothers = (
         deliveries.filter(F.col("rch_id_women").isNotNull())
@@ -116,19 +117,37 @@ def due_events(
     )
 
 
-def model_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="missed", maxIter=50, regParam=0.01),
-        ]
-    )
+@dataclass(frozen=True)
+class RiskModel:
+    """A fitted logistic regression: ``risk = 1 / (1 + exp(-(intercept + sum(coef * feature))))``."""
+
+    intercept: float
+    coefficients: tuple[float, ...]
+    features: tuple[str, ...] = tuple(FEATURES)
+
+    def margin(self) -> Column:
+        m = F.lit(self.intercept)
+        for name, c in zip(self.features, self.coefficients):
+            m = m + F.lit(c) * F.col(name)
+        return m
+
+    def risk(self) -> Column:
+        """The missed-dose probability as a native column expression."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+
 
+def fit(events: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> RiskModel:
+    """Fit the dropout model on events whose outcome is known.
 
-def fit(events: DataFrame):
-    """Fit the dropout model on events whose outcome is known."""
-    return model_pipeline().fit(events.filter(F.col("missed").isNotNull()))
+    The regression standardises features internally and reports coefficients
+    in the features' own units, so scoring needs no scaler.
+    """
+    labelled = events.filter(F.col("missed").isNotNull())
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip").transform(labelled)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="missed", maxIter=max_iter, regParam=reg_param, standardization=True
+    ).fit(assembled)
+    return RiskModel(float(lr.intercept), tuple(float(c) for c in lr.coefficients))
 
 
 def next_dose_risk(
@@ -144,8 +163,7 @@ def next_dose_risk(
     open_events = events.filter(F.col("given").isNull() & (F.col("deadline") >= day))
     nxt = Window.partitionBy("rch_id_child").orderBy("due_date", "vaccine_id")
     upcoming = open_events.withColumn("_n", F.row_number().over(nxt)).filter(F.col("_n") == 1)
-    scored = model.transform(upcoming)
-    return scored.select(
+    return upcoming.select(
         "rch_id_child",
         "facility_id",
         F.col("vaccine_id").alias("next_vaccine_id"),
@@ -154,5 +172,5 @@ def next_dose_risk(
         F.col("doses_before").cast("long").alias("doses_received"),
         F.col("days_since_last_dose").cast("int").alias("days_since_last_dose"),
         F.greatest(F.datediff(day, F.col("due_date")), F.lit(0)).alias("days_overdue"),
-        F.element_at(vector_to_array(F.col("probability")), 2).alias("risk_score"),
+        model.risk().alias("risk_score"),
     )

@@ -29,8 +29,8 @@ def approx_birth_weight_quantiles(deliveries: DataFrame, accuracy: int = 10_000)
     ``1 / accuracy`` of the group's size from the exact quantile's rank.
     """
     kids = (
-        deliveries.dropDuplicates(["rch_id_child"])
-        .select(F.year("dob").alias("birth_year"), weight_kg("birth_weight").alias("kg"))
+        deliveries.select("rch_id_child", F.year("dob").alias("birth_year"), weight_kg("birth_weight").alias("kg"))
+        .distinct()
         .filter(F.col("birth_year").isNotNull() & F.col("kg").isNotNull())
     )
     q = F.percentile_approx("kg", [0.1, 0.5, 0.9], accuracy)

@@ -7,6 +7,12 @@ Conventions shared by the reports:
   under a new id counts again).
 * A *child* is a distinct ``rch_id_child`` of ``delivery_outcome`` (rows
   sharing an id are copies).
+
+Because rows sharing those ids are exact copies, one row per id is taken
+with ``distinct()`` over just the columns a report needs.  That runs as a
+hash aggregation keyed on those columns; ``dropDuplicates`` would keep the
+other columns with ``first()``, which falls back to sort-based aggregation
+for text columns.
 * ``facility_id`` is compared as stored text; NULL forms its own group.
 
 Distinct counts use Spark's two-phase distinct aggregation, which spreads a
@@ -48,14 +54,14 @@ def _month(c: str | Column) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
-def doses(vaccinations: DataFrame) -> DataFrame:
-    """Dose rows, one per ``immunization_id``."""
-    return vaccinations.dropDuplicates(["immunization_id"])
+def doses(vaccinations: DataFrame, *cols: str | Column) -> DataFrame:
+    """One row per ``immunization_id`` with the given columns (copies share an id)."""
+    return vaccinations.select("immunization_id", *cols).distinct()
 
 
-def children(deliveries: DataFrame) -> DataFrame:
-    """Delivery rows, one per ``rch_id_child``."""
-    return deliveries.dropDuplicates(["rch_id_child"])
+def children(deliveries: DataFrame, *cols: str | Column) -> DataFrame:
+    """One row per ``rch_id_child`` with the given columns (copies share an id)."""
+    return deliveries.select("rch_id_child", *cols).distinct()
 
 
 # --------------------------------------------------------------- dose counts
@@ -106,7 +112,7 @@ def late_entry_report(vaccinations: DataFrame, late_days: int = 30) -> DataFrame
             F.year(entered).alias("entry_year"),
             F.datediff(entered, F.col("date_of_vaccination")).alias("lag"),
         )
-        .dropDuplicates(["immunization_id"])
+        .distinct()
     )
     return (
         v.groupBy("facility_id", "entry_year")
@@ -128,16 +134,12 @@ def duplicate_dose_entries(vaccinations: DataFrame) -> DataFrame:
 
 
 def children_without_doses(deliveries: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    kids = deliveries.select("rch_id_child", "rch_id_women", "dob", "facility_id").dropDuplicates(
-        ["rch_id_child"]
-    )
-    return kids.join(vaccinations.select("rch_id_child"), "rch_id_child", "left_anti")
+    kids = children(deliveries, "rch_id_women", "dob", "facility_id")
+    return kids.join(vaccinations.select("rch_id_child").distinct(), "rch_id_child", "left_anti")
 
 
 def orphan_doses(vaccinations: DataFrame, deliveries: DataFrame, vaccines: DataFrame) -> DataFrame:
-    d = vaccinations.select("immunization_id", "rch_id_child", "vaccine_id").dropDuplicates(
-        ["immunization_id"]
-    )
+    d = doses(vaccinations, "rch_id_child", "vaccine_id")
     known_kids = deliveries.select("rch_id_child").distinct().withColumn("_kid", F.lit(True))
     known_vax = vaccines.select("vaccine_id").distinct().withColumn("_vax", F.lit(True))
     flagged = (
@@ -155,19 +157,17 @@ def orphan_doses(vaccinations: DataFrame, deliveries: DataFrame, vaccines: DataF
 
 
 def couples_without_pregnancy(couples: DataFrame, pregnancies: DataFrame) -> DataFrame:
-    women = couples.select("rch_id_women", "registration_date", "facility_id").dropDuplicates(
-        ["rch_id_women"]
-    )
-    return women.join(pregnancies.select("rch_id_women"), "rch_id_women", "left_anti")
+    women = couples.select("rch_id_women", "registration_date", "facility_id").distinct()
+    return women.join(pregnancies.select("rch_id_women").distinct(), "rch_id_women", "left_anti")
 
 
 def expired_batch_use(vaccinations: DataFrame, vaccines: DataFrame) -> DataFrame:
     d = (
         vaccinations.filter(F.col("batch_no").isNotNull() & F.col("date_of_vaccination").isNotNull())
         .select("immunization_id", "batch_no", "date_of_vaccination")
-        .dropDuplicates(["immunization_id"])
+        .distinct()
     )
-    batches = vaccines.select("batch_no", "date_of_issue", "expiry_date").dropDuplicates(["batch_no"])
+    batches = vaccines.select("batch_no", "date_of_issue", "expiry_date").distinct()
     day = F.col("date_of_vaccination")
     problem = F.when(F.col("expiry_date").isNotNull() & (day > F.col("expiry_date")), "expired").when(
         F.col("date_of_issue").isNotNull() & (day < F.col("date_of_issue")), "before_issue"
@@ -181,9 +181,7 @@ def expired_batch_use(vaccinations: DataFrame, vaccines: DataFrame) -> DataFrame
 
 
 def possible_duplicate_children(deliveries: DataFrame) -> DataFrame:
-    kids = children(deliveries).select(
-        "rch_id_child", "rch_id_women", "dob", recode_sex("sex_of_infant").alias("child_sex")
-    )
+    kids = children(deliveries, "rch_id_women", "dob", recode_sex("sex_of_infant").alias("child_sex"))
     return (
         kids.filter(
             F.col("rch_id_women").isNotNull() & F.col("dob").isNotNull() & F.col("child_sex").isNotNull()
@@ -223,9 +221,9 @@ def birth_registration_delay(deliveries: DataFrame, facilities: DataFrame) -> Da
     kids = (
         deliveries.filter(F.col("dob").isNotNull() & F.col("date_of_reg").isNotNull())
         .select("rch_id_child", "facility_id", F.datediff("date_of_reg", "dob").alias("delay"))
-        .dropDuplicates(["rch_id_child"])
+        .distinct()
     )
-    types = facilities.select("facility_id", "facility_type").dropDuplicates(["facility_id"])
+    types = facilities.select("facility_id", "facility_type").distinct()
     return (
         kids.join(types, "facility_id", "left")
         .withColumn("facility_type", F.coalesce(F.col("facility_type"), F.lit("unknown")))
@@ -239,11 +237,9 @@ def birth_registration_delay(deliveries: DataFrame, facilities: DataFrame) -> Da
 
 
 def low_birth_weight_rate(deliveries: DataFrame, low_kg: float = 2.5) -> DataFrame:
-    kids = (
-        children(deliveries)
-        .select("facility_id", F.year("dob").alias("birth_year"), weight_kg("birth_weight").alias("kg"))
-        .filter(F.col("birth_year").isNotNull() & F.col("kg").isNotNull())
-    )
+    kids = children(
+        deliveries, "facility_id", F.year("dob").alias("birth_year"), weight_kg("birth_weight").alias("kg")
+    ).filter(F.col("birth_year").isNotNull() & F.col("kg").isNotNull())
     return (
         kids.groupBy("facility_id", "birth_year")
         .agg(F.count(F.lit(1)).alias("weighed"), F.count_if(F.col("kg") < low_kg).alias("low"))
@@ -255,7 +251,7 @@ def sex_ratio_at_birth(deliveries: DataFrame) -> DataFrame:
     s = F.col("sex_of_infant")
     males = s.isin(*MALE_SPELLINGS, "M")
     females = s.isin(*FEMALE_SPELLINGS, "F")
-    kids = children(deliveries).filter(F.col("dob").isNotNull())
+    kids = children(deliveries, "dob", "sex_of_infant").filter(F.col("dob").isNotNull())
     return (
         kids.groupBy(F.year("dob").alias("birth_year"))
         .agg(
@@ -301,9 +297,9 @@ def age_at_dose_percentiles(vaccinations: DataFrame, deliveries: DataFrame) -> D
     d = (
         vaccinations.filter(F.col("date_of_vaccination").isNotNull())
         .select("immunization_id", "rch_id_child", "vaccine_id", "date_of_vaccination")
-        .dropDuplicates(["immunization_id"])
+        .distinct()
     )
-    births = children(deliveries).filter(F.col("dob").isNotNull()).select("rch_id_child", "dob")
+    births = children(deliveries, "dob").filter(F.col("dob").isNotNull())
     ages = (
         d.join(births, "rch_id_child", "inner")
         .select("vaccine_id", F.datediff("date_of_vaccination", "dob").alias("age"))
@@ -348,7 +344,7 @@ def immunization_coverage(deliveries: DataFrame, vaccinations: DataFrame, vaccin
     kids = (
         deliveries.filter(F.col("dob").isNotNull())
         .select("rch_id_child", F.year("dob").alias("birth_year"))
-        .dropDuplicates(["rch_id_child"])
+        .distinct()
     )
     per_year = kids.groupBy("birth_year").agg(F.count(F.lit(1)).alias("children"))
     vax = vaccines.select("vaccine_id").distinct()
@@ -398,7 +394,7 @@ def penta_dropout(
         .agg(F.max("is_first").alias("p1"), F.max("is_last").alias("p3"))
         .filter(F.col("p1"))
     )
-    kids = deliveries.select("rch_id_child", "facility_id").dropDuplicates(["rch_id_child"])
+    kids = children(deliveries, "facility_id")
     return (
         kids.join(per_child, "rch_id_child", "inner")
         .groupBy("facility_id")
@@ -425,12 +421,11 @@ def vaccine_batch_expiry(vaccines: DataFrame, as_of: _dt.date = _dt.date(2020, 6
 def _doses_at_known_facilities(vaccinations: DataFrame, facilities: DataFrame, cols: list[str]) -> DataFrame:
     """Dose counts per known facility (exact id match), with the facility's ``cols``."""
     per_facility = (
-        vaccinations.select("immunization_id", "facility_id")
-        .dropDuplicates(["immunization_id"])
+        doses(vaccinations, "facility_id")
         .groupBy("facility_id")
         .agg(F.count(F.lit(1)).alias("doses"))
     )
-    known = facilities.select("facility_id", *cols).dropDuplicates(["facility_id"])
+    known = facilities.select("facility_id", *cols).distinct()
     return per_facility.join(known, "facility_id", "inner")
 
 

@@ -122,10 +122,10 @@ def dose_timeliness(vaccinations: DataFrame, deliveries: DataFrame, vaccines: Da
     doses = (
         vaccinations.filter(F.col("date_of_vaccination").isNotNull())
         .select("immunization_id", "rch_id_child", "vaccine_id", "date_of_vaccination")
-        .dropDuplicates(["immunization_id"])
+        .distinct()
     )
     births = (
-        deliveries.filter(F.col("dob").isNotNull()).select("rch_id_child", "dob").dropDuplicates(["rch_id_child"])
+        deliveries.filter(F.col("dob").isNotNull()).select("rch_id_child", "dob").distinct()
     )
     timed = (
         doses.join(births, "rch_id_child", "inner")
@@ -165,7 +165,7 @@ def full_immunization_status(
     kids = (
         deliveries.filter(F.col("dob").isNotNull())
         .select("rch_id_child", "facility_id", "dob")
-        .dropDuplicates(["rch_id_child"])
+        .distinct()
         .withColumn("first_birthday", F.add_months("dob", 12))
     )
     first_doses = (
