@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from vaxlake.operators.marks import checkpoints_from_text, sort_by_change_time
 from vaxlake.sources.lake import (
     control_append,
+    in_parallel,
     land_batch,
     lake_overwrite,
     new_run_id,
@@ -105,9 +106,10 @@ def full_load(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake,
 
     Returns ``landed_table, landed_rows`` read back from the raw zone.
     """
-    for name in SOURCE_ORDER:
-        if name in sources:
-            land_batch(require_columns(sources[name], name), lake.raw(name), load_id)
+    names = [n for n in SOURCE_ORDER if n in sources]
+    for name in names:
+        require_columns(sources[name], name)
+    in_parallel([lambda n=name: land_batch(sources[n], lake.raw(n), load_id) for name in names])
     return landed_counts(spark, lake, load_id, [n for n in SOURCE_ORDER if n in sources])
 
 
@@ -273,12 +275,17 @@ def pull_session(
     tables = [t for t in tables if t in sources]
     checkpoints = latest_checkpoints(spark, lake)
     marks = current_marks({t: sources[t] for t in tables})
-    for t in tables:
-        pull_table(
-            spark, sources[t], t, lake, pull_id,
-            checkpoint=checkpoints.get(t), mark=marks[t], label=label,
-            state=state, run_date=run_date, dagid=dagid,
-        )
+    # Tables are independent; each table's own steps stay in commit order.
+    in_parallel(
+        [
+            lambda t=t: pull_table(
+                spark, sources[t], t, lake, pull_id,
+                checkpoint=checkpoints.get(t), mark=marks[t], label=label,
+                state=state, run_date=run_date, dagid=dagid,
+            )
+            for t in tables
+        ]
+    )
     return pull_id
 
 

@@ -23,6 +23,7 @@ from vaxlake.sources.lake import (
     commit_versions,
     control_append,
     current_version,
+    in_parallel,
     lake_append,
     new_run_id,
     read_version,
@@ -86,7 +87,10 @@ def publish_all(
     }
     # Write every table's new version first, then commit the non-empty ones
     # together; an empty result leaves that table's previous version current.
-    written = {name: write_version(builds[name], lake.published(name), version) for name in PUBLISHED_NAMES}
+    sizes = in_parallel(
+        [lambda n=name: write_version(builds[n], lake.published(n), version) for name in PUBLISHED_NAMES]
+    )
+    written = dict(zip(PUBLISHED_NAMES, sizes))
     committed = {name: version for name, rows in written.items() if rows > 0}
     commit_versions(spark, [(lake.published(n), v, written[n]) for n, v in committed.items()])
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +70,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/vaxlake/checkpoints")
 
 
+def in_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions from a thread pool; results in task order.
+
+    Small independent writes do not fill a cluster on their own; submitting
+    them together lets their tasks share the executors.  The first failure is
+    re-raised after all tasks finish.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------------- scans
 
 
