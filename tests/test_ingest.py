@@ -121,3 +121,21 @@ def test_pull_filter_reaches_the_scan(spark, sf001):
     batch = ingest.pull_batch(src, day(1), day(20))
     plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "update_ts" in plan.split("PushedFilters")[1][:300]
+
+
+def test_publish_one_master_with_its_audit(spark, odd):
+    from vaxlake.plans.publish import publish_tables, read_audit
+    from vaxlake.sources.registry import read_source
+
+    lake = Lake(new_run_dir(spark, "test-publish-one"))
+    sources = {"delivery_outcome": read_source(spark, odd, "delivery_outcome")}
+    counts = publish_tables(spark, sources, lake, "2020-06-29_19-28", ["nrp_child_master"]).collect()
+    n = sources["delivery_outcome"].count()
+    assert [(r.table_name, r.rows) for r in counts] == [("nrp_child_master", n)]
+    negative = sources["delivery_outcome"].filter("birth_weight < 0").count()
+    audit = [tuple(r) for r in read_audit(spark, lake).collect()]
+    assert audit == [("IMMHP.child_master", "Data Plausibility Check", negative, "2020-06-29_19-28")]
+    # publishing again replaces the version and the audit row, never doubles them
+    publish_tables(spark, sources, lake, "2020-06-29_19-28", ["nrp_child_master"])
+    assert read_published(spark, lake.published("nrp_child_master")).count() == n
+    assert read_audit(spark, lake).count() == 1

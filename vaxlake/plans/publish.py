@@ -50,61 +50,87 @@ def _observed(df: DataFrame, expr) -> tuple[DataFrame, Observation]:
     return df.observe(obs, expr.cast("long").alias("n")), obs
 
 
-def publish_all(
+def _builds(sources: Mapping[str, DataFrame], names) -> tuple[dict[str, DataFrame], list]:
+    """Plans for the requested tables, and (label, category, observation) per audited master.
+
+    A master's audit count is observed on its input while the master is
+    written, so no table is read a second time for its audit.
+    """
+    s = sources
+    builds: dict[str, DataFrame] = {}
+    audits = []
+    if "nrp_mother_master" in names:
+        joined, obs = _observed(
+            masters.mother_joined(s["eligible_couple"], s["pregnant_women"], s["delivery_outcome"]),
+            F.count_if(phone_prefix_hit("mother_mobile")) + F.count_if(phone_prefix_hit("husband_mobile")),
+        )
+        builds["nrp_mother_master"] = masters.cleanse_mothers(joined)
+        audits.append(("IMMHP.pregnant_women", MOBILE, obs))
+    if "nrp_child_master" in names:
+        births, obs = _observed(s["delivery_outcome"], F.count_if(F.col("birth_weight") < 0))
+        builds["nrp_child_master"] = masters.child_master(births)
+        audits.append(("IMMHP.child_master", PLAUSIBILITY, obs))
+    for role in ("anm", "asha"):
+        if f"nrp_{role}_master" in names:
+            workers, obs = _observed(s[f"{role}_details"], F.count_if(phone_prefix_hit(f"{role}_mobile")))
+            builds[f"nrp_{role}_master"] = masters.worker_master(workers, role)
+            audits.append((f"IMMHP.{role}_master", MOBILE, obs))
+        if f"nrp_{role}_facility_mapping" in names:
+            builds[f"nrp_{role}_facility_mapping"] = masters.facility_mapping(s[f"{role}_details"], role)
+    simple = {
+        "nrp_facility_master": lambda: masters.facility_master(s["facility_details"]),
+        "nrp_vaccine_stock": lambda: masters.vaccine_stock(s["vaccine_details"]),
+        "nrp_vaccine_master": lambda: masters.vaccine_master(s["vaccine_details"]),
+        "nrp_child_immunization": lambda: masters.child_immunization(s["child_vaccination"]),
+        "nrp_date": lambda: masters.date_dimension(s["child_vaccination"]),
+    }
+    for name, build in simple.items():
+        if name in names:
+            builds[name] = build()
+    return builds, audits
+
+
+def publish_tables(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
     lake: Lake,
     run_id: str | None,
+    names=PUBLISHED_NAMES,
     version: str | None = None,
 ) -> DataFrame:
-    """Build and publish all eleven tables, then append the four repair-audit rows.
+    """Build and publish the named tables, then append the audit rows of the published masters.
 
-    Returns ``table_name, rows``: the row count of each published table as
-    read back from the lake.
+    Every table's new version is written first (independent writes run
+    concurrently); the non-empty ones are then committed together, and an
+    empty result leaves that table's previous version current.  Audit rows
+    are appended after publishing.  Returns ``table_name, rows`` read back
+    from the lake.
     """
+    unknown = set(names) - set(PUBLISHED_NAMES)
+    if unknown:
+        raise ValueError(f"unknown published tables: {sorted(unknown)}")
     version = version or new_run_id()
-    s = sources
-    joined, mother_obs = _observed(
-        masters.mother_joined(s["eligible_couple"], s["pregnant_women"], s["delivery_outcome"]),
-        F.count_if(phone_prefix_hit("mother_mobile")) + F.count_if(phone_prefix_hit("husband_mobile")),
-    )
-    births, child_obs = _observed(s["delivery_outcome"], F.count_if(F.col("birth_weight") < 0))
-    anm, anm_obs = _observed(s["anm_details"], F.count_if(phone_prefix_hit("anm_mobile")))
-    asha, asha_obs = _observed(s["asha_details"], F.count_if(phone_prefix_hit("asha_mobile")))
-
-    builds = {
-        "nrp_mother_master": masters.cleanse_mothers(joined),
-        "nrp_child_master": masters.child_master(births),
-        "nrp_anm_master": masters.anm_master(anm),
-        "nrp_asha_master": masters.asha_master(asha),
-        "nrp_anm_facility_mapping": masters.anm_facility_mapping(s["anm_details"]),
-        "nrp_asha_facility_mapping": masters.asha_facility_mapping(s["asha_details"]),
-        "nrp_facility_master": masters.facility_master(s["facility_details"]),
-        "nrp_vaccine_stock": masters.vaccine_stock(s["vaccine_details"]),
-        "nrp_vaccine_master": masters.vaccine_master(s["vaccine_details"]),
-        "nrp_child_immunization": masters.child_immunization(s["child_vaccination"]),
-        "nrp_date": masters.date_dimension(s["child_vaccination"]),
-    }
-    # Write every table's new version first, then commit the non-empty ones
-    # together; an empty result leaves that table's previous version current.
-    sizes = in_parallel(
-        [lambda n=name: write_version(builds[n], lake.published(n), version) for name in PUBLISHED_NAMES]
-    )
-    written = dict(zip(PUBLISHED_NAMES, sizes))
+    names = [n for n in PUBLISHED_NAMES if n in names]
+    builds, audits = _builds(sources, names)
+    sizes = in_parallel([lambda n=name: write_version(builds[n], lake.published(n), version) for name in names])
+    written = dict(zip(names, sizes))
     committed = {name: version for name, rows in written.items() if rows > 0}
     commit_versions(spark, [(lake.published(n), v, written[n]) for n, v in committed.items()])
+    if audits:
+        rows = [(label, cat, int(obs.get["n"]), run_id) for label, cat, obs in audits]
+        append_audit(spark.createDataFrame(rows, AUDIT_SCHEMA), lake)
+    return published_counts(spark, lake, names, versions=committed)
 
-    counts = [
-        ("IMMHP.child_master", PLAUSIBILITY, child_obs),
-        ("IMMHP.anm_master", MOBILE, anm_obs),
-        ("IMMHP.asha_master", MOBILE, asha_obs),
-        ("IMMHP.pregnant_women", MOBILE, mother_obs),
-    ]
-    audit = spark.createDataFrame(
-        [(label, cat, int(obs.get["n"]), run_id) for label, cat, obs in counts], AUDIT_SCHEMA
-    )
-    append_audit(audit, lake)
-    return published_counts(spark, lake, versions=committed)
+
+def publish_all(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    lake: Lake,
+    run_id: str | None,
+    version: str | None = None,
+) -> DataFrame:
+    """Build and publish all eleven tables, then append the four repair-audit rows."""
+    return publish_tables(spark, sources, lake, run_id, PUBLISHED_NAMES, version)
 
 
 def append_audit(audit: DataFrame, lake: Lake) -> None:
