@@ -57,6 +57,15 @@ def test_change_capture_ignores_older_versions(spark):
 def test_late_dose_alerts_close_days_and_drop_late_rows(spark):
     import datetime as dt
 
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        _alerts_case(spark, dt)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _alerts_case(spark, dt):
     run = new_run_dir(spark, "test-alerts")
     schema = "immunization_id long, facility_id string, date_of_vaccination date, create_ts timestamp"
     entered = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
