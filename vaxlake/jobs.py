@@ -70,42 +70,52 @@ def child_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anm_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed ANM worker master: formatted birth dates, stripped phone prefixes, cleaned names."""
     return masters.anm_master(_src(spark, data_dir, "anm_details"))
 
 
 def asha_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed ASHA worker master: formatted birth dates, stripped phone prefixes, cleaned names."""
     return masters.asha_master(_src(spark, data_dir, "asha_details"))
 
 
 def anm_facility_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct postings of ANM workers to (state-prefixed) facilities."""
     return masters.anm_facility_mapping(_src(spark, data_dir, "anm_details"))
 
 
 def asha_facility_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct postings of ASHA workers to (state-prefixed) facilities."""
     return masters.asha_facility_mapping(_src(spark, data_dir, "asha_details"))
 
 
 def facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility master with state-prefixed ids and the state name."""
     return masters.facility_master(_src(spark, data_dir, "facility_details"))
 
 
 def vaccine_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccine batch stock with issue and expiry dates as display text."""
     return masters.vaccine_stock(_src(spark, data_dir, "vaccine_details"))
 
 
 def vaccine_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccine master with renamed dosage and the fixed BCG maximum delay."""
     return masters.vaccine_master(_src(spark, data_dir, "vaccine_details"))
 
 
 def child_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immunization fact: every dose row with prefixed facility id and display date."""
     return masters.child_immunization(_src(spark, data_dir, "child_vaccination"))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension: one row per observed vaccination date."""
     return masters.date_dimension(_src(spark, data_dir, "child_vaccination"))
 
 
 def immunization_with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immunization fact keyed to the date dimension through its display date."""
     return masters.immunization_with_date_key(_src(spark, data_dir, "child_vaccination"))
 
 
@@ -113,32 +123,39 @@ def immunization_with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doses_by_facility_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly doses and children per facility and vaccine."""
     return reports.doses_by_facility_month(_src(spark, data_dir, "child_vaccination"))
 
 
 def cumulative_doses_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of doses per facility, month by month."""
     return reports.cumulative_doses_by_facility(_src(spark, data_dir, "child_vaccination"))
 
 
 def asha_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses, children and first/last dose date per ASHA worker."""
     return reports.asha_caseload(_src(spark, data_dir, "child_vaccination"))
 
 
 def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses entered more than 30 days after they were given, per facility and entry year."""
     return reports.late_entry_report(_src(spark, data_dir, "child_vaccination"))
 
 
 def duplicate_dose_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses typed in more than once under different record ids."""
     return reports.duplicate_dose_entries(_src(spark, data_dir, "child_vaccination"))
 
 
 def children_without_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered children with no immunization record."""
     return reports.children_without_doses(
         _src(spark, data_dir, "delivery_outcome"), _src(spark, data_dir, "child_vaccination")
     )
 
 
 def orphan_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose records pointing to an unknown child or vaccine."""
     return reports.orphan_doses(
         _src(spark, data_dir, "child_vaccination"),
         _src(spark, data_dir, "delivery_outcome"),
@@ -147,50 +164,60 @@ def orphan_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def couples_without_pregnancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered women with no pregnancy on record."""
     return reports.couples_without_pregnancy(
         _src(spark, data_dir, "eligible_couple"), _src(spark, data_dir, "pregnant_women")
     )
 
 
 def expired_batch_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses given from a batch after its expiry or before its issue date."""
     return reports.expired_batch_use(
         _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "vaccine_details")
     )
 
 
 def possible_duplicate_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children sharing mother, birth date and sex: twins or duplicate registrations."""
     return reports.possible_duplicate_children(_src(spark, data_dir, "delivery_outcome"))
 
 
 def children_per_mother(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many mothers have one, two, three or more registered children."""
     return reports.children_per_mother(_src(spark, data_dir, "delivery_outcome"))
 
 
 def worker_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered posting history of each ANM worker with successor dates."""
     return reports.worker_posting_history(_src(spark, data_dir, "anm_details"), "anm")
 
 
 def birth_registration_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from birth to registration by delivery facility type."""
     return reports.birth_registration_delay(
         _src(spark, data_dir, "delivery_outcome"), _src(spark, data_dir, "facility_details")
     )
 
 
 def low_birth_weight_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of weighed newborns under 2.5 kg per facility and birth year."""
     return reports.low_birth_weight_rate(_src(spark, data_dir, "delivery_outcome"))
 
 
 def sex_ratio_at_birth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Girls per thousand boys born, by birth year, after sex recoding."""
     return reports.sex_ratio_at_birth(_src(spark, data_dir, "delivery_outcome"))
 
 
 def age_at_dose_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile age in days at each vaccine's doses."""
     return reports.age_at_dose_percentiles(
         _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "delivery_outcome")
     )
 
 
 def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of new couples, pregnancies and births."""
     return reports.monthly_registrations(
         _src(spark, data_dir, "eligible_couple"),
         _src(spark, data_dir, "pregnant_women"),
@@ -199,6 +226,7 @@ def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def immunization_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each birth year's children who received each vaccine."""
     return reports.immunization_coverage(
         _src(spark, data_dir, "delivery_outcome"),
         _src(spark, data_dir, "child_vaccination"),
@@ -207,6 +235,7 @@ def immunization_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penta_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility, children who started the pentavalent series but missed its third dose."""
     return reports.penta_dropout(
         _src(spark, data_dir, "child_vaccination"),
         _src(spark, data_dir, "delivery_outcome"),
@@ -215,16 +244,19 @@ def penta_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vaccine_batch_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches expired, expiring within 90 days and valid per vaccine at a date."""
     return reports.vaccine_batch_expiry(_src(spark, data_dir, "vaccine_details"))
 
 
 def facility_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten facilities by doses within each district."""
     return reports.facility_rank_in_district(
         _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "facility_details")
     )
 
 
 def facility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose totals rolled up from facility to block, district and state."""
     return reports.facility_rollup(
         _src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "facility_details")
     )
@@ -415,18 +447,22 @@ def sibling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_children_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct children (HyperLogLog) and exact dose rows per facility."""
     return estimates.approx_children_per_facility(_src(spark, data_dir, "child_vaccination"))
 
 
 def approx_birth_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile birth weight per birth year."""
     return estimates.approx_birth_weight_quantiles(_src(spark, data_dir, "delivery_outcome"))
 
 
 def approx_top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty facilities recording the most dose rows."""
     return estimates.approx_top_facilities(_src(spark, data_dir, "child_vaccination"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Reproducible random sample of child master rows for field verification."""
     return estimates.audit_sample(_src(spark, data_dir, "delivery_outcome"), fraction, seed)
 
 
