@@ -10,6 +10,12 @@ from vaxlake.plans.publish import dimension_append
 from vaxlake.sources.lake import new_run_dir, new_run_id, publish_table, read_published
 
 SCHEMA = "immunization_id long, create_ts timestamp, update_ts timestamp"
+SOURCES_LANDING = {
+    "eligible_couple": "eligible_couple", "pregnant_women": "pregnant_women",
+    "delivery_outcome": "child_details", "child_vaccination": "child_vaccination_details",
+    "asha_details": "asha_details", "anm_details": "anm_details",
+    "facility_details": "facility_details", "vaccine_details": "vaccine_details",
+}
 FAC_SCHEMA = "facility_id string, update_ts timestamp"
 
 
@@ -139,3 +145,28 @@ def test_publish_one_master_with_its_audit(spark, odd):
     publish_tables(spark, sources, lake, "2020-06-29_19-28", ["nrp_child_master"])
     assert read_published(spark, lake.published("nrp_child_master")).count() == n
     assert read_audit(spark, lake).count() == 1
+
+
+def test_full_load_twice_under_one_id(spark, odd):
+    from vaxlake.sources.registry import SOURCE_ORDER, read_source
+
+    lake = Lake(new_run_dir(spark, "test-full-load"))
+    sources = {n: read_source(spark, odd, n) for n in SOURCE_ORDER}
+    want = {SOURCES_LANDING[n]: sources[n].count() for n in SOURCE_ORDER}
+    for _ in range(2):
+        got = {r.landed_table: r.landed_rows for r in ingest.full_load(spark, sources, lake, "load-a").collect()}
+        assert got == want
+    got = {r.landed_table: r.landed_rows for r in ingest.full_load(spark, sources, lake, "load-b").collect()}
+    assert got == want
+    assert spark.read.parquet(lake.raw("child_vaccination")).count() == 2 * want["child_vaccination_details"]
+
+
+def test_full_load_requires_columns(spark):
+    import pytest
+
+    from vaxlake.sources.registry import MissingColumnsError
+
+    lake = Lake(new_run_dir(spark, "test-full-load-missing"))
+    thin = spark.createDataFrame([(1,)], "immunization_id long")
+    with pytest.raises(MissingColumnsError):
+        ingest.full_load(spark, {"child_vaccination": thin}, lake, "load-x")

@@ -162,3 +162,13 @@ def test_weight_repair_is_idempotent(spark, value):
     df = one_col(spark, [value], "float")
     r = df.select(rules.repair_sign("c").alias("a"), rules.repair_sign(rules.repair_sign("c")).alias("b")).first()
     assert r.a == r.b
+
+
+def test_timestamp_day_is_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(dt.datetime(2020, 3, 1, 2, 30, tzinfo=dt.timezone.utc),), (None,)], "t timestamp")
+        assert [r.d for r in df.select(rules.timestamp_day("t").alias("d")).collect()] == ["2020-03-01", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -84,3 +84,12 @@ def _alerts_case(spark, dt):
     pipelines.run(pipelines.late_dose_alerts_stream(stream, f"{run}/out", f"{run}/ck", "30 days"))
     got = sorted((r.facility_id, r.dose_date, r.doses) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [("A", d(1, 1), 2), ("B", d(1, 2), 1)]
+
+
+def test_immunization_stream_restart_writes_each_row_once(spark, odd):
+    folder, schema = _staged(spark, f"{odd}/child_vaccination.parquet", 4)
+    run = new_run_dir(spark, "test-stream-fact")
+    for _ in range(2):
+        stream = pipelines.stream_table(spark, folder, schema, max_files_per_trigger=1)
+        pipelines.run(pipelines.immunization_stream(stream, f"{run}/out", f"{run}/ck"))
+    assert_same(spark.read.parquet(f"{run}/out"), odd, sql.STREAM_CHILD_IMMUNIZATION_SQL)

@@ -36,6 +36,7 @@ __all__ = [
     "has_flagged_chars",
     "override_where",
     "utc_date",
+    "timestamp_day",
     "utc_text_to_timestamp",
     "weight_kg",
     "format_dates",
@@ -160,6 +161,11 @@ def utc_date(c: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def timestamp_day(c: str | Column) -> Column:
+    """``yyyy-MM-dd`` text of a timestamp's UTC day (a mark's or a run clock's day)."""
+    return F.date_format(utc_date(c), "yyyy-MM-dd")
+
+
 def utc_text_to_timestamp(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f]`` text written in UTC into a timestamp."""
     return F.concat(F.trim(as_col(c)), F.lit("Z")).cast("timestamp")

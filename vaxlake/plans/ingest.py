@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from vaxlake.functions.rules import timestamp_day
 from vaxlake.operators.marks import checkpoints_from_text, sort_by_change_time
 from vaxlake.sources.lake import (
     control_append,
@@ -244,8 +245,7 @@ def pull_table(
 
 def pull_label(facilities: DataFrame) -> str | None:
     """The session's ``pullid`` label: UTC day of the newest facility change."""
-    mark = facilities.agg(F.max("update_ts").alias("m")).first()["m"]
-    return _utc_day(mark) if mark is not None else None
+    return facilities.agg(timestamp_day(F.max("update_ts")).alias("d")).first()["d"]
 
 
 def pull_session(
