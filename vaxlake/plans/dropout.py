@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.rules import weight_kg
+from vaxlake.sources.lake import ensure_checkpoint_dir
 from vaxlake.plans.reports import bounded_rows
 from vaxlake.plans.schedule import shift, vaccine_schedule, with_schedule
 
@@ -157,7 +158,10 @@ def next_dose_risk(
     as_of: _dt.date = _dt.date(2020, 6, 30),
 ) -> DataFrame:
     """Each child's next open scheduled dose with its risk of being missed."""
-    events = due_events(vaccinations, deliveries, vaccines, as_of).cache()
+    # Fitting and scoring both read the events: write them once to the
+    # shared checkpoint folder, which also cuts the long lineage.
+    ensure_checkpoint_dir(vaccinations.sparkSession)
+    events = due_events(vaccinations, deliveries, vaccines, as_of).checkpoint()
     model = fit(events)
     day = F.lit(as_of)
     open_events = events.filter(F.col("given").isNull() & (F.col("deadline") >= day))

@@ -34,14 +34,6 @@ def _parsed(text: Column, pattern: str) -> tuple[Column, Column]:
     return F.when(ok, n.cast("int")), F.when(ok, unit)
 
 
-def _most_frequent(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    counted = df.groupBy(key, *cols).agg(F.count(F.lit(1)).alias("_n"))
-    best = counted.groupBy(key).agg(
-        F.max(F.struct(F.col("_n"), *[F.col(c) for c in cols])).alias("_b")
-    )
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols])
-
-
 def shift(date: Column, unit: Column, n: Column) -> Column:
     """``date`` moved forward by ``n`` units (hour, day, week, month, year)."""
     return (
@@ -65,32 +57,53 @@ def approx_days(unit: Column, n: Column) -> Column:
 
 
 def vaccine_schedule(vaccines: DataFrame) -> DataFrame:
-    """``vaccine_id, vaccine_name, due_n, due_unit, due_days, delay_n, delay_unit``; one row per id."""
+    """``vaccine_id, vaccine_name, due_n, due_unit, due_days, delay_n, delay_unit``; one row per id.
+
+    Each vaccine id takes its most frequent name, due age and maximum delay
+    (ties to the greater value); all three are voted in one grouping.
+    """
     published = vaccine_master(vaccines)
     at_birth = F.lower(F.trim(F.col("when_to_use"))) == "at birth"
     due_n, due_unit = _parsed(F.col("when_to_use"), _DUE)
-    rows = published.select(
+    delay_n, delay_unit = _parsed(F.col("max_delay"), _DELAY)
+    none_int, none_text = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def vote(kind: str, n, unit, name) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), n.alias("n"), unit.alias("unit"), name.alias("name"))
+
+    votes = published.select(
         "vaccine_id",
-        F.trim("vaccine_name").alias("vaccine_name"),
-        F.when(at_birth, F.lit(0)).otherwise(due_n).alias("due_n"),
-        F.when(at_birth, F.lit("day")).otherwise(due_unit).alias("due_unit"),
-        *[c.alias(a) for c, a in zip(_parsed(F.col("max_delay"), _DELAY), ("delay_n", "delay_unit"))],
+        F.explode(
+            F.array(
+                vote("name", none_int, none_text, F.trim("vaccine_name")),
+                vote(
+                    "due",
+                    F.when(at_birth, F.lit(0)).otherwise(due_n),
+                    F.when(at_birth, F.lit("day")).otherwise(due_unit),
+                    none_text,
+                ),
+                vote("delay", delay_n, delay_unit, none_text),
+            )
+        ).alias("v"),
+    ).select("vaccine_id", "v.*")
+    counted = (
+        votes.filter(F.col("name").isNotNull() | F.col("unit").isNotNull())
+        .groupBy("vaccine_id", "kind", "n", "unit", "name")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    name = _most_frequent(rows.filter(F.col("vaccine_name").isNotNull()), "vaccine_id", ["vaccine_name"])
-    due = _most_frequent(rows.filter(F.col("due_unit").isNotNull()), "vaccine_id", ["due_n", "due_unit"])
-    delay = _most_frequent(rows.filter(F.col("delay_unit").isNotNull()), "vaccine_id", ["delay_n", "delay_unit"])
-    return (
-        due.join(name, "vaccine_id", "left")
-        .join(delay, "vaccine_id", "left")
-        .select(
-            "vaccine_id",
-            "vaccine_name",
-            "due_n",
-            "due_unit",
-            approx_days(F.col("due_unit"), F.col("due_n")).alias("due_days"),
-            "delay_n",
-            "delay_unit",
-        )
+
+    def best(kind: str, *cols: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.struct(F.col("c"), *[F.col(x) for x in cols]))).alias(kind)
+
+    top = counted.groupBy("vaccine_id").agg(best("name", "name"), best("due", "n", "unit"), best("delay", "n", "unit"))
+    return top.filter(F.col("due").isNotNull()).select(
+        "vaccine_id",
+        F.col("name.name").alias("vaccine_name"),
+        F.col("due.n").alias("due_n"),
+        F.col("due.unit").alias("due_unit"),
+        approx_days(F.col("due.unit"), F.col("due.n")).alias("due_days"),
+        F.col("delay.n").alias("delay_n"),
+        F.col("delay.unit").alias("delay_unit"),
     )
 
 
