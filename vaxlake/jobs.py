@@ -41,8 +41,11 @@ def _lake(spark: SparkSession, label: str) -> Lake:
 
 
 def mother_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Couples joined with pregnancies: the intermediate mother table."""
-    return masters.mother_base(_src(spark, data_dir, "eligible_couple"), _src(spark, data_dir, "pregnant_women"))
+    """Couples joined with pregnancies: the intermediate mother table, stored as raw mother_master."""
+    lake = _lake(spark, "mother-base")
+    load_id = new_run_id()
+    ingest.land_mother_base(spark, _sources(spark, data_dir, ("eligible_couple", "pregnant_women")), lake, load_id)
+    return ingest.read_landed(spark, lake, "mother_master", load_id)
 
 
 def mother_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,26 +378,32 @@ def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_dimension_append(
     spark: SparkSession, data_dir: str, first_cutoff: _dt.datetime = _dt.datetime(2018, 1, 1, tzinfo=_dt.timezone.utc)
 ) -> DataFrame:
-    """Accumulate the facility dimension: a run over facilities created before the cutoff, then a catch-up run."""
+    """Accumulate the facility dimension: a run over facilities created before the cutoff, then a catch-up run (repeated, appending nothing)."""
     lake = _lake(spark, "facility-dimension")
     path = lake.published("nrp_facility_dimension")
     facilities = _src(spark, data_dir, "facility_details")
     early = facilities.filter(F.col("create_ts") < F.lit(first_cutoff))
     publish.dimension_append(spark, masters.facility_master(early), path, "facility_id")
     publish.dimension_append(spark, masters.facility_master(facilities), path, "facility_id")
+    repeated = publish.dimension_append(spark, masters.facility_master(facilities), path, "facility_id")
+    if repeated:
+        raise RuntimeError(f"a repeated catch-up run appended {repeated} facilities")
     return spark.read.parquet(path)
 
 
 def date_dimension_append(
     spark: SparkSession, data_dir: str, first_cutoff: _dt.datetime = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
 ) -> DataFrame:
-    """Accumulate the date dimension: a run over doses entered before the cutoff, then a catch-up run."""
+    """Accumulate the date dimension: a run over doses entered before the cutoff, then a catch-up run (repeated, appending nothing)."""
     lake = _lake(spark, "date-dimension")
     path = lake.published("nrp_date_dimension")
     doses = _src(spark, data_dir, "child_vaccination")
     early = doses.filter(F.col("create_ts") < F.lit(first_cutoff))
     publish.dimension_append(spark, masters.date_dimension(early), path, "date_of_vaccination")
     publish.dimension_append(spark, masters.date_dimension(doses), path, "date_of_vaccination")
+    repeated = publish.dimension_append(spark, masters.date_dimension(doses), path, "date_of_vaccination")
+    if repeated:
+        raise RuntimeError(f"a repeated catch-up run appended {repeated} dates")
     return spark.read.parquet(path)
 
 

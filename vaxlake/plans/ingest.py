@@ -131,6 +131,14 @@ def landed_counts(spark: SparkSession, lake: Lake, pull_id: str, tables: Iterabl
     return out
 
 
+def land_mother_base(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake, load_id: str) -> int:
+    """Store the intermediate mother table (couples joined with pregnancies) as raw ``mother_master``."""
+    from vaxlake.plans.masters import mother_base
+
+    base = mother_base(sources["eligible_couple"], sources["pregnant_women"])
+    return land_batch(base, lake.raw("mother_master"), load_id)
+
+
 # ------------------------------------------------------------ checkpoint log
 
 
@@ -345,6 +353,7 @@ __all__ = [
     "Lake",
     "full_load",
     "landed_counts",
+    "land_mother_base",
     "seed_checkpoints",
     "latest_checkpoints",
     "current_marks",
