@@ -93,3 +93,25 @@ def test_immunization_stream_restart_writes_each_row_once(spark, odd):
         stream = pipelines.stream_table(spark, folder, schema, max_files_per_trigger=1)
         pipelines.run(pipelines.immunization_stream(stream, f"{run}/out", f"{run}/ck"))
     assert_same(spark.read.parquet(f"{run}/out"), odd, sql.STREAM_CHILD_IMMUNIZATION_SQL)
+
+
+def test_bounded_dedup_forgets_ids_after_the_watermark(spark):
+    import datetime as dt
+
+    run = new_run_dir(spark, "test-bounded-dedup")
+    schema = "immunization_id long, create_ts timestamp"
+    t = lambda d: dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc)
+    files = [
+        [(1, t(1)), (1, t(1)), (2, t(2))],  # a copy within one batch
+        [(2, t(2)), (3, t(20))],            # a copy two batches later, within the limit
+        [(4, t(30))],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/in/{i}")
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+        .option("recursiveFileLookup", "true").parquet(f"{run}/in")
+    )
+    pipelines.run(pipelines.dedup_doses_stream(stream, f"{run}/out", f"{run}/ck", lateness="5 days"))
+    got = sorted(r.immunization_id for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [1, 2, 3, 4]
