@@ -91,6 +91,7 @@ COUPLE = (
 
 
 def _couple(i, wm, hm):
+    # names and phone numbers are made up for the test
     return (i, f"W{i}", 25, f"H{i}", "e", "o", "he", "ho", 1000, 1, wm, hm, "r", "c", None)
 
 

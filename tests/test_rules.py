@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions import rules
 
+# Phone numbers, names and dates below are made up for the test.
 PHONES = [
     ("+919000000001", "9000000001", True),
     ("919000000001", "9000000001", True),
