@@ -111,3 +111,20 @@ def test_schedule_parses_catalog_text(spark, sf001):
     for v, (due, delay) in want.items():
         assert (rows[v].due_n, rows[v].due_unit) == due
         assert (rows[v].delay_n, rows[v].delay_unit) == (delay if delay else (None, None))
+
+
+def test_full_immunization_coverage_adds_up(spark, sf001):
+    status = jobs.full_immunization_status(spark, sf001).collect()
+    want = {}
+    for r in status:
+        if r.status == "in_progress":
+            continue
+        k = (r.facility_id, r.dob.year)
+        w = want.setdefault(k, [0, 0, 0, 0])
+        w[0] += 1
+        w[{"fully_immunized": 1, "completed_late": 2, "incomplete": 3}[r.status]] += 1
+    got = {
+        (r.facility_id, r.birth_year): [r.children, r.fully_immunized, r.completed_late, r.incomplete]
+        for r in jobs.full_immunization_coverage(spark, sf001).collect()
+    }
+    assert got == want

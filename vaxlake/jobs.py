@@ -547,6 +547,13 @@ def full_immunization_status(spark: SparkSession, data_dir: str, as_of: _dt.date
     )
 
 
+def full_immunization_coverage(
+    spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30)
+) -> DataFrame:
+    """Per facility and birth year, the share of children past their first birthday fully immunized by it."""
+    return schedule.full_immunization_coverage(full_immunization_status(spark, data_dir, as_of))
+
+
 def dose_dropout_model(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30)) -> DataFrame:
     """Each child's next scheduled dose scored by the risk of it being missed."""
     return dropout.next_dose_risk(

@@ -213,3 +213,22 @@ def full_immunization_status(
         by_birthday.alias("received_by_first_birthday"),
         status.alias("status"),
     )
+
+
+def full_immunization_coverage(status: DataFrame) -> DataFrame:
+    """Per facility and birth year: children past their first birthday and the share fully immunized.
+
+    ``status`` is :func:`full_immunization_status`.  Children still before
+    their first birthday (``in_progress``) are not yet due and are left out.
+    """
+    due = status.filter(F.col("status") != "in_progress")
+    return (
+        due.groupBy("facility_id", F.year("dob").alias("birth_year"))
+        .agg(
+            F.count(F.lit(1)).alias("children"),
+            F.count_if(F.col("status") == "fully_immunized").alias("fully_immunized"),
+            F.count_if(F.col("status") == "completed_late").alias("completed_late"),
+            F.count_if(F.col("status") == "incomplete").alias("incomplete"),
+        )
+        .withColumn("coverage", F.col("fully_immunized") / F.col("children"))
+    )
