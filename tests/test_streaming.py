@@ -50,7 +50,9 @@ def test_change_capture_ignores_older_versions(spark):
     for part in ("a", "b"):
         stream = pipelines.stream_table(spark, f"{run}/in/{part}", newer.schema)
         pipelines.run(pipelines.change_capture_stream(spark, stream, f"{run}/state", f"{run}/ck-{part}", "rch_id_child"))
-    got = sorted((r.rch_id_child, r.v) for r in read_published(spark, f"{run}/state").collect())
+    from vaxlake.operators.newest import read_current
+
+    got = sorted((r.rch_id_child, r.v) for r in read_current(spark, f"{run}/state").collect())
     assert got == [(1, "new"), (2, "stamped")]
 
 
@@ -115,3 +117,26 @@ def test_bounded_dedup_forgets_ids_after_the_watermark(spark):
     pipelines.run(pipelines.dedup_doses_stream(stream, f"{run}/out", f"{run}/ck", lateness="5 days"))
     got = sorted(r.immunization_id for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [1, 2, 3, 4]
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    import datetime as dt
+
+    from vaxlake.operators.newest import current_buckets, merge_into, read_current
+
+    path = new_run_dir(spark, "test-buckets") + "/state"
+    t = lambda d: dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc)
+    schema = "k long, v string, update_ts timestamp"
+    base = spark.createDataFrame([(i, "a", t(1)) for i in range(200)], schema)
+    assert merge_into(spark, base, path, "k", buckets=16) == 16
+    before, n = current_buckets(spark, path)
+    one = spark.createDataFrame([(7, "b", t(2)), (7, "old", t(1))], schema)
+    assert merge_into(spark, one, path, "k", buckets=16) == 1
+    after, _ = current_buckets(spark, path)
+    assert n == 16 and sum(before[b] != after[b] for b in before) == 1
+    rows = {r.k: r.v for r in read_current(spark, path).collect()}
+    assert len(rows) == 200 and rows[7] == "b" and rows[8] == "a"
+    # replaying both batches, in either order, changes nothing
+    merge_into(spark, base, path, "k", buckets=16)
+    merge_into(spark, one, path, "k", buckets=16)
+    assert {r.k: r.v for r in read_current(spark, path).collect()} == rows

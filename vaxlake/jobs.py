@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
-from vaxlake.operators.newest import merge_into
+from vaxlake.operators.newest import merge_into, read_current
 from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
@@ -428,7 +428,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     ts = F.col("update_ts")
-    lo, version = None, None
+    lo = None
     for hi in cuts + [None]:
         cond = F.lit(True)
         if lo is not None:
@@ -437,9 +437,9 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             cond = cond & (ts <= F.lit(hi))
         if lo is None:
             cond = cond | ts.isNull()
-        version = merge_into(spark, couples.filter(cond), path, "rch_id_women", current=version)
+        merge_into(spark, couples.filter(cond), path, "rch_id_women")
         lo = hi
-    return read_published(spark, path)
+    return read_current(spark, path)
 
 
 # ------------------------------------------------------ identity and estimates
@@ -522,7 +522,7 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     pipelines.run(
         pipelines.change_capture_stream(spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child")
     )
-    return read_published(spark, table)
+    return read_current(spark, table)
 
 
 # ------------------------------------------------------------------ schedule

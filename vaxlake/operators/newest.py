@@ -4,14 +4,29 @@
 time), not a window: partial aggregation collapses a hot key to one row per
 task before the shuffle, so a key holding a third of all rows still costs one
 row per task downstream.
+
+A current-state table is split into ``buckets`` by a hash of its key.  Each
+merge reads and rewrites only the buckets that the batch's keys fall in, as a
+new version of those buckets, then appends one commit row per rewritten
+bucket; a reader takes each bucket's newest committed version.  A small
+change batch therefore costs in proportion to the buckets it touches, not to
+the whole table, and a reader never sees a half-written merge.
+
+Layout under the table's path::
+
+    v=<version>/key_bucket=<b>/part-*.parquet
+    _commits/part-*.json            rows: key_bucket, version, buckets
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.sources.lake import commit_versions, current_version, new_run_id, read_version, write_version
+from vaxlake.sources.lake import new_run_id
+
+BUCKET_COL = "key_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts") -> DataFrame:
@@ -31,31 +46,81 @@ def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
+def key_bucket(key: str | list[str], buckets: int) -> Column:
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.schema(f"{BUCKET_COL} int, version string, buckets int").json(f"{path}/_commits")
+        df.schema
+        return df
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def current_buckets(spark: SparkSession, path: str) -> tuple[dict[int, str], int | None]:
+    """Newest committed version of each bucket (one row per bucket reaches the driver), and the bucket count."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return {}, None
+    rows = commits.groupBy(BUCKET_COL).agg(F.max("version").alias("v"), F.max("buckets").alias("n")).collect()
+    counts = {r["n"] for r in rows}
+    if len(counts) > 1:
+        raise ValueError(f"{path} was written with different bucket counts: {sorted(counts)}")
+    return {r[BUCKET_COL]: r["v"] for r in rows}, (counts.pop() if counts else None)
+
+
+def _bucket_paths(path: str, versions: dict[int, str], only=None) -> list[str]:
+    return [
+        f"{path}/v={v}/{BUCKET_COL}={b}"
+        for b, v in sorted(versions.items())
+        if only is None or b in only
+    ]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current state: every bucket at its newest committed version."""
+    versions, _ = current_buckets(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed state at {path}")
+    return spark.read.parquet(*_bucket_paths(path, versions))
+
+
 def merge_into(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
     key: str | list[str],
     ts_col: str = "update_ts",
-    current: str | None = None,
-) -> str | None:
+    buckets: int = DEFAULT_BUCKETS,
+) -> int:
     """Upsert ``batch`` into the current-state table at ``path``, newest version winning.
 
-    The merged table is written as a new version and committed when complete,
-    so readers never see a half merge.  Merging is idempotent and
-    order-insensitive: re-merging a batch, or merging an older version after a
-    newer one, leaves the table unchanged.  Pass the ``current`` version when
-    it is known to skip looking it up.  Returns the version now current.
+    Only the buckets the batch's keys hash to are read and rewritten.
+    Merging is idempotent and order-insensitive: re-merging a batch, or
+    merging an older version after a newer one, leaves the state unchanged.
+    Returns the number of buckets rewritten.
     """
-    current = current or current_version(spark, path)
-    if current is not None:
-        existing = read_version(spark, path, current)
-        combined = existing.unionByName(batch.select(*existing.columns))
-    else:
-        combined = batch
+    versions, existing_buckets = current_buckets(spark, path)
+    if existing_buckets is not None and existing_buckets != buckets:
+        buckets = existing_buckets
+    cols = batch.columns
+    fresh = newest_per_key(batch, key, ts_col).withColumn(BUCKET_COL, key_bucket(key, buckets))
+    touched = sorted(r[BUCKET_COL] for r in fresh.select(BUCKET_COL).distinct().collect())
+    if not touched:
+        return 0
+    old_paths = _bucket_paths(path, versions, set(touched))
+    combined = fresh
+    if old_paths:
+        old = spark.read.parquet(*old_paths).select(*cols).withColumn(BUCKET_COL, key_bucket(key, buckets))
+        combined = old.unionByName(fresh)
+    merged = newest_per_key(combined, key, ts_col)
     version = new_run_id()
-    rows = write_version(newest_per_key(combined, key, ts_col), path, version)
-    if rows == 0:
-        return current
-    commit_versions(spark, [(path, version, rows)])
-    return version
+    merged.write.partitionBy(BUCKET_COL).parquet(f"{path}/v={version}")
+    commit = spark.createDataFrame([(b, version, buckets) for b in touched], f"{BUCKET_COL} int, version string, buckets int")
+    commit.coalesce(1).write.mode("append").json(f"{path}/_commits")
+    return len(touched)
