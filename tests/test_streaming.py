@@ -35,7 +35,7 @@ def test_many_batches_and_restart(spark, odd):
         stream = pipelines.stream_table(spark, folder, schema, max_files_per_trigger=2)
         pipelines.run(pipelines.doses_per_day_stream(stream, table, f"{run}/ck-day"))
     assert_same(spark.read.parquet(out), odd, sql.STREAM_DEDUP_DOSES_SQL)
-    assert_same(read_published(spark, table), odd, sql.STREAM_DOSES_PER_DAY_SQL)
+    assert_same(pipelines.read_doses_per_day(spark, table), odd, sql.STREAM_DOSES_PER_DAY_SQL)
 
 
 def test_change_capture_ignores_older_versions(spark):

@@ -512,7 +512,7 @@ def stream_doses_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "stream-per-day")
     table, ck = f"{lake.root}/doses_per_day", f"{lake.root}/checkpoint"
     pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck))
-    return read_published(spark, table)
+    return pipelines.read_doses_per_day(spark, table)
 
 
 def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
