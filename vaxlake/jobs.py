@@ -20,7 +20,7 @@ from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_cha
 from vaxlake.operators.newest import merge_into, read_current
 from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
-from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id, read_published
+from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
 from vaxlake.streaming import pipelines
 
