@@ -115,3 +115,13 @@ def test_mothers_scenario(spark):
     assert joined.agg(masters.mother_mobile_hits(joined).alias("n")).first().n == 3
     m1 = masters.mother_master(couples, pregnancies, deliveries).filter("rch_mother_id = 1").first()
     assert (m1.mother_mobile, m1.husband_mobile, m1.mother_dob) == ("9000000001", "9000000011", "01-Jan-1990")
+
+
+def test_literal_rows(spark):
+    from vaxlake.sources.lake import literal_rows
+
+    rows = [(1, "a", ts(2)), (2, None, None)]
+    df = literal_rows(spark, rows, "k long, v string, t timestamp")
+    assert [f.simpleString() for f in df.schema.fields] == ["k:bigint", "v:string", "t:timestamp"]
+    assert [tuple(r) for r in df.collect()] == [(1, "a", dt.datetime(2020, 1, 2)), (2, None, None)]
+    assert literal_rows(spark, [], "k long").count() == 0

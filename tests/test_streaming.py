@@ -128,12 +128,17 @@ def test_merge_rewrites_only_touched_buckets(spark):
     t = lambda d: dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc)
     schema = "k long, v string, update_ts timestamp"
     base = spark.createDataFrame([(i, "a", t(1)) for i in range(200)], schema)
-    assert merge_into(spark, base, path, "k", buckets=16) == 16
+    first = merge_into(spark, base, path, "k", buckets=16)
+    assert first.buckets == 16 and len(first.versions) == 16
     before, n = current_buckets(spark, path)
+    assert before == first.versions and n == 16
     one = spark.createDataFrame([(7, "b", t(2)), (7, "old", t(1))], schema)
-    assert merge_into(spark, one, path, "k", buckets=16) == 1
+    second = merge_into(spark, one, path, "k", buckets=16, state=first)
     after, _ = current_buckets(spark, path)
-    assert n == 16 and sum(before[b] != after[b] for b in before) == 1
+    assert after == second.versions
+    assert sum(before[b] != after[b] for b in before) == 1
+    empty = merge_into(spark, one.filter("k < 0"), path, "k")
+    assert empty.versions == after
     rows = {r.k: r.v for r in read_current(spark, path).collect()}
     assert len(rows) == 200 and rows[7] == "b" and rows[8] == "a"
     # replaying both batches, in either order, changes nothing

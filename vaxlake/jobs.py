@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
-from vaxlake.operators.newest import merge_into, read_current
+from vaxlake.operators.newest import buckets_for, merge_into, read_current
 from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id
@@ -416,6 +416,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "current-state")
     path = lake.published("eligible_couple_current")
     couples = _src(spark, data_dir, "eligible_couple")
+    buckets = buckets_for(couples)
     dag_inf = read_table(spark, data_dir, "dag_inf")
     cuts = sorted(
         {
@@ -428,7 +429,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     ts = F.col("update_ts")
-    lo = None
+    lo, state = None, None
     for hi in cuts + [None]:
         cond = F.lit(True)
         if lo is not None:
@@ -437,7 +438,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             cond = cond & (ts <= F.lit(hi))
         if lo is None:
             cond = cond | ts.isNull()
-        merge_into(spark, couples.filter(cond), path, "rch_id_women")
+        state = merge_into(spark, couples.filter(cond), path, "rch_id_women", buckets=buckets, state=state)
         lo = hi
     return read_current(spark, path)
 
@@ -511,7 +512,8 @@ def stream_doses_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily dose counts per facility from a stream of dose rows."""
     lake = _lake(spark, "stream-per-day")
     table, ck = f"{lake.root}/doses_per_day", f"{lake.root}/checkpoint"
-    pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck))
+    buckets = buckets_for(_src(spark, data_dir, "child_vaccination"), per_split=0.1)
+    pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck, buckets))
     return pipelines.read_doses_per_day(spark, table)
 
 
@@ -520,7 +522,10 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "stream-cdc")
     table, ck = f"{lake.root}/child_details_current", f"{lake.root}/checkpoint"
     pipelines.run(
-        pipelines.change_capture_stream(spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child")
+        pipelines.change_capture_stream(
+            spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child",
+            buckets=buckets_for(_src(spark, data_dir, "delivery_outcome")),
+        )
     )
     return read_current(spark, table)
 

@@ -20,13 +20,19 @@ Layout under the table's path::
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.sources.lake import new_run_id
+from vaxlake.sources.lake import literal_rows, new_run_id
 
 BUCKET_COL = "key_bucket"
-DEFAULT_BUCKETS = 64
+# Buckets of a new current-state table; size them so one bucket holds about
+# 128 MB to 1 GB (thousands for tables of many terabytes).  The count is
+# fixed when the table is first written.
+DEFAULT_BUCKETS = 16
 
 
 def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts") -> DataFrame:
@@ -46,6 +52,17 @@ def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
+def buckets_for(source: DataFrame, per_split: float = 1.0) -> int:
+    """Bucket count for a current-state table fed from ``source``: about one per input split.
+
+    Input splits are about ``spark.sql.files.maxPartitionBytes`` each, so a
+    bucket holds roughly that much data; ``per_split`` scales it (a table of
+    counts is far smaller than its source).  Reading the split count plans
+    the scan but runs no job.
+    """
+    return max(1, int(source.rdd.getNumPartitions() * per_split))
+
+
 def key_bucket(key: str | list[str], buckets: int) -> Column:
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -90,6 +107,19 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*_bucket_paths(path, versions))
 
 
+@dataclass(frozen=True)
+class BucketState:
+    """Committed version of each bucket of a current-state table, and the bucket count."""
+
+    versions: dict
+    buckets: int
+
+
+def state_of(spark: SparkSession, path: str) -> BucketState | None:
+    versions, buckets = current_buckets(spark, path)
+    return BucketState(versions, buckets) if buckets is not None else None
+
+
 def merge_into(
     spark: SparkSession,
     batch: DataFrame,
@@ -97,30 +127,45 @@ def merge_into(
     key: str | list[str],
     ts_col: str = "update_ts",
     buckets: int = DEFAULT_BUCKETS,
-) -> int:
+    state: BucketState | None = None,
+) -> BucketState:
     """Upsert ``batch`` into the current-state table at ``path``, newest version winning.
 
     Only the buckets the batch's keys hash to are read and rewritten.
     Merging is idempotent and order-insensitive: re-merging a batch, or
     merging an older version after a newer one, leaves the state unchanged.
-    Returns the number of buckets rewritten.
+    Pass the ``state`` returned by the previous merge into the same table to
+    skip reading the commit log.  Returns the table's state after the merge.
     """
-    versions, existing_buckets = current_buckets(spark, path)
-    if existing_buckets is not None and existing_buckets != buckets:
-        buckets = existing_buckets
+    state = state or state_of(spark, path)
+    if state is not None:
+        buckets = state.buckets
+    versions = dict(state.versions) if state is not None else {}
     cols = batch.columns
-    fresh = newest_per_key(batch, key, ts_col).withColumn(BUCKET_COL, key_bucket(key, buckets))
-    touched = sorted(r[BUCKET_COL] for r in fresh.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return 0
+    bucket = key_bucket(key, buckets)
+    if buckets == 1:
+        touched = [0]
+    else:
+        touched = sorted(r[BUCKET_COL] for r in batch.select(bucket.alias(BUCKET_COL)).distinct().collect())
+        if not touched:
+            return state or BucketState({}, buckets)
     old_paths = _bucket_paths(path, versions, set(touched))
-    combined = fresh
+    combined = batch.select(*cols)
     if old_paths:
-        old = spark.read.parquet(*old_paths).select(*cols).withColumn(BUCKET_COL, key_bucket(key, buckets))
-        combined = old.unionByName(fresh)
-    merged = newest_per_key(combined, key, ts_col)
+        combined = spark.read.parquet(*old_paths).select(*cols).unionByName(combined)
+    # Newest per key first (partial aggregation collapses a hot key before the
+    # shuffle), then one shuffle by bucket so each bucket is written by one task.
+    merged = newest_per_key(combined, key, ts_col).withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
+    # The buckets that received rows are observed during the write (at most
+    # ``buckets`` values), so an empty batch commits nothing.
+    obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+    merged = merged.observe(obs, F.collect_set(BUCKET_COL).alias("written"))
     version = new_run_id()
     merged.write.partitionBy(BUCKET_COL).parquet(f"{path}/v={version}")
-    commit = spark.createDataFrame([(b, version, buckets) for b in touched], f"{BUCKET_COL} int, version string, buckets int")
-    commit.coalesce(1).write.mode("append").json(f"{path}/_commits")
-    return len(touched)
+    written = set(obs.get["written"] or [])
+    commit_rows = [(b, version, buckets) for b in touched if b in written]
+    if commit_rows:
+        commit = literal_rows(spark, commit_rows, f"{BUCKET_COL} int, version string, buckets int")
+        commit.coalesce(1).write.mode("append").json(f"{path}/_commits")
+    versions.update({b: version for b, _, _ in commit_rows})
+    return BucketState(versions, buckets)

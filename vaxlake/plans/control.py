@@ -19,7 +19,7 @@ from vaxlake.functions.rules import (
     phone_prefix_hit,
 )
 from vaxlake.operators.marks import checkpoints_from_text, latest_checkpoint, latest_run
-from vaxlake.sources.lake import lake_append
+from vaxlake.sources.lake import lake_append, literal_rows
 from vaxlake.sources.registry import SOURCE_ORDER, SOURCES, missing_columns
 
 
@@ -69,7 +69,7 @@ def run_log_append(spark: SparkSession, log_path: str, job: str, as_of: _dt.date
     # Materialise the new row before appending, so the append does not
     # re-read the log it is adding to.
     row = entry.first()
-    lake_append(spark.createDataFrame([row], entry.schema), log_path)
+    lake_append(literal_rows(spark, [tuple(row)], "id long, dag_id string, run_time string"), log_path)
 
 
 def source_validation(sources: Mapping[str, DataFrame]) -> DataFrame:

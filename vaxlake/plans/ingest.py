@@ -27,6 +27,7 @@ from vaxlake.sources.lake import (
     control_append,
     in_parallel,
     land_batch,
+    literal_rows,
     lake_overwrite,
     new_run_id,
     overwrite_partitions,
@@ -178,14 +179,12 @@ def current_marks(sources: Mapping[str, DataFrame], ts_col: str = "update_ts") -
 
 
 def _write_statistics(lake: Lake, spark, pull_id, label, state, run_date, table, rows) -> None:
-    stats = spark.createDataFrame(
-        [(label, state, run_date, int(rows), pull_id, table)], STATISTICS_SCHEMA
-    )
+    stats = literal_rows(spark, [(label, state, run_date, int(rows), pull_id, table)], STATISTICS_SCHEMA)
     control_append(stats, lake.statistics, ["pull_id", "tablename"])
 
 
 def _write_checkpoint(lake: Lake, spark, pull_id, dagid, run_date, table, mark) -> None:
-    row = spark.createDataFrame([(dagid, run_date, mark, pull_id, table)], CHECKPOINT_SCHEMA)
+    row = literal_rows(spark, [(dagid, run_date, mark, pull_id, table)], CHECKPOINT_SCHEMA)
     control_append(row, lake.checkpoints, ["pull_id", "tablename"])
 
 
@@ -315,7 +314,7 @@ def read_landed(spark: SparkSession, lake: Lake, table: str, pull_id: str) -> Da
 def session_state(spark: SparkSession, lake: Lake, pull_id: str, tables: Iterable[str] = SOURCE_ORDER) -> DataFrame:
     """Per table after a session: latest checkpoint, rows stored and statistics rows for ``pull_id``."""
     tables = list(tables)
-    names = spark.createDataFrame([(t,) for t in tables], "tablename string")
+    names = literal_rows(spark, [(t,) for t in tables], "tablename string")
     log = checkpoint_log(spark, lake)
     ck = (
         log.groupBy("tablename").agg(F.max("ts").alias("checkpoint"))

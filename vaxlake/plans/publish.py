@@ -25,6 +25,7 @@ from vaxlake.sources.lake import (
     current_version,
     in_parallel,
     lake_append,
+    literal_rows,
     new_run_id,
     read_version,
     write_version,
@@ -118,7 +119,7 @@ def publish_tables(
     commit_versions(spark, [(lake.published(n), v, written[n]) for n, v in committed.items()])
     if audits:
         rows = [(label, cat, int(obs.get["n"]), run_id) for label, cat, obs in audits]
-        append_audit(spark.createDataFrame(rows, AUDIT_SCHEMA), lake)
+        append_audit(literal_rows(spark, rows, AUDIT_SCHEMA), lake)
     return published_counts(spark, lake, names, versions=committed)
 
 

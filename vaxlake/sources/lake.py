@@ -84,6 +84,22 @@ def in_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 8) ->
         return [f.result() for f in futures]
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows given as Python values (control rows, markers).
+
+    The rows become literals in the plan, so no data is shipped from Python;
+    ``schema`` is ``"name type, ..."``.  Meant for a handful of rows only.
+    """
+    fields = [f.strip().split(None, 1) for f in schema.split(",")]
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, row)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 # ---------------------------------------------------------------------- scans
 
 
@@ -230,7 +246,7 @@ def commit_versions(spark: SparkSession, entries: list[tuple[str, str, int]]) ->
         parent, name = _split(path)
         by_parent.setdefault(parent, []).append((name, version, int(rows)))
     for parent, rows in by_parent.items():
-        marker = spark.createDataFrame(rows, "table string, version string, rows long")
+        marker = literal_rows(spark, rows, "table string, version string, rows long")
         marker.coalesce(1).write.mode("append").partitionBy("table").json(f"{parent}/_commits")
 
 
