@@ -13,7 +13,7 @@ NAMES = [
     "children_per_mother", "worker_posting_history", "birth_registration_delay",
     "low_birth_weight_rate", "sex_ratio_at_birth", "age_at_dose_percentiles",
     "monthly_registrations", "immunization_coverage", "penta_dropout", "vaccine_batch_expiry",
-    "facility_rank_in_district", "facility_rollup",
+    "facility_rank_in_district", "facility_rollup", "vaccine_stock_usage",
 ]
 
 

@@ -180,6 +180,11 @@ def expired_batch_use(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccine_stock_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses per vaccine batch and facility, first and last use, and doses given after expiry."""
+    return reports.vaccine_stock_usage(_src(spark, data_dir, "child_vaccination"), _src(spark, data_dir, "vaccine_details"))
+
+
 def possible_duplicate_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children sharing mother, birth date and sex: twins or duplicate registrations."""
     return reports.possible_duplicate_children(_src(spark, data_dir, "delivery_outcome"))

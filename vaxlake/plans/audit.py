@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions.rules import has_flagged_chars, phone_prefix_hit
 from vaxlake.plans.masters import mother_joined
+from vaxlake.plans.sqltext import zero_count_if
 
 AUDIT_SCHEMA = "Table_Name string, Category string, Transformed_Records long, Data_Pull_ID string"
 
@@ -103,3 +104,8 @@ UNION ALL SELECT 'IMMHP.asha_master', 'Incorrect Value Check',
 UNION ALL SELECT 'IMMHP.pregnant_women', 'Incorrect Value Check',
        CAST(count_if({_FLAG.format(c='mother_name')}) AS BIGINT), {_RUN} FROM {_JOINED}
 """
+
+
+# A count is 0, not NULL, for a group whose condition is never known.
+NAME_AUDIT_SQL = zero_count_if(NAME_AUDIT_SQL)
+REPAIR_AUDIT_SQL = zero_count_if(REPAIR_AUDIT_SQL)

@@ -21,6 +21,7 @@ from vaxlake.functions.rules import (
 from vaxlake.operators.marks import checkpoints_from_text, latest_checkpoint, latest_run
 from vaxlake.sources.lake import lake_append, literal_rows
 from vaxlake.sources.registry import SOURCE_ORDER, SOURCES, missing_columns
+from vaxlake.plans.sqltext import zero_count_if
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -249,3 +250,13 @@ SELECT id, dag_id, run_time FROM dag_log
 UNION ALL
 SELECT coalesce(max(id), 0) + 1, 'child_master', '2020-06-30_23-30' FROM dag_log
 """
+
+
+# A count is 0, not NULL, for a group whose condition is never known.
+DATA_QUALITY_SCORECARD_SQL = zero_count_if(DATA_QUALITY_SCORECARD_SQL)
+HIGH_WATER_MARK_SQL = zero_count_if(HIGH_WATER_MARK_SQL)
+LATEST_CHECKPOINT_SQL = zero_count_if(LATEST_CHECKPOINT_SQL)
+LATEST_RUN_SQL = zero_count_if(LATEST_RUN_SQL)
+RECENT_CHANGES_SQL = zero_count_if(RECENT_CHANGES_SQL)
+RUN_LOG_APPEND_SQL = zero_count_if(RUN_LOG_APPEND_SQL)
+SOURCE_VALIDATION_SQL = zero_count_if(SOURCE_VALIDATION_SQL)

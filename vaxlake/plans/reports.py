@@ -37,6 +37,7 @@ from vaxlake.functions.rules import (
     utc_date,
     weight_kg,
 )
+from vaxlake.plans.sqltext import zero_count_if
 
 # Largest calendar- or catalog-bounded side collected into a literal array.
 LITERAL_ROWS = 10_000
@@ -180,6 +181,29 @@ def expired_batch_use(vaccinations: DataFrame, vaccines: DataFrame) -> DataFrame
     )
 
 
+def vaccine_stock_usage(vaccinations: DataFrame, vaccines: DataFrame) -> DataFrame:
+    """Per (batch, facility): doses given, first and last use, and doses given after the batch expired.
+
+    Doses are distinct ``immunization_id`` rows with a batch number; the batch
+    is looked up by exact ``batch_no`` (unknown batches keep NULL vaccine and
+    expiry, and never count as expired).
+    """
+    used = doses(vaccinations, "batch_no", "facility_id", "date_of_vaccination").filter(
+        F.col("batch_no").isNotNull()
+    )
+    batches = vaccines.select("batch_no", "vaccine_id", "expiry_date").distinct()
+    return (
+        used.join(batches, "batch_no", "left")
+        .groupBy("batch_no", "facility_id", "vaccine_id")
+        .agg(
+            F.count(F.lit(1)).alias("doses"),
+            F.min("date_of_vaccination").alias("first_use"),
+            F.max("date_of_vaccination").alias("last_use"),
+            F.count_if(F.col("date_of_vaccination") > F.col("expiry_date")).alias("used_after_expiry"),
+        )
+    )
+
+
 def possible_duplicate_children(deliveries: DataFrame) -> DataFrame:
     kids = children(deliveries, "rch_id_women", "dob", recode_sex("sex_of_infant").alias("child_sex"))
     return (
@@ -677,3 +701,40 @@ UNION ALL SELECT 'block', district, block, NULL, count(*) FROM d GROUP BY 2, 3
 UNION ALL SELECT 'district', district, NULL, NULL, count(*) FROM d GROUP BY 2
 UNION ALL SELECT 'state', NULL, NULL, NULL, count(*) FROM d
 """
+
+VACCINE_STOCK_USAGE_SQL = """
+WITH d AS (SELECT DISTINCT immunization_id, batch_no, facility_id, date_of_vaccination
+           FROM child_vaccination WHERE batch_no IS NOT NULL),
+b AS (SELECT DISTINCT batch_no, vaccine_id, expiry_date FROM vaccine_details)
+SELECT d.batch_no, d.facility_id, b.vaccine_id, count(*) AS doses,
+       min(d.date_of_vaccination) AS first_use, max(d.date_of_vaccination) AS last_use,
+       CAST(coalesce(count_if(d.date_of_vaccination > b.expiry_date), 0) AS BIGINT) AS used_after_expiry
+FROM d LEFT JOIN b ON b.batch_no = d.batch_no
+GROUP BY 1, 2, 3
+"""
+
+
+# A count is 0, not NULL, for a group whose condition is never known.
+AGE_AT_DOSE_PERCENTILES_SQL = zero_count_if(AGE_AT_DOSE_PERCENTILES_SQL)
+ASHA_CASELOAD_SQL = zero_count_if(ASHA_CASELOAD_SQL)
+BIRTH_REGISTRATION_DELAY_SQL = zero_count_if(BIRTH_REGISTRATION_DELAY_SQL)
+CHILDREN_PER_MOTHER_SQL = zero_count_if(CHILDREN_PER_MOTHER_SQL)
+CHILDREN_WITHOUT_DOSES_SQL = zero_count_if(CHILDREN_WITHOUT_DOSES_SQL)
+COUPLES_WITHOUT_PREGNANCY_SQL = zero_count_if(COUPLES_WITHOUT_PREGNANCY_SQL)
+CUMULATIVE_DOSES_BY_FACILITY_SQL = zero_count_if(CUMULATIVE_DOSES_BY_FACILITY_SQL)
+DOSES_BY_FACILITY_MONTH_SQL = zero_count_if(DOSES_BY_FACILITY_MONTH_SQL)
+DUPLICATE_DOSE_ENTRIES_SQL = zero_count_if(DUPLICATE_DOSE_ENTRIES_SQL)
+EXPIRED_BATCH_USE_SQL = zero_count_if(EXPIRED_BATCH_USE_SQL)
+FACILITY_RANK_IN_DISTRICT_SQL = zero_count_if(FACILITY_RANK_IN_DISTRICT_SQL)
+FACILITY_ROLLUP_SQL = zero_count_if(FACILITY_ROLLUP_SQL)
+IMMUNIZATION_COVERAGE_SQL = zero_count_if(IMMUNIZATION_COVERAGE_SQL)
+LATE_ENTRY_REPORT_SQL = zero_count_if(LATE_ENTRY_REPORT_SQL)
+LOW_BIRTH_WEIGHT_RATE_SQL = zero_count_if(LOW_BIRTH_WEIGHT_RATE_SQL)
+MONTHLY_REGISTRATIONS_SQL = zero_count_if(MONTHLY_REGISTRATIONS_SQL)
+ORPHAN_DOSES_SQL = zero_count_if(ORPHAN_DOSES_SQL)
+PENTA_DROPOUT_SQL = zero_count_if(PENTA_DROPOUT_SQL)
+POSSIBLE_DUPLICATE_CHILDREN_SQL = zero_count_if(POSSIBLE_DUPLICATE_CHILDREN_SQL)
+SEX_RATIO_AT_BIRTH_SQL = zero_count_if(SEX_RATIO_AT_BIRTH_SQL)
+VACCINE_BATCH_EXPIRY_SQL = zero_count_if(VACCINE_BATCH_EXPIRY_SQL)
+VACCINE_STOCK_USAGE_SQL = zero_count_if(VACCINE_STOCK_USAGE_SQL)
+WORKER_POSTING_HISTORY_SQL = zero_count_if(WORKER_POSTING_HISTORY_SQL)
