@@ -508,8 +508,8 @@ FROM child_vaccination WHERE asha_id IS NOT NULL GROUP BY 1
 LATE_ENTRY_REPORT_SQL = """
 WITH d AS (
   SELECT DISTINCT immunization_id, facility_id,
-         CAST(year(CAST(create_ts AS DATE)) AS INTEGER) AS entry_year,
-         CAST(create_ts AS DATE) - date_of_vaccination AS lag
+         CAST(year(CAST(create_ts AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS entry_year,
+         CAST(create_ts AT TIME ZONE 'UTC' AS DATE) - date_of_vaccination AS lag
   FROM child_vaccination
   WHERE date_of_vaccination IS NOT NULL AND create_ts IS NOT NULL)
 SELECT facility_id, entry_year, count(*) AS doses, CAST(count_if(lag > 30) AS BIGINT) AS late,
@@ -637,7 +637,7 @@ MONTHLY_REGISTRATIONS_SQL = """
 WITH c AS (SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month,
                   count(DISTINCT rch_id_women) AS n FROM eligible_couple
            WHERE registration_date IS NOT NULL GROUP BY 1),
-p AS (SELECT CAST(date_trunc('month', CAST(create_ts AS DATE)) AS DATE) AS month,
+p AS (SELECT CAST(date_trunc('month', CAST(create_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
              count(DISTINCT pregnancy_id) AS n FROM pregnant_women
       WHERE create_ts IS NOT NULL GROUP BY 1),
 b AS (SELECT CAST(date_trunc('month', dob) AS DATE) AS month,
