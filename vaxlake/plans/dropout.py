@@ -137,7 +137,7 @@ class RiskModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
 
 
-def fit(events: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> RiskModel:
+def fit(events: DataFrame, reg_param: float = 0.01, max_iter: int = 50, tol: float = 1e-4) -> RiskModel:
     """Fit the dropout model on events whose outcome is known.
 
     The regression standardises features internally and reports coefficients
@@ -146,7 +146,8 @@ def fit(events: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> RiskM
     labelled = events.filter(F.col("missed").isNotNull())
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip").transform(labelled)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="missed", maxIter=max_iter, regParam=reg_param, standardization=True
+        featuresCol="features", labelCol="missed", maxIter=max_iter, regParam=reg_param, tol=tol,
+        standardization=True,
     ).fit(assembled)
     return RiskModel(float(lr.intercept), tuple(float(c) for c in lr.coefficients))
 
