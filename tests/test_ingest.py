@@ -170,3 +170,21 @@ def test_full_load_requires_columns(spark):
     thin = spark.createDataFrame([(1,)], "immunization_id long")
     with pytest.raises(MissingColumnsError):
         ingest.full_load(spark, {"child_vaccination": thin}, lake, "load-x")
+
+
+def test_consecutive_pulls_are_disjoint_and_cover_all_changes(spark):
+    lake = Lake(new_run_dir(spark, "test-cover"))
+    # rows appear on their change day; one repeated row and one unstamped row
+    rows = [(k, k, k) for k in range(1, 21)] + [(7, 7, 7), (99, 3, None)]
+    landed_all = []
+    for upto in (5, 9, 9, 14, 20):
+        snapshot = [r for r in rows if (r[2] or r[1]) <= upto]
+        _, landed, ck, _ = run(spark, lake, snapshot)
+        landed_all.append(landed)
+        assert ck == day(upto)
+    flat = [k for batch in landed_all for k in batch]
+    # the first pull takes every row created by its mark (the unstamped one
+    # too); later pulls take rows whose change time moved past the checkpoint
+    want = [r[0] for r in rows if r[2] is not None or r[1] <= 5]
+    assert sorted(flat) == sorted(want)
+    assert landed_all[2] == []  # nothing changed between the second and third pull
