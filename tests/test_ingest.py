@@ -188,3 +188,18 @@ def test_consecutive_pulls_are_disjoint_and_cover_all_changes(spark):
     want = [r[0] for r in rows if r[2] is not None or r[1] <= 5]
     assert sorted(flat) == sorted(want)
     assert landed_all[2] == []  # nothing changed between the second and third pull
+
+
+def test_publish_keeps_previous_version_of_a_table_that_comes_out_empty(spark, odd):
+    from vaxlake.plans.publish import publish_tables
+    from vaxlake.sources.registry import read_source
+
+    lake = Lake(new_run_dir(spark, "test-publish-empty"))
+    full = {"facility_details": read_source(spark, odd, "facility_details"),
+            "vaccine_details": read_source(spark, odd, "vaccine_details")}
+    names = ["nrp_facility_master", "nrp_vaccine_master"]
+    first = {r.table_name: r.rows for r in publish_tables(spark, full, lake, "run-1", names).collect()}
+    emptied = dict(full, facility_details=full["facility_details"].filter("facility_id IS NULL"))
+    second = {r.table_name: r.rows for r in publish_tables(spark, emptied, lake, "run-2", names).collect()}
+    assert second == first
+    assert read_published(spark, lake.published("nrp_facility_master")).count() == first["nrp_facility_master"]

@@ -125,3 +125,17 @@ def test_literal_rows(spark):
     assert [f.simpleString() for f in df.schema.fields] == ["k:bigint", "v:string", "t:timestamp"]
     assert [tuple(r) for r in df.collect()] == [(1, "a", dt.datetime(2020, 1, 2)), (2, None, None)]
     assert literal_rows(spark, [], "k long").count() == 0
+
+
+def test_in_parallel_keeps_order_and_raises():
+    import pytest
+
+    from vaxlake.sources.lake import in_parallel
+
+    assert in_parallel([lambda i=i: i * i for i in range(5)]) == [0, 1, 4, 9, 16]
+
+    def boom():
+        raise ValueError("failed task")
+
+    with pytest.raises(ValueError, match="failed task"):
+        in_parallel([lambda: 1, boom, lambda: 3])
