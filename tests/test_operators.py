@@ -139,3 +139,21 @@ def test_in_parallel_keeps_order_and_raises():
 
     with pytest.raises(ValueError, match="failed task"):
         in_parallel([lambda: 1, boom, lambda: 3])
+
+
+def test_number_within_spreads_a_hot_key_and_matches_a_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rnd = random.Random(5)
+    rows = [(1, f"f{i:04d}", dt.date(2019, 1, 1) + dt.timedelta(days=rnd.randrange(400)) if i % 9 else None)
+            for i in range(600)]  # one worker with most postings
+    rows += [(k, f"f{k}", dt.date(2020, 1, k % 28 + 1)) for k in range(2, 60)]
+    rows += [(k, f"g{k}", None) for k in range(2, 20)]
+    df = spark.createDataFrame(rows, "w long, facility string, d date")
+    order = [F.col("d").asc_nulls_last(), F.col("facility").asc()]
+    got = R.number_within(df, "w", order, "d", partitions=7)
+    win = Window.partitionBy("w").orderBy(*order)
+    want = df.select("*", F.row_number().over(win).alias("_no"), F.lead("d").over(win).alias("_next"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

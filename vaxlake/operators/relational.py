@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.rules import as_col, has_flagged_chars
@@ -116,3 +116,63 @@ def count_across_columns(df: DataFrame, cols: Iterable[str], predicate) -> Colum
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
+
+
+# ------------------------------------------------------------ ordered groups
+
+
+def number_within(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    next_of: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``_no`` (1, 2, ... in ``order`` within each ``key``) and ``_next`` (the next row's ``next_of``).
+
+    The same result as ``row_number`` and ``lead`` over a window partitioned
+    by ``key``, without putting a whole key into one task: rows are range
+    partitioned on (key, order), so a key with very many rows spans several
+    partitions; rows are numbered within each (partition, key) piece, and the
+    pieces are stitched with per-piece row counts and first values, a table
+    of at most one row per piece.  The partition ids are pinned with a
+    checkpoint in the shared checkpoint folder, so a retried task sees the
+    same pieces.  ``order`` must make rows of a key distinct.
+    """
+    from vaxlake.sources.lake import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pinned = (
+        df.repartitionByRange(n, F.col(key), *order)
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("_piece", key).orderBy(*order)
+    numbered = pinned.select(
+        "*",
+        F.row_number().over(local).alias("_local_no"),
+        F.lead(next_of).over(local).alias("_local_next"),
+        F.lead(F.lit(1)).over(local).isNull().alias("_last_in_piece"),
+    )
+    first_of_piece = numbered.filter(F.col("_local_no") == 1).select("_piece", key, F.col(next_of).alias("_first"))
+    sizes = numbered.groupBy("_piece", key).agg(F.count(F.lit(1)).alias("_n")).join(first_of_piece, ["_piece", key])
+    pieces = Window.partitionBy(key).orderBy("_piece")
+    stitched = sizes.select(
+        "_piece",
+        key,
+        F.coalesce(
+            F.sum("_n").over(pieces.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lead("_first").over(pieces).alias("_next_piece_first"),
+        F.lead(F.lit(1)).over(pieces).isNull().alias("_last_piece"),
+    )
+    joined = numbered.join(stitched, ["_piece", key], "inner")
+    return joined.select(
+        *df.columns,
+        (F.col("_offset") + F.col("_local_no")).cast("int").alias("_no"),
+        F.when(~F.col("_last_in_piece"), F.col("_local_next"))
+        .when(~F.col("_last_piece"), F.col("_next_piece_first"))
+        .alias("_next"),
+    )

@@ -37,6 +37,7 @@ from vaxlake.functions.rules import (
     utc_date,
     weight_kg,
 )
+from vaxlake.operators.relational import number_within
 from vaxlake.plans.sqltext import zero_count_if
 
 # Largest calendar- or catalog-bounded side collected into a literal array.
@@ -226,15 +227,18 @@ def children_per_mother(deliveries: DataFrame) -> DataFrame:
 
 
 def worker_posting_history(workers: DataFrame, role: str = "anm") -> DataFrame:
+    """Each worker's distinct postings in join-date order (NULL last, then facility id).
+
+    Numbered with :func:`vaxlake.operators.relational.number_within`, so a
+    worker with very many postings is spread over several tasks.
+    """
     key = f"{role}_id"
     postings = workers.select(key, "facility_id", "join_date").distinct()
-    w = Window.partitionBy(key).orderBy(F.col("join_date").asc_nulls_last(), F.col("facility_id"))
-    return postings.select(
-        key,
-        "facility_id",
-        "join_date",
-        F.row_number().over(w).alias("posting_no"),
-        F.lead("join_date").over(w).alias("next_join_date"),
+    numbered = number_within(
+        postings, key, [F.col("join_date").asc_nulls_last(), F.col("facility_id").asc()], "join_date"
+    )
+    return numbered.select(
+        key, "facility_id", "join_date", F.col("_no").alias("posting_no"), F.col("_next").alias("next_join_date")
     )
 
 
