@@ -40,3 +40,44 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_recent_changes_filter_is_pushed(spark, sf001):
     plan = _plan(jobs.recent_changes(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(update_ts", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["doses_by_facility_month", "cumulative_doses_by_facility", "approx_children_per_facility",
+     "approx_top_facilities", "late_entry_report", "asha_caseload"],
+)
+def test_facility_aggregates_combine_before_shuffling(spark, sf001, name):
+    """A hot facility costs one row per task: every shuffle on the facility follows a partial aggregate."""
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    lines = plan.splitlines()
+    checked = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(facility_id" in line or "Exchange hashpartitioning(asha_id" in line:
+            below = "\n".join(lines[i + 1:i + 4])
+            assert re.search(r"(HashAggregate|SortAggregate|ObjectHashAggregate)\(keys=", below), (name, line)
+            checked += 1
+    assert checked >= 1, name
+
+
+def test_work_root_refuses_local_temp_on_a_cluster(monkeypatch):
+    from vaxlake.sources import lake
+
+    class FakeConf:
+        def get(self, key, default=None):
+            return default
+
+    class FakeContext:
+        master = "yarn"
+
+        def getConf(self):
+            return FakeConf()
+
+        def getCheckpointDir(self):
+            return None
+
+    class FakeSession:
+        sparkContext = FakeContext()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        lake.work_root(FakeSession())
