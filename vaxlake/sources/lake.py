@@ -8,7 +8,8 @@ Layout under a lake root::
     control/audit/Data_Pull_ID=<run>/Table_Name=<t>/  repair and name audits
     control/run_log/                          job runs (dag_log)
     published/<table>/version=<v>/            one directory per publish
-    published/<table>/_commits/               append-only commit markers
+    published/_commits/table=<table>/         append-only commit markers
+    raw/mother_master/pull_id=<id>/           the intermediate mother table
 
 Control rows are written as one partition per key with dynamic partition
 overwrite, so a retried step replaces its own row instead of adding another.
