@@ -6,6 +6,7 @@ in commit order — data, then its statistics row, then its checkpoint — and
 every step replaces what a failed attempt with the same pull id left behind,
 so rerunning a stopped session with its pull id gives the same state as one
 uninterrupted run.  Earlier pulls are kept; readers pick pulls by partition.
+The tables of a session are independent and are pulled concurrently.
 
 Marks and checkpoints are aggregates that return one value each to the
 driver; nothing else is collected.

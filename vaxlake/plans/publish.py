@@ -4,7 +4,9 @@
 as a new version that becomes current only when complete and non-empty.  The
 repair-audit counts are observed while the masters are written, so no table
 is read a second time for its audit; the audit rows are appended after all
-tables are published, keyed by run id so a rerun replaces them.
+tables are published, keyed by run id so a rerun replaces them.  The table
+writes are independent Spark jobs and run concurrently; their versions are
+committed together once every write has finished.
 """
 
 from __future__ import annotations
