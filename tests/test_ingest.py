@@ -203,3 +203,23 @@ def test_publish_keeps_previous_version_of_a_table_that_comes_out_empty(spark, o
     second = {r.table_name: r.rows for r in publish_tables(spark, emptied, lake, "run-2", names).collect()}
     assert second == first
     assert read_published(spark, lake.published("nrp_facility_master")).count() == first["nrp_facility_master"]
+
+
+def test_current_state_across_pulls(spark):
+    schema = "immunization_id long, v string, create_ts timestamp, update_ts timestamp"
+    lake = Lake(new_run_dir(spark, "test-current"))
+    facilities = spark.createDataFrame([("1", day(9))], FAC_SCHEMA)
+
+    def pull(rows):
+        src = spark.createDataFrame([(k, v, day(c), day(u)) for k, v, c, u in rows], schema)
+        return ingest.pull_session(spark, {"facility_details": facilities, "child_vaccination": src}, lake,
+                                   tables=["child_vaccination"])
+
+    first = pull([(1, "a", 1, 1), (2, "b", 1, 2)])
+    pull([(1, "a2", 1, 5), (2, "b", 1, 2), (3, "c", 4, 4)])
+    got = {r.immunization_id: r.v for r in ingest.landed_current_state(spark, lake, "child_vaccination", "immunization_id").collect()}
+    assert got == {1: "a2", 2: "b", 3: "c"}
+    every = ingest.landed_current_state(spark, lake, "child_vaccination")
+    assert every.count() == 4 and "pull_id" not in every.columns
+    since_second = ingest.landed_current_state(spark, lake, "child_vaccination", "immunization_id", since=first + "x")
+    assert {r.immunization_id for r in since_second.collect()} == {1, 3}

@@ -312,6 +312,28 @@ def read_landed(spark: SparkSession, lake: Lake, table: str, pull_id: str) -> Da
     return spark.read.parquet(f"{lake.raw(table)}/pull_id={pull_id}")
 
 
+def landed_current_state(
+    spark: SparkSession, lake: Lake, table: str, key: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Current state of a landed table across its pulls, for building from the lake.
+
+    With ``key``, the newest version of each key over every pull with id at
+    or after ``since`` (for example the last full load's id): a row changed in
+    a later pull replaces its earlier version, and rows that never changed
+    stay as first landed.  Without a key the table is append-only and every
+    landed row is returned.  Columns are the source's, without ``pull_id``.
+    """
+    landed = spark.read.parquet(lake.raw(table))
+    cols = [c for c in landed.columns if c != "pull_id"]
+    if since is not None:
+        landed = landed.filter(F.col("pull_id").cast("string") >= F.lit(since))
+    if key is None:
+        return landed.select(*cols)
+    from vaxlake.operators.newest import newest_per_key
+
+    return newest_per_key(landed.select(*cols), key)
+
+
 def session_state(spark: SparkSession, lake: Lake, pull_id: str, tables: Iterable[str] = SOURCE_ORDER) -> DataFrame:
     """Per table after a session: latest checkpoint, rows stored and statistics rows for ``pull_id``."""
     tables = list(tables)
@@ -362,6 +384,7 @@ __all__ = [
     "pull_session",
     "pull_statistics",
     "read_landed",
+    "landed_current_state",
     "session_state",
     "overwrite_partitions",
 ]
