@@ -157,3 +157,29 @@ def test_number_within_spreads_a_hot_key_and_matches_a_window(spark):
     win = Window.partitionBy("w").orderBy(*order)
     want = df.select("*", F.row_number().over(win).alias("_no"), F.lead("d").over(win).alias("_next"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_basic_sinks_and_scans(spark):
+    import pytest
+
+    from vaxlake.sources import lake as L
+
+    root = L.new_run_dir(spark, "test-sinks")
+    df = spark.createDataFrame([(1,), (2,)], "k long")
+    L.lake_create(df, f"{root}/t")
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        L.lake_create(df, f"{root}/t")
+    L.lake_append(df, f"{root}/t")
+    assert L.lake_scan(spark, f"{root}/t").count() == 4
+    L.lake_overwrite(df.limit(1), f"{root}/t")
+    assert L.lake_scan(spark, f"{root}/t").count() == 1
+    assert L.write_nonempty(df.filter("k > 5"), f"{root}/t") is False
+    assert L.lake_scan(spark, f"{root}/t").count() == 1
+    assert L.write_nonempty(df, f"{root}/t") is True
+    assert L.lake_scan(spark, f"{root}/t").count() == 2
+    L.control_append(df.withColumn("p", F.lit("a")), f"{root}/c", ["p"])
+    L.control_append(df.withColumn("p", F.lit("a")), f"{root}/c", ["p"])
+    L.control_append(df.withColumn("p", F.lit("b")), f"{root}/c", ["p"])
+    assert L.control_scan(spark, f"{root}/c").count() == 4
+    assert L.land_batch(df, f"{root}/raw", "p1") == 2
+    assert L.read_pull(spark, f"{root}/raw", "p1").columns == ["k"]
