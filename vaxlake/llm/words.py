@@ -11,8 +11,9 @@ from vaxlake.llm.windows import mixed, prefix_hashes, span_hashes
 
 #: Bytes of text whose words are hashed together, unless one text has more.
 BATCH = 1 << 20
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 #: 0 white space, 1 letters (and all bytes of characters beyond ASCII), 2 digits, 3 other signs.
 _KIND = np.full(256, 3, np.uint8)
 _KIND[[*range(9, 14), 32]] = 0
@@ -53,7 +54,7 @@ def words(texts: list[bytes], by_kind: bool = False) -> Words:
     start, end = start[solid], end[solid]
     base = np.cumsum([0, *(len(t) + 1 for t in texts)])
     text = np.searchsorted(base, start, "right") - 1
-    return Words(text, span_hashes(prefix_hashes(_LOWER[data]), start, end), start, end, data)
+    return Words(text, span_hashes(prefix_hashes(LOWER[data]), start, end), start, end, data)
 
 
 def shingles(found: Words, texts: int, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
