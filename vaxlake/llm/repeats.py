@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from vaxlake.llm.lyndon import suffix_array
 from vaxlake.llm.windows import mixed, prefix_hashes, span_hashes, window_runs
 
-RUN = "doc_id long, first long, last long, anchor long, gram long, content long"
+RUN = "doc_id long, first long, last long, anchor long, gram long, content long, whole boolean, settled boolean"
 VERDICT = "doc_id long, first long, last long, anchor long, gram long, whole boolean, compare boolean"
 SPAN = "doc_id long, start long, end long"
 #: Bytes of the blocks that the suffix array is built over.
@@ -41,7 +41,9 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
         raise ValueError("width must be 63 or more")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     runs = texts.where("doc_id is not null").mapInArrow(_runs(width), RUN)
-    verdicts = runs.repartition("gram").sortWithinPartitions("gram", "content").mapInArrow(_settle, VERDICT)
+    # settled runs need no partner and are spread evenly
+    meeting = F.when(F.col("settled"), F.xxhash64("doc_id", "first")).otherwise(F.col("gram"))
+    verdicts = runs.repartition(meeting).sortWithinPartitions("gram", "content").mapInArrow(_settle, VERDICT)
     asked = verdicts.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor", "gram", "whole")).alias("runs"))
     contexts = texts.join(asked, "doc_id").mapInArrow(_contexts(width), "doc_id long, first long, anchor long, gram long, whole boolean, bytes binary")
     partial = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(width), SPAN)
@@ -61,7 +63,13 @@ def _runs(width: int):
                     found.append((first, last, anchor, grams.view(np.int64), (content ^ mixed((anchor - first).astype(np.uint64))).view(np.int64)))
                     ids.append(np.full(len(grams), doc_id, np.int64))
             if found:
-                yield _batch(RUN, [np.concatenate(ids), *map(np.concatenate, zip(*found))])
+                columns = [np.concatenate(ids), *map(np.concatenate, zip(*found))]
+                # a run that repeats in this batch is settled; one of its kind goes on to meet others
+                _, one, kind, times = np.unique(columns[-1], return_index=True, return_inverse=True, return_counts=True)
+                whole = times[kind] > 1
+                settled = whole.copy()
+                settled[one] = False
+                yield _batch(RUN, [*columns, whole, settled])
 
     return run
 
@@ -78,9 +86,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held: np.ndarray | None = None  # the last row
     before = opened = None  # the row before it; the first content of its anchor
-    end = np.zeros((6, 0), np.int64)
+    end = np.zeros((7, 0), np.int64)
     for batch in _with_end(batches):
-        new = end if batch is None else np.stack([c.to_numpy() for c in batch.columns])
+        new = end if batch is None else np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+        if batch is not None:
+            settled = new[7] == 1
+            if settled.any():
+                done = new[:5, settled]
+                yield _batch(VERDICT, [*done, np.ones(done.shape[1], bool), np.zeros(done.shape[1], bool)])
+            new = new[:7, ~settled]
         rows = new if held is None else np.concatenate([held[:, None], new], axis=1)
         if rows.shape[1] == 0:
             continue
@@ -91,7 +105,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.maximum.accumulate(np.where(same_gram, -1, np.arange(len(gram))))
         first = np.where(at >= 0, content[at], opened if opened is not None else 0)
         next_gram, next_same = np.r_[same_gram[1:], False], np.r_[same[1:], False]
-        whole = same | next_same
+        whole = same | next_same | (rows[6] == 1)
         compare = ~next_same & (next_gram | (first != content))
         keep = np.flatnonzero((whole | compare)[:n])
         if len(keep):
