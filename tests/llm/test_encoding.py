@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from vaxlake.llm.encoding import Encoder, tokenizer_file
 
-pieces = st.sampled_from(["a", "the", "Ünder", "'s", " ", "  ", "\n", "\t", " ", "\x1c", "1234", "!!", "<|endoftext|>", "<|endof", "text|>", "漢字", ".", "don't", " x", "é" * 9])
+pieces = st.sampled_from(["a", "the", "Ünder", "'s", " ", "  ", "\n", "\t", " ", "\x1c", "1234", "!!", "<|endoftext|>", "<|endof", "text|>", "漢字", ".", "don't", " x", "so,", "1.", "é?", " ²!", "é" * 9])
 
 
 @pytest.fixture(scope="module")

@@ -18,8 +18,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by one worker, about 150 MB.
-REMEMBERED = 600_000
+#: Words that one worker remembers at least, about 100 MB; it holds up to twice as many.
+REMEMBERED = 450_000
+#: Texts encoded together, so that their new words are soon known.
+TOGETHER = 250
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -45,13 +47,19 @@ class Encoder:
         self.margin = max(map(len, self.added), default=0) + 1
         self.starts_word = np.zeros(max(self.library.get_vocab().values()) + 1, bool)
         self.starts_word[[i for token, i in self.library.get_vocab().items() if token[0] == "Ġ"]] = True
+        self.signs = {c: _bytes(self.library.encode(c, add_special_tokens=False).ids) for c in ",.;:!?"}
         self.chunk, self.overlap = chunk, overlap
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without added special tokens."""
-        short = [t if len(t) <= self.chunk else "" for t in texts]
-        return [ids if len(t) <= self.chunk else self._long(t) for t, ids in zip(texts, self._short(short))]
+        out = []
+        for k in range(0, len(texts), TOGETHER):
+            some = texts[k : k + TOGETHER]
+            short = self._short([t if len(t) <= self.chunk else "" for t in some])
+            out += [ids if len(t) <= self.chunk else self._long(t) for t, ids in zip(some, short)]
+        return out
 
     def _short(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
@@ -69,26 +77,35 @@ class Encoder:
         get = self.words.get
         found = [list(map(get, words)) for words in texts]
         gaps = [[i for i, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
-        new = {words[i] for words, gap in zip(texts, gaps) for i in gap}
-        fresh = self._learn([w for w in new if w and not w[0].isspace() and not w[-1].isspace() and not any(a in w for a in self.added)])
+        fresh = self._learn({words[i] for words, gap in zip(texts, gaps) for i in gap})
         for k, (words, gap) in enumerate(zip(texts, gaps)):
             for i in gap:
                 found[k][i] = fresh.get(words[i])
             if gap and None in found[k]:
                 found[k] = None
-        if len(self.words) + len(fresh) > REMEMBERED:
-            self.words.clear()
-        self.words.update(fresh)
         return found
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        out = {}
-        for k in range(0, len(words), 4096):
-            some = words[k : k + 4096]
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """Ids of words not remembered; those with white space at an end or added tokens are left out."""
+        out = {w: ids for w in new if (ids := self.older.get(w)) is not None}
+        new = {w for w in new if w not in out and w and w == w.strip()}
+        if any(a in w for w in [" ".join(new)] for a in self.added):
+            new = {w for w in new if not any(a in w for a in self.added)}
+        # a sign after a letter or digit is a token of its own
+        stems = {w: w[:-1] for w in new if w[-1] in ",.;:!?" and w[-2:-1].isalnum()}
+        known = {w: ids for w in stems.values() if (ids := self.words.get(w) or self.older.get(w))}
+        plain = list((new - stems.keys()) | (set(stems.values()) - known.keys()))
+        for k in range(0, len(plain), 4096):
+            some = plain[k : k + 4096]
             ids = np.array(self.library.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts = (np.append(np.flatnonzero(self.starts_word[ids]), len(ids)) * 4).tolist()
             data = ids.tobytes()
             out.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        for w, stem in stems.items():
+            out[w] = (out.get(stem) or known[stem]) + self.signs[w[-1]]
+        if len(self.words) > REMEMBERED:
+            self.words, self.older = {}, self.words
+        self.words.update(out)
         return out
 
     def _long(self, text: str) -> bytes:
