@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, functions as F
 from vaxlake.llm.lyndon import suffix_array
 from vaxlake.llm.windows import mixed, prefix_hashes, span_hashes, window_runs
 
-RUN = "doc_id long, first long, last long, anchor long, gram long, content long, whole boolean, settled boolean"
-VERDICT = "doc_id long, first long, last long, anchor long, gram long, whole boolean, compare boolean"
+#: ``place`` holds the first window's start (32 bits), how far the last one and the anchor lie from it (16 each).
+RUN = "doc_id long, place long, gram long, content long, state int"
+VERDICT = "doc_id long, place long, gram long, whole boolean, compare boolean"
+#: States of a run: it must meet others, it does though it is known to repeat, it repeats and is settled.
+OPEN, KNOWN, SETTLED = 0, 1, 2
 SPAN = "doc_id long, start long, end long"
 #: Bytes of the blocks that the suffix array is built over.
 BLOCK = 32
@@ -35,19 +38,20 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     ``removed`` lists maximal spans as start and end; ``kept`` is binary, since a cut may fall
     inside a character.  A null text counts as empty and texts shorter than ``width`` stay whole.
     Rows that share a ``doc_id`` lose the spans found in any of them; a row without one loses
-    nothing.  Other columns are ignored.  ``width`` is 63 at least.
+    nothing.  Other columns are ignored.  ``width`` is from 63 to 65,000.
     """
-    if width < 63:
-        raise ValueError("width must be 63 or more")
+    if not 63 <= width <= 65_000:
+        raise ValueError("width must be from 63 to 65,000")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     runs = texts.where("doc_id is not null").mapInArrow(_runs(width), RUN)
     # settled runs need no partner and are spread evenly
-    meeting = F.when(F.col("settled"), F.xxhash64("doc_id", "first")).otherwise(F.col("gram"))
+    meeting = F.when(F.col("state") == SETTLED, F.xxhash64("doc_id", "place")).otherwise(F.col("gram"))
     verdicts = runs.repartition(meeting).sortWithinPartitions("gram", "content").mapInArrow(_settle, VERDICT)
-    asked = verdicts.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor", "gram", "whole")).alias("runs"))
+    asked = verdicts.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram", "whole")).alias("runs"))
     contexts = texts.join(asked, "doc_id").mapInArrow(_contexts(width), "doc_id long, first long, anchor long, gram long, whole boolean, bytes binary")
     partial = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(width), SPAN)
-    whole = verdicts.where("whole").select("doc_id", F.col("first").alias("start"), (F.col("last") + width).alias("end"))
+    start = F.shiftright("place", 32)
+    whole = verdicts.where("whole").select("doc_id", start.alias("start"), (start + F.shiftright("place", 16).bitwiseAND(0xFFFF) + width).alias("end"))
     spans = whole.unionByName(partial).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
@@ -60,16 +64,15 @@ def _runs(width: int):
                 grams, anchor, first, last, content = window_runs(np.frombuffer(data.as_buffer(), np.uint8), width)
                 if len(grams):
                     # equal content counts as a repeat only with the anchor at the same place
-                    found.append((first, last, anchor, grams.view(np.int64), (content ^ mixed((anchor - first).astype(np.uint64))).view(np.int64)))
+                    found.append((first << 32 | last - first << 16 | anchor - first, grams.view(np.int64), (content ^ mixed((anchor - first).astype(np.uint64))).view(np.int64)))
                     ids.append(np.full(len(grams), doc_id, np.int64))
             if found:
                 columns = [np.concatenate(ids), *map(np.concatenate, zip(*found))]
                 # a run that repeats in this batch is settled; one of its kind goes on to meet others
                 _, one, kind, times = np.unique(columns[-1], return_index=True, return_inverse=True, return_counts=True)
-                whole = times[kind] > 1
-                settled = whole.copy()
-                settled[one] = False
-                yield _batch(RUN, [*columns, whole, settled])
+                state = np.where(times[kind] > 1, SETTLED, OPEN).astype(np.int32)
+                state[one[times > 1]] = KNOWN
+                yield _batch(RUN, [*columns, state])
 
     return run
 
@@ -86,30 +89,30 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held: np.ndarray | None = None  # the last row
     before = opened = None  # the row before it; the first content of its anchor
-    end = np.zeros((7, 0), np.int64)
+    end = np.zeros((5, 0), np.int64)
     for batch in _with_end(batches):
-        new = end if batch is None else np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+        new = end if batch is None else np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
         if batch is not None:
-            settled = new[7] == 1
+            settled = new[4] == SETTLED
             if settled.any():
-                done = new[:5, settled]
+                done = new[:3, settled]
                 yield _batch(VERDICT, [*done, np.ones(done.shape[1], bool), np.zeros(done.shape[1], bool)])
-            new = new[:7, ~settled]
+            new = new[:, ~settled]
         rows = new if held is None else np.concatenate([held[:, None], new], axis=1)
         if rows.shape[1] == 0:
             continue
-        gram, content = rows[4], rows[5]
+        gram, content = rows[2], rows[3]
         n = len(gram) - (batch is not None)
         same_gram = np.r_[before is not None and before[0] == gram[0], gram[1:] == gram[:-1]]
         same = same_gram & np.r_[before is not None and before[1] == content[0], content[1:] == content[:-1]]
         at = np.maximum.accumulate(np.where(same_gram, -1, np.arange(len(gram))))
         first = np.where(at >= 0, content[at], opened if opened is not None else 0)
         next_gram, next_same = np.r_[same_gram[1:], False], np.r_[same[1:], False]
-        whole = same | next_same | (rows[6] == 1)
+        whole = same | next_same | (rows[4] == KNOWN)
         compare = ~next_same & (next_gram | (first != content))
         keep = np.flatnonzero((whole | compare)[:n])
         if len(keep):
-            yield _batch(VERDICT, [*rows[:5, keep], whole[keep], compare[keep]])
+            yield _batch(VERDICT, [*rows[:3, keep], whole[keep], compare[keep]])
         if batch is not None:
             held, opened = rows[:, -1], first[-1]
             if n:
@@ -124,7 +127,11 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def _contexts(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(i, r["first"], r["anchor"], r["gram"], r["whole"], data[r["first"] : r["last"] + width]) for i, data, runs in zip(*(c.to_pylist() for c in batch.columns)) for r in runs]
+            out = []
+            for i, data, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                for r in runs:
+                    first, last, anchor = r["place"] >> 32, r["place"] >> 16 & 0xFFFF, r["place"] & 0xFFFF
+                    out.append((i, first, first + anchor, r["gram"], r["whole"], data[first : first + last + width]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "first", "anchor", "gram", "whole", "bytes"])
 
