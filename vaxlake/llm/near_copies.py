@@ -2,11 +2,11 @@
 
 Texts are sets of word sequences.  Sets that are equal are compared once.  Two sets that reach the
 similarity share one of their rarest members, so texts first meet by these; groups of texts that
-lie whole within another are left out.  In each group the members are hashed into a few dozen
-classes, and the class counts are a text's point in an R-tree.  The sum of the smaller counts of two
-points, or of a point and a box, bounds the overlap from above; only pairs within the bound are
-compared by their sets.  A group emits the links that connect it, not all its pairs, and a group of
-many texts is parted into blocks.
+lie whole within another are left out.  The members of a set are hashed into classes, and the class
+counts are its point in an R-tree.  The sum of the smaller counts of two points, or of a point and a
+box, bounds the overlap from above.  Each group first searches the tree of its points, and only texts
+with a partner within the bound go on to be compared by their sets.  A group emits the links that
+connect it, not all its pairs, and a group of many texts is parted into blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +29,12 @@ LEAST, OF = 75, 100
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
 BLOCK, HELD = 1000, 10_000
-FAN = 16
+#: Points of a group that are searched in one task.
+CELL = 20_000
+#: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
+SMALL = 1_000_000
+#: Classes of a point, and entries of a box.
+CLASSES, FAN = 256, 16
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -43,13 +48,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    profile = texts.mapInArrow(_profile, "doc_id long, n_shingles long, same long, part int, counts binary").checkpoint()
-    sets = profile.where("part is null").drop("part", "counts")
+    profile = texts.mapInArrow(_profile, "doc_id long, n_shingles long, same long, part int, counts binary, point binary").checkpoint()
+    sets = profile.where("part is null").drop("part", "counts", "point")
     nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where("node is not null")
     common = np.zeros(COUNTERS, np.int64)
     for row in profile.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_added, "part int, counts binary").toLocalIterator():
         common[row.part :: ROWS] += np.frombuffer(row.counts, "<i8")  # ROWS rows of a fixed size
-    links = _links(texts, nodes, common)
+    points = profile.where("part is null and doc_id is not null").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "point")
+    links = _links(texts, nodes, points, common)
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     found = connected_components(linked, links).withColumnRenamed("node", "linked")
     whole = nodes.join(found, nodes["node"] == found["linked"], "left").select("same", F.coalesce("component", "node").alias("component"))
@@ -71,18 +77,20 @@ def _same(members: np.ndarray) -> int:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and name of each set; at the end how many texts of the task hold the members of each counter."""
     counts = np.zeros(COUNTERS, np.int64)
-    names = ["doc_id", "n_shingles", "same", "part", "counts"]
+    names = ["doc_id", "n_shingles", "same", "part", "counts", "point"]
     for batch in batches:
-        size, same = [], []
+        size, same, points = [], [], []
         for members in _sets(batch.column(1).to_pylist()):
             size.append(len(members))
             same.append(_same(members))
-            np.add.at(counts, (members % np.uint64(COUNTERS)).astype(np.int64), 1)
+            counts[(members % np.uint64(COUNTERS)).astype(np.int64)] += 1  # two members of a text count once
+            point = np.bincount(_class(members, CLASSES), minlength=CLASSES)
+            points.append(point.astype(np.uint8 if point.max() < 256 else "<u4").tobytes())
         n = len(size)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(same, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(same, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(points, pa.binary())], names)
     if counts.any():
         none = pa.nulls(ROWS, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.arange(ROWS, dtype=np.int32)), pa.array([counts[k::ROWS].astype("<i8").tobytes() for k in range(ROWS)])], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.arange(ROWS, dtype=np.int32)), pa.array([counts[k::ROWS].astype("<i8").tobytes() for k in range(ROWS)]), pa.nulls(ROWS, pa.binary())], names)
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +101,13 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
 
-def _links(texts: DataFrame, nodes: DataFrame, common: np.ndarray) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.ndarray) -> DataFrame:
     """Links ``src, dst`` that connect all texts of the same component."""
     rarity = common // max(1, 2 * int(common.mean()))
     rare = texts.select("data").mapInArrow(_rare_members(rarity), "member long, same long")
     groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long").distinct()
     members = groups.join(nodes, "same").select("gid", "node").checkpoint()
+    members = _promising(_without_parts(members), points).checkpoint()
     members = _without_parts(members).checkpoint()
     # the first text of a large group visits all its blocks
     size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"))
@@ -120,6 +129,44 @@ def _links(texts: DataFrame, nodes: DataFrame, common: np.ndarray) -> DataFrame:
     return links.unionByName(_compared(texts, hosts.select(columns).unionByName(calls.select(columns)).distinct())).checkpoint()
 
 
+def _promising(members: DataFrame, points: DataFrame) -> DataFrame:
+    """Texts with a partner in their group that the bound allows; any two points of a group meet."""
+    cells = members.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
+    own = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other")
+    dealt = members.join(cells, "gid").select("gid", "node", own.alias("own"), other).select("gid", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    rows = dealt.join(points, "node").select("gid", "low", "high", "node", "size", "point")
+    return rows.repartition("gid", "low", "high").sortWithinPartitions("gid", "low", "high").mapInArrow(_searched, "gid long, node long").distinct()
+
+
+def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    at, nodes, sizes, points = None, [], [], []
+
+    def found() -> list[tuple[int, int]]:
+        if len(nodes) < 2:
+            return []
+        order = np.argsort(sizes, kind="stable")
+        tree = CountTree(np.array(sizes, np.int64)[order], np.stack([np.frombuffer(points[i], np.uint8 if len(points[i]) == CLASSES else "<u4").astype(np.int32) for i in order]))
+        hit = np.zeros(len(nodes), bool)
+        for k in range(1, len(nodes)):
+            near = tree.within_bound(k)
+            hit[near] = True
+            hit[k] |= len(near) > 0
+        return [(at[0], nodes[i]) for i in order[hit]]
+
+    for batch in batches:
+        out = []
+        for gid, low, high, node, size, point in zip(*(c.to_pylist() for c in batch.columns)):
+            if (gid, low, high) != at:
+                out += found()
+                at, nodes, sizes, points = (gid, low, high), [], [], []
+            nodes.append(node)
+            sizes.append(size)
+            points.append(point)
+        yield _pairs(out, "gid", "node")
+    yield _pairs(found(), "gid", "node")
+
+
 def _rare_members(rarity: np.ndarray):
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a set that the task has met already adds nothing
@@ -197,6 +244,8 @@ def _without_parts(members: DataFrame) -> DataFrame:
 
 def _compared(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """Links found in each block of ``placed`` (``gid, block, node, label``); equal labels are linked already."""
+    placed = placed.checkpoint()
+    placed = F.broadcast(placed) if placed.count() <= SMALL else placed
     one = texts.withColumnRenamed("doc_id", "node").join(placed, "node")
     rows = one.select("gid", "block", "node", "label", "data").repartition("gid", "block").sortWithinPartitions("gid", "block", "node")
     return rows.mapInArrow(_joined, "src long, dst long").distinct().checkpoint()
@@ -214,23 +263,24 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(n)
             labels.append(component)
             sets.append(members)
-        yield _edges(links)
-    yield _edges(linked_sets(nodes, labels, sets))
+        yield _pairs(links, "src", "dst")
+    yield _pairs(linked_sets(nodes, labels, sets), "src", "dst")
+
+
+def _pairs(rows: list[tuple[int, int]], *names: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], list(names))
 
 
-def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["src", "dst"])
+def _class(members: np.ndarray, classes: int) -> np.ndarray:
+    return (members >> np.uint64(20)).astype(np.int64) % classes
 
 
 class CountTree:
     """An R-tree of sets by how many members fall into each hash class."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.size = np.fromiter(map(len, sets), np.int64, len(sets))
-        classes = 1 << int(np.clip(np.log2(np.median(self.size) / 4 + 1), 4, 9))
-        row = np.repeat(np.arange(len(sets)), self.size)
-        place = row * classes + (np.concatenate(sets) >> np.uint64(20)).astype(np.int64) % classes
-        self.points = np.bincount(place, minlength=len(sets) * classes).reshape(len(sets), classes).astype(np.int32)
+    def __init__(self, size: np.ndarray, points: np.ndarray) -> None:
+        """Sizes in ascending order and the class counts of each set."""
+        self.size, self.points = size, points
         # neighbours in size share a box: its largest counts and its smallest size
         self.levels = [(self.points, self.size)]
         while len(self.levels[-1][1]) > FAN:
@@ -260,7 +310,10 @@ def linked_sets(nodes: list[int], labels: list[int], sets: list[np.ndarray]) ->
         return []
     order = np.argsort([len(s) for s in sets], kind="stable").tolist()
     nodes, labels, sets = [nodes[i] for i in order], [labels[i] for i in order], [sets[i] for i in order]
-    tree, links = CountTree(sets), []
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    classes = 1 << int(np.clip(np.log2(np.median(size) / 4 + 1), 4, 9))
+    place = np.repeat(np.arange(len(sets)) * classes, size) + _class(np.concatenate(sets), classes)
+    tree, links = CountTree(size, np.bincount(place, minlength=len(sets) * classes).reshape(-1, classes).astype(np.int32)), []
     first: dict[int, int] = {}
     parent = [first.setdefault(label, k) for k, label in enumerate(labels)]
 

@@ -9,8 +9,8 @@ import numpy as np
 
 from vaxlake.llm.windows import mixed, prefix_hashes, span_hashes
 
-#: Bytes of text whose words are hashed together, unless one text has more.
-BATCH = 1 << 20
+#: Bytes of text whose words are hashed together, unless one text has more, and texts at most.
+BATCH, TEXTS = 1 << 20, 1 << 12
 #: Bytes with A-Z in lower case.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -37,7 +37,7 @@ def batches(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     begin, size = 0, 0
     for k, text in enumerate(texts):
         size += len(text)
-        if size >= BATCH:
+        if size >= BATCH or k + 1 - begin == TEXTS:
             yield begin, texts[begin : k + 1]
             begin, size = k + 1, 0
     if begin < len(texts):
@@ -58,7 +58,10 @@ def words(texts: list[bytes], by_kind: bool = False) -> Words:
 
 
 def shingles(found: Words, texts: int, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``size``-word sequences of each text, by text and hash; a shorter text is one sequence."""
+    """Distinct ``size``-word sequences of up to TEXTS texts, as text and 52-bit hash, in order.
+
+    A text of fewer words is one sequence.
+    """
     counts = np.bincount(found.text, minlength=texts)
     first = np.cumsum(counts) - counts
     padded = np.concatenate([found.hash, np.zeros(size, np.uint64)])
@@ -69,8 +72,7 @@ def shingles(found: Words, texts: int, size: int = 5) -> tuple[np.ndarray, np.nd
     value = np.zeros(len(at), np.uint64)
     for k in range(size):
         value = np.where(k < length, mixed(value * np.uint64(0x9E3779B97F4A7C15) + padded[at + k]), value)
-    text = found.text[at]
-    order = np.lexsort((value, text))
-    text, value = text[order], value[order]
-    new = np.r_[True, (text[1:] != text[:-1]) | (value[1:] != value[:-1])][: len(text)]
-    return text[new], value[new]
+    # text and hash in one number, which sorts much faster than the two
+    key = np.sort(found.text[at].astype(np.uint64) << np.uint64(52) | value >> np.uint64(12))
+    key = key[np.r_[True, key[1:] != key[:-1]][: len(key)]]
+    return (key >> np.uint64(52)).astype(np.int64), key & np.uint64((1 << 52) - 1)
