@@ -5,8 +5,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from vaxlake.llm.contamination import B, K1, ItemIndex, find_items, question_and_answer, without_items
 from vaxlake.llm.words import words
 
@@ -31,8 +29,7 @@ def test_search_equals_plain_bm25():
 
     queries = [text(60) + " " + " ".join(rng.choice(items)[1].split()[: rng.randrange(30)]) for _ in range(50)]
     found = words([re.sub(r"[?.]", " ", q).encode() for q in queries])
-    pairs = np.unique(np.stack([found.text.astype(np.uint64), found.hash]), axis=1)
-    got = {(q, i): round(s, 9) for q, i, s in index.search(pairs[0].astype(np.int64), pairs[1], 0.5)}
+    got = {(q, i): round(s, 9) for q, i, s in index.search(*index.look_up(found.text, found.hash), 0.5)}
     want = {}
     for q, query in enumerate(queries):
         present = set(re.findall(r"\w+", query))

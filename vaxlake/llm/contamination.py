@@ -67,14 +67,18 @@ class ItemIndex:
         self.sides = [np.split(v, np.cumsum(np.bincount(t, minlength=len(items)))[:-1]) for t, v in (shingles(_terms([s[k].encode() for s in sides]), len(items)) for k in (0, 1))]
         self.longest = int(length.max())
 
-    def search(self, passages: np.ndarray, hashes: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def look_up(self, passages: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and terms of the words that the index has, each pair once and in order."""
+        term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = self.terms[term] == hashes
+        pairs = np.unique(passages[known] * len(self.terms) + term[known])
+        return pairs // len(self.terms), pairs % len(self.terms)
+
+    def search(self, passages: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """Passage, item and score of all pairs that reach the threshold.
 
-        ``hashes`` are the distinct words of the passages, sorted by ``passages``.
+        ``term`` are the distinct terms of the passages, sorted by ``passages``.
         """
-        term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        known = self.terms[term] == hashes
-        passages, term = passages[known], term[known]
         if not len(term):
             return
         count = self.first_block[term + 1] - self.first_block[term]
@@ -165,8 +169,8 @@ def _passages(index: ItemIndex, texts: list[bytes], threshold: float, overlap: f
     number = (np.cumsum(halves) - halves)[found.text] + half  # halves of passages, numbered through
     # each half belongs to the passage that starts with it and to the one before in the same text
     again = half > 0
-    pairs = np.unique(np.stack([np.r_[number, number[again] - 1].astype(np.uint64), np.r_[found.hash, found.hash[again]]]), axis=1)
-    for passage, item, score in index.search(pairs[0].astype(np.int64), pairs[1], threshold):
+    pairs = index.look_up(np.r_[number, number[again] - 1], np.r_[found.hash, found.hash[again]])
+    for passage, item, score in index.search(*pairs, threshold):
         text = int(np.searchsorted(np.cumsum(halves), passage, "right"))
         start = begin[text] + (passage - (np.cumsum(halves) - halves)[text]) * step
         around = slice(max(begin[text], start - step), min(begin[text] + counts[text], start + length + step))
