@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaxlake.llm.windows import mixed
 from vaxlake.llm.words import batches as text_batches, shingles, words
-from vaxlake.operators.components import connected_components
+from vaxlake.operators.components import connected_components, star_edges
 from vaxlake.sources.lake import ensure_checkpoint_dir
 
 #: Least similarity: 75 of 100.
@@ -28,7 +28,7 @@ LEAST, OF = 75, 100
 #: Counters of how often sequences occur, in so many rows.
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
-BLOCK, HELD = 1000, 10_000
+BLOCK, HELD = 3000, 10_000
 #: Points of a group that are searched in one task.
 CELL = 20_000
 #: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
@@ -107,8 +107,10 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     rare = texts.select("data").mapInArrow(_rare_members(rarity), "member long, same long")
     groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long").distinct()
     members = groups.join(nodes, "same").select("gid", "node").checkpoint()
-    members = _promising(_without_parts(members), points).checkpoint()
-    members = _without_parts(members).checkpoint()
+    promising = _promising(_without_parts(members), points).checkpoint()
+    # groups that share a text become one, so that each text is sent to a single place
+    merged = connected_components(promising.select("node").distinct(), star_edges(promising, "node", "gid").checkpoint())
+    members = merged.select(F.col("component").alias("gid"), "node").checkpoint()
     # the first text of a large group visits all its blocks
     size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"))
     large = size.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
