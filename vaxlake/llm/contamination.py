@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from vaxlake.llm.words import Words, batches as text_batches, shingles, words
 
 HIT = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 #: Items whose index is sent to all tasks at once; more are searched in turn.
-ITEMS = 20_000
-BLOCK = 8
+ITEMS = 5_000
+BLOCK = 4
 #: Words of a passage; the next one starts half a passage later.
 PASSAGE = 128
 K1, B = 1.2, 0.75
@@ -63,6 +64,9 @@ class ItemIndex:
         self.block, self.most = self.item[new] // BLOCK, np.maximum.reduceat(self.weight, new)
         self.first_block = np.searchsorted(new, self.first)
         self.blocks = -(-len(items) // BLOCK)
+        ends = np.append(new[1:], len(term)).tolist()
+        item, weight = self.item.tolist(), self.weight.tolist()
+        self.postings = {k: (item[a:b], weight[a:b], most) for k, a, b, most in zip((term[new] * self.blocks + self.block).tolist(), new.tolist(), ends, self.most.tolist())}
         sides = [question_and_answer(t) for _, t in items]
         self.sides = [np.split(v, np.cumsum(np.bincount(t, minlength=len(items)))[:-1]) for t, v in (shingles(_terms([s[k].encode() for s in sides]), len(items)) for k in (0, 1))]
         self.longest = int(length.max())
@@ -91,16 +95,12 @@ class ItemIndex:
 
     def _wand(self, terms: list[int], block: int, threshold: float) -> Iterator[tuple[int, float]]:
         """Items of one block, skipping those whose terms cannot add up to the threshold."""
-        cursors = []  # item, posting, end, largest weight
-        for t in terms:
-            a, b = self.first[t], self.first[t + 1]
-            a, b = a + np.searchsorted(self.item[a:b], [block * BLOCK, (block + 1) * BLOCK])
-            if a < b:
-                cursors.append([int(self.item[a]), int(a), int(b), float(self.weight[a:b].max())])
+        # item, largest weight, place in the block's postings, and these
+        cursors = [[p[0][0], p[2], 0, *p[:2]] for t in terms if (p := self.postings.get(t * self.blocks + block))]
         while cursors:
-            cursors.sort()
+            cursors.sort(key=itemgetter(0))
             total, pivot = 0.0, None
-            for item, _, _, most in cursors:
+            for item, most, *_ in cursors:
                 total += most
                 if total >= threshold:
                     pivot = item
@@ -109,16 +109,16 @@ class ItemIndex:
                 return
             if cursors[0][0] == pivot:
                 here = [c for c in cursors if c[0] == pivot]
-                score = float(sum(self.weight[c[1]] for c in here))
+                score = sum(c[4][c[2]] for c in here)
                 if score >= threshold:
                     yield pivot, score
                 for c in here:
-                    c[1] += 1
+                    c[2] += 1
             else:
                 for c in cursors:
                     if c[0] < pivot:
-                        c[1] += bisect_left(self.item[c[1] : c[2]], pivot)
-            cursors = [[int(self.item[c[1]]), *c[1:]] for c in cursors if c[1] < c[2]]
+                        c[2] = bisect_left(c[3], pivot, c[2])
+            cursors = [[c[3][c[2]], *c[1:]] for c in cursors if c[2] < len(c[3])]
 
 
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.75) -> DataFrame:
