@@ -28,7 +28,7 @@ LEAST, OF = 75, 100
 #: Counters of how often sequences occur, in so many rows.
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
-BLOCK, HELD = 3000, 10_000
+BLOCK, HELD = 1000, 10_000
 #: Points of a group that are searched in one task.
 CELL = 20_000
 #: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
@@ -255,7 +255,7 @@ def _compared(texts: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, nodes, labels, sets = None, [], [], []
-    for batch in batches:
+    for batch in (b.slice(k, 200) for b in batches for k in range(0, b.num_rows, 200)):  # long texts, few at a time
         links: list[tuple[int, int]] = []
         gid, block, node, label, data = (c.to_pylist() for c in batch.columns)
         for g, b, n, component, members in zip(gid, block, node, label, _sets(data)):
