@@ -28,7 +28,7 @@ LEAST, OF = 75, 100
 #: Counters of how often sequences occur, in so many rows.
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
-BLOCK, HELD = 1000, 10_000
+BLOCK, HELD = 2000, 10_000
 #: Points of a group that are searched in one task.
 CELL = 20_000
 #: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
@@ -103,7 +103,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.ndarray) -> DataFrame:
     """Links ``src, dst`` that connect all texts of the same component."""
-    rarity = common // max(1, 2 * int(common.mean()))
+    rarity = np.minimum(common // max(1, 2 * int(common.mean())), 255).astype(np.uint8)
     rare = texts.select("data").mapInArrow(_rare_members(rarity), "member long, same long")
     groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long").distinct()
     members = groups.join(nodes, "same").select("gid", "node").checkpoint()
@@ -329,7 +329,7 @@ def linked_sets(nodes: list[int], labels: list[int], sets: list[np.ndarray]) ->
         step = 1  # the best candidate mostly connects the set with all others
         while near := [j for j in near if root(j) != root(k)]:
             some, near = near[:step], near[step:]
-            step = 64
+            step *= 8
             other = np.concatenate([sets[j] for j in some])
             at = np.minimum(np.searchsorted(sets[k], other), len(sets[k]) - 1)
             sizes = tree.size[some]
