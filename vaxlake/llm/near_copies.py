@@ -28,7 +28,7 @@ LEAST, OF = 75, 100
 #: Counters of how often sequences occur, in so many rows.
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
-BLOCK, HELD = 2000, 10_000
+BLOCK, HELD = 1000, 10_000
 #: Points of a group that are searched in one task.
 CELL = 20_000
 #: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
@@ -120,15 +120,17 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     parted = placed.where("blocks > 1").select("gid", "node", "block", "blocks")
     if parted.isEmpty():
         return links
-    # texts outside the largest component of a large group visit all its blocks
+    # texts outside the largest component of a large group visit all its blocks, BLOCK of them at a time
     label = connected_components(parted.select("node").distinct(), links)
     parted = parted.join(label, "node").withColumnRenamed("component", "label")
     main = parted.groupBy("gid", "label").count().groupBy("gid").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     strays = parted.join(main, "gid").where("label != main")
-    calls = strays.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    hosts = parted.join(strays.select("gid").distinct(), "gid")
-    columns = ["gid", "node", "block", "label"]
-    return links.unionByName(_compared(texts, hosts.select(columns).unionByName(calls.select(columns)).distinct())).checkpoint()
+    turns = strays.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    hosts = parted.join(turns, "gid").withColumn("turn", each("turns"))
+    calls = strays.join(turns, "gid").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns"))).withColumn("block", each("blocks"))
+    cell = (F.col("block") * F.col("turns") + F.col("turn")).cast("int").alias("block")
+    return links.unionByName(_compared(texts, hosts.select("gid", "node", cell, "label").unionByName(calls.select("gid", "node", cell, "label")).distinct())).checkpoint()
 
 
 def _promising(members: DataFrame, points: DataFrame) -> DataFrame:
