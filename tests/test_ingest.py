@@ -223,3 +223,23 @@ def test_current_state_across_pulls(spark):
     assert every.count() == 4 and "pull_id" not in every.columns
     since_second = ingest.landed_current_state(spark, lake, "child_vaccination", "immunization_id", since=first + "x")
     assert {r.immunization_id for r in since_second.collect()} == {1, 3}
+
+
+def test_retry_after_the_source_moved_on_loses_no_row(spark):
+    lake = Lake(new_run_dir(spark, "test-retry-moved"))
+    first = [(1, 1, 1), (2, 2, 2), (3, 3, 3)]
+    pid, landed, ck, stats = run(spark, lake, first)
+    assert landed == [1, 2, 3] and ck == day(3)
+    # row 4 arrives, then the finished pull is retried under its own id
+    _, landed, ck, stats = run(spark, lake, [*first, (4, 4, 4)], pull_id=pid)
+    assert landed == [1, 2, 3] and ck == day(3) and stats[0]["pulledrecords"] == 3
+    _, landed, ck, _ = run(spark, lake, [*first, (4, 4, 4)])
+    assert landed == [4] and ck == day(4)
+
+
+def test_full_load_of_an_emptied_source_replaces_its_rows(spark):
+    lake = Lake(new_run_dir(spark, "test-emptied"))
+    full = spark.createDataFrame([(1,), (2,)], "id long")
+    assert ingest.land_batch(full, lake.raw("child_vaccination"), "p1") == 2
+    assert ingest.land_batch(full.limit(0), lake.raw("child_vaccination"), "p1") == 0
+    assert ingest.read_landed(spark, lake, "child_vaccination", "p1").count() == 0

@@ -342,24 +342,28 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """First pull of the dose table into an empty lake; returns the landed rows."""
     lake = _lake(spark, "initial-pull")
-    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("facility_details", "child_vaccination")),
+    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("child_vaccination",)),
                                   lake, tables=["child_vaccination"])
-    return ingest.read_landed(spark, lake, "child_vaccination", pull_id)
+    return _landed_doses(spark, data_dir, lake, pull_id)
 
 
-def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull dose rows changed since the stored checkpoint; returns the landed rows."""
-    lake = _lake(spark, "incremental-pull")
-    ingest.seed_checkpoints(spark, lake, read_table(spark, data_dir, "dag_inf"))
-    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("facility_details", "child_vaccination")),
-                                  lake, tables=["child_vaccination"])
+def _landed_doses(spark: SparkSession, data_dir: str, lake: Lake, pull_id: str) -> DataFrame:
+    """Dose rows that a pull landed; none if it had nothing to land."""
     try:
         return ingest.read_landed(spark, lake, "child_vaccination", pull_id)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        source = _src(spark, data_dir, "child_vaccination")
-        return spark.createDataFrame([], source.schema)
+        return spark.createDataFrame([], _src(spark, data_dir, "child_vaccination").schema)
+
+
+def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull dose rows changed since the stored checkpoint; returns the landed rows."""
+    lake = _lake(spark, "incremental-pull")
+    ingest.seed_checkpoints(spark, lake, read_table(spark, data_dir, "dag_inf"))
+    pull_id = ingest.pull_session(spark, _sources(spark, data_dir, ("child_vaccination",)),
+                                  lake, tables=["child_vaccination"])
+    return _landed_doses(spark, data_dir, lake, pull_id)
 
 
 def pull_session(spark: SparkSession, data_dir: str) -> DataFrame:

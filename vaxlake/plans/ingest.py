@@ -270,17 +270,22 @@ def pull_session(
     """Run one pull session over ``tables``; returns its pull id.
 
     Replaces the facility snapshot, labels the session with the day of the
-    newest facility change, then pulls each table in turn.  Give the pull id
-    of a stopped session to finish it: steps already done are repeated with
-    the same outcome, so nothing lands or counts twice.
+    newest facility change (if facilities are given), then pulls each table.
+    Give the pull id of a stopped session to finish it: tables that already
+    have a checkpoint under this id are complete and left alone, the others are
+    pulled again from their last checkpoint, so that no row is lost or lands
+    twice even if the sources have moved on.
     """
     clock = clock or _dt.datetime.now(_dt.timezone.utc)
     pull_id = pull_id or new_run_id(clock)
     run_date = _utc_day(clock)
-    facilities = sources["facility_details"]
-    lake_overwrite(facilities, lake.facility_snapshot)
-    label = pull_label(facilities)
-    tables = [t for t in tables if t in sources]
+    label = None
+    if facilities := sources.get("facility_details"):
+        lake_overwrite(facilities, lake.facility_snapshot)
+        label = pull_label(facilities)
+    log = checkpoint_log(spark, lake)
+    done = set() if log is None else {r["tablename"] for r in log.filter(F.col("pull_id") == pull_id).select("tablename").distinct().collect()}
+    tables = [t for t in tables if t in sources and t not in done]
     checkpoints = latest_checkpoints(spark, lake)
     marks = current_marks({t: sources[t] for t in tables})
     # Tables are independent; each table's own steps stay in commit order.

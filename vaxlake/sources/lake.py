@@ -191,13 +191,12 @@ def overwrite_partitions(
 def land_batch(df: DataFrame, path: str, pull_id: str, fmt: str = DEFAULT_FORMAT) -> int:
     """Land one pull's rows under ``pull_id=<id>``, replacing that pull's earlier attempt.
 
-    Returns the number of rows written, observed during the write itself.
+    An empty batch leaves an empty table with its schema.  Returns the number
+    of rows written, observed during the write itself.
     """
     obs = Observation(f"land_{uuid.uuid4().hex[:8]}")
-    counted = df.withColumn("pull_id", F.lit(pull_id)).observe(
-        obs, F.count(F.lit(1)).alias("rows")
-    )
-    overwrite_partitions(counted, path, ["pull_id"], fmt)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    lake_overwrite(counted, f"{path}/pull_id={pull_id}", fmt)
     return int(obs.get["rows"])
 
 
