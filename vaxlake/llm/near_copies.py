@@ -34,7 +34,7 @@ CELL = 20_000
 #: Rows sent to all tasks rather than shuffled with the texts, about 50 MB.
 SMALL = 1_000_000
 #: Classes of a point, and entries of a box.
-CLASSES, FAN = 256, 16
+CLASSES, FAN = 1024, 16
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(nodes) < 2:
             return []
         order = np.argsort(sizes, kind="stable")
-        tree = CountTree(np.array(sizes, np.int64)[order], np.stack([np.frombuffer(points[i], np.uint8 if len(points[i]) == CLASSES else "<u4").astype(np.int32) for i in order]))
+        tree = CountTree(np.array(sizes, np.int64)[order], np.stack([np.frombuffer(points[i], np.uint8 if len(points[i]) == CLASSES else "<u4") for i in order]))
         hit = np.zeros(len(nodes), bool)
         for k in range(1, len(nodes)):
             near = tree.within_bound(k)
@@ -300,7 +300,7 @@ class CountTree:
                 near = (near[:, None] * FAN + np.arange(FAN)).ravel()
                 near = near[near < len(low)]
             near = near[near <= k // FAN ** (len(self.levels) - 1 - depth)]
-            bound = np.minimum(high[near], self.points[k]).sum(axis=1)
+            bound = np.minimum(high[near], self.points[k]).sum(axis=1, dtype=np.int64)
             # overlap / (a + b - overlap) >= LEAST / OF
             fits = bound * (LEAST + OF) >= LEAST * (low[near] + self.size[k])
             near, bound = near[fits], bound[fits]
