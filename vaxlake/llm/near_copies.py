@@ -52,7 +52,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = profile.where("part is null").drop("part", "counts", "point")
     nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where("node is not null")
     common = np.zeros(COUNTERS, np.int64)
-    for row in profile.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_added, "part int, counts binary").toLocalIterator():
+    for row in profile.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_added, "part int, counts binary").collect():
         common[row.part :: ROWS] += np.frombuffer(row.counts, "<i8")  # ROWS rows of a fixed size
     points = profile.where("part is null and doc_id is not null").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "point")
     links = _links(texts, nodes, points, common)

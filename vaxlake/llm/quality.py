@@ -119,7 +119,7 @@ def fit_quality(docs: DataFrame, rated: DataFrame, sample: int = 12_000) -> Ordi
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["doc_id", "grade", "features"])
 
     rows = texts.join(F.broadcast(some), "doc_id").select("doc_id", "grade", "data").mapInArrow(features, "doc_id long, grade int, features binary")
-    rows = sorted(rows.toLocalIterator())  # ``sample`` rows
+    rows = sorted(rows.collect())  # ``sample`` rows
     return OrdinalModel.fit([np.frombuffer(r.features, "<i4") for r in rows], np.array([r.grade for r in rows], np.int64))
 
 
