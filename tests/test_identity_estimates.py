@@ -115,8 +115,11 @@ def test_audit_sample_is_reproducible_and_bounded(spark, sf01):
     full = jobs.child_master(spark, sf01)
     n = full.count()
     a = jobs.audit_sample(spark, sf01, 0.1, 7).collect()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
     b = jobs.audit_sample(spark, sf01, 0.1, 7).collect()
-    assert a == b
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sorted(a, key=repr) == sorted(b, key=repr)
     f = 0.1
     assert abs(len(a) - f * n) <= 4 * math.sqrt(f * (1 - f) * n)
     pool = {}

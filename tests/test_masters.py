@@ -5,6 +5,9 @@ import pytest
 from tests.helpers import assert_same
 from vaxlake import jobs
 from vaxlake.plans import masters
+from vaxlake.plans.ingest import Lake
+from vaxlake.plans.publish import read_audit
+from vaxlake.sources.registry import read_source
 
 CASES = [
     ("mother_base", jobs.mother_base, masters.MOTHER_BASE_SQL),
@@ -44,8 +47,23 @@ def test_child_master_shape(spark, sf001):
 
 
 def test_row_wise_builders_do_not_shuffle(spark, sf001):
-    for job in (jobs.child_master, jobs.anm_master, jobs.facility_master,
-                jobs.vaccine_master, jobs.child_immunization, jobs.immunization_with_date_key):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan, job.__name__
-        assert "Python" not in plan, job.__name__
+    for build, source in ((masters.child_master, "delivery_outcome"), (masters.anm_master, "anm_details"),
+                          (masters.facility_master, "facility_details"), (masters.vaccine_master, "vaccine_details"),
+                          (masters.child_immunization, "child_vaccination"),
+                          (masters.immunization_with_date_key, "child_vaccination")):
+        plan = build(read_source(spark, sf001, source))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, build.__name__
+        assert "Python" not in plan, build.__name__
+
+
+def test_an_empty_result_leaves_the_published_table(spark, sf001, tmp_path):
+    lake, empty = Lake(str(tmp_path / "lake")), str(tmp_path / "empty")
+    for name in ("delivery_outcome", "eligible_couple", "pregnant_women"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    rows = jobs.child_master(spark, sf001, lake, "first").count()
+    negative = spark.read.parquet(f"{sf001}/delivery_outcome.parquet").where("birth_weight < 0").count()
+    assert rows > 0
+    assert jobs.child_master(spark, empty, lake, "second").count() == rows
+    audit = {(r.Table_Name, r.Data_Pull_ID): r.Transformed_Records for r in read_audit(spark, lake).collect()}
+    assert audit == {("IMMHP.child_master", "first"): negative, ("IMMHP.child_master", "second"): 0}
+    assert jobs.child_master(spark, empty).count() == jobs.mother_master(spark, empty).count() == 0

@@ -7,8 +7,7 @@ import pytest
 from vaxlake import jobs
 
 LAZY = [
-    "mother_master", "child_master", "anm_master", "facility_master", "vaccine_stock", "vaccine_master",
-    "child_immunization", "date_dimension", "immunization_with_date_key", "doses_by_facility_month",
+    "mother_master_distinct", "immunization_with_date_key", "doses_by_facility_month",
     "cumulative_doses_by_facility", "asha_caseload", "late_entry_report", "duplicate_dose_entries",
     "children_without_doses", "orphan_doses", "couples_without_pregnancy", "expired_batch_use",
     "possible_duplicate_children", "children_per_mother", "worker_posting_history",

@@ -20,7 +20,7 @@ from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_cha
 from vaxlake.operators.newest import buckets_for, merge_into, read_current
 from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
 from vaxlake.plans.ingest import Lake
-from vaxlake.sources.lake import lake_append, new_run_dir, new_run_id
+from vaxlake.sources.lake import current_version, lake_append, new_run_dir, new_run_id, read_version
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
 from vaxlake.streaming import pipelines
 
@@ -48,13 +48,21 @@ def mother_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_landed(spark, lake, "mother_master", load_id)
 
 
-def mother_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleansed mother master, one row per (mother, child)."""
-    return masters.mother_master(
-        _src(spark, data_dir, "eligible_couple"),
-        _src(spark, data_dir, "pregnant_women"),
-        _src(spark, data_dir, "delivery_outcome"),
-    )
+def _published(spark: SparkSession, data_dir: str, table: str, sources: tuple[str, ...], lake: Lake | None, run_id: str | None = None) -> DataFrame:
+    """Publish one table with its audit row, if it has one; returns the table's current rows.
+
+    Without a ``lake`` it goes to a new one; without a ``run_id`` the audit row names the new version.
+    An empty result leaves the table as it was.
+    """
+    lake, version = lake or _lake(spark, "publish"), new_run_id()
+    publish.publish_tables(spark, _sources(spark, data_dir, sources), lake, run_id or version, [table], version)
+    path = lake.published(table)
+    return read_version(spark, path, current_version(spark, path) or version)
+
+
+def mother_master(spark: SparkSession, data_dir: str, lake: Lake | None = None, run_id: str | None = None) -> DataFrame:
+    """Publish the cleansed mother master, one row per (mother, child)."""
+    return _published(spark, data_dir, "nrp_mother_master", ("eligible_couple", "pregnant_women", "delivery_outcome"), lake, run_id)
 
 
 def mother_master_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,54 +75,54 @@ def mother_master_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def child_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def child_master(spark: SparkSession, data_dir: str, lake: Lake | None = None, run_id: str | None = None) -> DataFrame:
     """Cleansed child master from delivery outcomes."""
-    return masters.child_master(_src(spark, data_dir, "delivery_outcome"))
+    return _published(spark, data_dir, "nrp_child_master", ("delivery_outcome",), lake, run_id)
 
 
-def anm_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def anm_master(spark: SparkSession, data_dir: str, lake: Lake | None = None, run_id: str | None = None) -> DataFrame:
     """Cleansed ANM worker master: formatted birth dates, stripped phone prefixes, cleaned names."""
-    return masters.anm_master(_src(spark, data_dir, "anm_details"))
+    return _published(spark, data_dir, "nrp_anm_master", ("anm_details",), lake, run_id)
 
 
-def asha_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def asha_master(spark: SparkSession, data_dir: str, lake: Lake | None = None, run_id: str | None = None) -> DataFrame:
     """Cleansed ASHA worker master: formatted birth dates, stripped phone prefixes, cleaned names."""
-    return masters.asha_master(_src(spark, data_dir, "asha_details"))
+    return _published(spark, data_dir, "nrp_asha_master", ("asha_details",), lake, run_id)
 
 
-def anm_facility_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def anm_facility_mapping(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Distinct postings of ANM workers to (state-prefixed) facilities."""
-    return masters.anm_facility_mapping(_src(spark, data_dir, "anm_details"))
+    return _published(spark, data_dir, "nrp_anm_facility_mapping", ("anm_details",), lake)
 
 
-def asha_facility_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def asha_facility_mapping(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Distinct postings of ASHA workers to (state-prefixed) facilities."""
-    return masters.asha_facility_mapping(_src(spark, data_dir, "asha_details"))
+    return _published(spark, data_dir, "nrp_asha_facility_mapping", ("asha_details",), lake)
 
 
-def facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_master(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Facility master with state-prefixed ids and the state name."""
-    return masters.facility_master(_src(spark, data_dir, "facility_details"))
+    return _published(spark, data_dir, "nrp_facility_master", ("facility_details",), lake)
 
 
-def vaccine_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccine_stock(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Vaccine batch stock with issue and expiry dates as display text."""
-    return masters.vaccine_stock(_src(spark, data_dir, "vaccine_details"))
+    return _published(spark, data_dir, "nrp_vaccine_stock", ("vaccine_details",), lake)
 
 
-def vaccine_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccine_master(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Vaccine master with renamed dosage and the fixed BCG maximum delay."""
-    return masters.vaccine_master(_src(spark, data_dir, "vaccine_details"))
+    return _published(spark, data_dir, "nrp_vaccine_master", ("vaccine_details",), lake)
 
 
-def child_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
+def child_immunization(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Immunization fact: every dose row with prefixed facility id and display date."""
-    return masters.child_immunization(_src(spark, data_dir, "child_vaccination"))
+    return _published(spark, data_dir, "nrp_child_immunization", ("child_vaccination",), lake)
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Date dimension: one row per observed vaccination date."""
-    return masters.date_dimension(_src(spark, data_dir, "child_vaccination"))
+    return _published(spark, data_dir, "nrp_date", ("child_vaccination",), lake)
 
 
 def immunization_with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,10 +313,13 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values each master's repairs change, labelled with the latest run id."""
+def repair_audit(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the four person masters, then count the values their repairs changed, labelled with the latest run id."""
     srcs = _sources(spark, data_dir, ("delivery_outcome", "anm_details", "asha_details", "eligible_couple", "pregnant_women"))
-    return audit.audit_rows(audit.repair_checks(srcs), latest_run_id(read_table(spark, data_dir, "dag_log")))
+    lake, run_id = lake or _lake(spark, "repair-audit"), latest_run_id(read_table(spark, data_dir, "dag_log"))
+    publish.publish_tables(spark, srcs, lake, run_id, publish.AUDITED_NAMES)
+    rows = publish.read_audit(spark, lake).where(F.col("Data_Pull_ID") == (run_id or "unknown"))
+    return rows.withColumn("Data_Pull_ID", F.lit(run_id).cast("string"))
 
 
 def name_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.functions.rules import has_flagged_chars, phone_prefix_hit
+from vaxlake.functions.rules import has_flagged_chars
 from vaxlake.plans.masters import mother_joined
 from vaxlake.plans.sqltext import zero_count_if
 
@@ -23,22 +23,6 @@ MOBILE = "Data Accuracy Mobile"
 NAMES = "Incorrect Value Check"
 
 
-def repair_checks(sources: Mapping[str, DataFrame]) -> list[tuple[str, str, DataFrame, Column]]:
-    """The four repair checks: (table label, category, rows checked, counting expression)."""
-    joined = mother_joined(sources["eligible_couple"], sources["pregnant_women"], sources["delivery_outcome"])
-    return [
-        ("IMMHP.child_master", PLAUSIBILITY, sources["delivery_outcome"], F.count_if(F.col("birth_weight") < 0)),
-        ("IMMHP.anm_master", MOBILE, sources["anm_details"], F.count_if(phone_prefix_hit("anm_mobile"))),
-        ("IMMHP.asha_master", MOBILE, sources["asha_details"], F.count_if(phone_prefix_hit("asha_mobile"))),
-        (
-            "IMMHP.pregnant_women",
-            MOBILE,
-            joined,
-            F.count_if(phone_prefix_hit("mother_mobile")) + F.count_if(phone_prefix_hit("husband_mobile")),
-        ),
-    ]
-
-
 def name_checks(sources: Mapping[str, DataFrame]) -> list[tuple[str, str, DataFrame, Column]]:
     """Flagged-character checks on the name of each person master (before cleaning)."""
     joined = mother_joined(sources["eligible_couple"], sources["pregnant_women"], sources["delivery_outcome"])

@@ -64,9 +64,14 @@ def approx_top_facilities(vaccinations: DataFrame, k: int = 20) -> DataFrame:
 def audit_sample(deliveries: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Child master rows kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same sample.
+    The same seed and rows give the same sample, however the rows are split into files and tasks:
+    a hash of the row, the number of its copy and the seed decides.
     """
-    return child_master(deliveries).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = child_master(deliveries)
+    copies = rows.groupBy(rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    each = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "copy", *rows.columns), F.lit(1 << 53))
+    return each.where(drawn < int(fraction * (1 << 53))).select(rows.columns)
 
 
 APPROX_TOP_FACILITIES_SQL = """

@@ -47,6 +47,9 @@ PUBLISHED_NAMES = (
     "nrp_date",
 )
 
+#: Published tables whose repairs are counted.
+AUDITED_NAMES = ("nrp_mother_master", "nrp_child_master", "nrp_anm_master", "nrp_asha_master")
+
 
 def _observed(df: DataFrame, expr) -> tuple[DataFrame, Observation]:
     obs = Observation(f"audit_{uuid.uuid4().hex[:8]}")
@@ -169,8 +172,8 @@ def published_counts(
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "rows")
         )
-    out = frames[0]
-    for f in frames[1:]:
+    out = literal_rows(spark, [], "table_name string, rows long")
+    for f in frames:
         out = out.unionByName(f)
     return out
 
