@@ -60,6 +60,14 @@ def test_finds_planted_items_only(spark):
     assert find_items(table.limit(0), tests).count() == find_items(table, tests.limit(0)).count() == 0
 
 
+def test_finds_every_one_of_thousands_of_items(spark):
+    _, text, _ = made_up()
+    items = [(i, f"{text(12)}? {text(6)}.") for i in range(4200)]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = find_items(tests.withColumnRenamed("item_id", "doc_id"), tests).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+
+
 def test_answer_is_the_last_sentence():
     assert question_and_answer("What is it? A tree.") == ("What is it?", "A tree.")
     assert question_and_answer("One two.\nThree.\n") == ("One two.", "Three.\n")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import numpy as np
@@ -44,6 +44,15 @@ def _terms(texts: list[bytes]) -> Words:
     return found._replace(**{k: getattr(found, k)[plain] for k in ("text", "hash", "start", "end")})
 
 
+def _sequences(texts: Iterable[str]) -> list[np.ndarray]:
+    """Five-word sequences of each text."""
+    out = []
+    for _, some in text_batches([t.encode() for t in texts]):
+        text, value = shingles(_terms(some), len(some))
+        out += np.split(value, np.cumsum(np.bincount(text, minlength=len(some)))[:-1])
+    return out
+
+
 class ItemIndex:
     """Inverted index of items with the largest weight of each block of postings."""
 
@@ -67,8 +76,7 @@ class ItemIndex:
         ends = np.append(new[1:], len(term)).tolist()
         item, weight = self.item.tolist(), self.weight.tolist()
         self.postings = {k: (item[a:b], weight[a:b], most) for k, a, b, most in zip((term[new] * self.blocks + self.block).tolist(), new.tolist(), ends, self.most.tolist())}
-        sides = [question_and_answer(t) for _, t in items]
-        self.sides = [np.split(v, np.cumsum(np.bincount(t, minlength=len(items)))[:-1]) for t, v in (shingles(_terms([s[k].encode() for s in sides]), len(items)) for k in (0, 1))]
+        self.sides = [_sequences(side) for side in zip(*(question_and_answer(t) for _, t in items))]
         self.longest = int(length.max())
 
     def look_up(self, passages: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -62,6 +62,8 @@ def shingles(found: Words, texts: int, size: int = 5) -> tuple[np.ndarray, np.nd
 
     A text of fewer words is one sequence.
     """
+    if texts > TEXTS:
+        raise ValueError(f"at most {TEXTS} texts at once")
     counts = np.bincount(found.text, minlength=texts)
     first = np.cumsum(counts) - counts
     padded = np.concatenate([found.hash, np.zeros(size, np.uint64)])
