@@ -72,3 +72,10 @@ def test_answer_is_the_last_sentence():
     assert question_and_answer("What is it? A tree.") == ("What is it?", "A tree.")
     assert question_and_answer("One two.\nThree.\n") == ("One two.", "Three.\n")
     assert question_and_answer("only this") == ("only this", "only this")
+
+
+def test_item_that_ends_with_a_blank_is_found(spark):
+    items = [(1, "On a clear day the colour of the sky is:\n____"), (2, "____\nThe sea is as deep as it is wide.")]
+    assert [question_and_answer(t) for _, t in items] == [(t, t) for _, t in items]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(tests.withColumnRenamed("item_id", "doc_id"), tests).collect()} == {(1, 1), (2, 2)}

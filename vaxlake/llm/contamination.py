@@ -27,13 +27,13 @@ BLOCK = 4
 #: Words of a passage; the next one starts half a passage later.
 PASSAGE = 128
 K1, B = 1.2, 0.75
-_LAST = re.compile(r"(?s)^(.*?[.?!:\n])\s*([^.?!:\n]*\w[^.?!:\n]*[.?!:\s]*)$")
+_LAST = re.compile(r"(?s)^(.*?[.?!:\n])\s*([^.?!:\n]*[^\W_][^.?!:\n]*[.?!:\s]*)$")
 
 
 def question_and_answer(item: str) -> tuple[str, str]:
-    """The last sentence or line is the answer; an item of one sentence is both."""
+    """The last sentence or line is the answer; an item of one sentence, or with a mere blank at the end, is both."""
     parts = _LAST.match(item)
-    return (parts[1], parts[2]) if parts and re.search(r"\w", parts[1]) else (item, item)
+    return (parts[1], parts[2]) if parts and re.search(r"[^\W_]", parts[1]) else (item, item)
 
 
 def _terms(texts: list[bytes]) -> Words:
