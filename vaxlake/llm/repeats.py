@@ -5,7 +5,9 @@ are compared through their anchors (see ``windows``), so a document sends about
 every ``width / 2`` bytes instead of its text.  Runs of windows that stand whole elsewhere are
 settled by these rows alone.  The others, mostly the ends of copied passages, send their bytes once
 for each different content; a suffix array over their blocks brings equal stretches together, and
-the windows in them are compared to the byte.
+the windows in them are compared to the byte.  Anchors with too many contexts for that, such as those at
+the border of a header that many documents share, send their windows one by one as hashes instead,
+which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from vaxlake.llm.windows import mixed, prefix_hashes, span_hashes, window_runs
 
 #: ``place`` holds the first window's start (32 bits), how far the last one and the anchor lie from it (16 each).
 RUN = "doc_id long, place long, gram long, content long, state int"
-VERDICT = "doc_id long, place long, gram long, whole boolean, compare boolean"
+VERDICT = "doc_id long, place long, gram long, whole boolean, compare boolean, crowded boolean"
+#: Without ``bytes``, a row is one window of a crowded anchor, with its hash as ``gram`` and the anchor's as ``anchor``,
+#: or, where ``whole`` is null too, a span that is already known to go, from ``first`` to ``anchor``.
+CONTEXT = "doc_id long, first long, anchor long, gram long, whole boolean, bytes binary"
 #: States of a run: it must meet others, it does though it is known to repeat, it repeats and is settled.
 OPEN, KNOWN, SETTLED = 0, 1, 2
 SPAN = "doc_id long, start long, end long"
@@ -30,6 +35,8 @@ SPAN = "doc_id long, start long, end long"
 BLOCK = 32
 #: Bytes of contexts that are sorted together, unless one anchor has more.
 BATCH = 1 << 20
+#: Bytes that the contexts of one anchor may have to be sorted together.
+CROWDED = 1 << 22
 
 
 def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
@@ -46,10 +53,10 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     runs = texts.where("doc_id is not null").mapInArrow(_runs(width), RUN)
     # settled runs need no partner and are spread evenly
     meeting = F.when(F.col("state") == SETTLED, F.xxhash64("doc_id", "place")).otherwise(F.col("gram"))
-    verdicts = runs.repartition(meeting).sortWithinPartitions("gram", "content").mapInArrow(_settle, VERDICT)
-    asked = verdicts.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram", "whole")).alias("runs"))
-    contexts = texts.join(asked, "doc_id").mapInArrow(_contexts(width), "doc_id long, first long, anchor long, gram long, whole boolean, bytes binary")
-    partial = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(width), SPAN)
+    verdicts = runs.repartition(meeting).sortWithinPartitions("gram", "content").mapInArrow(_settle(CROWDED // (2 * width)), VERDICT)
+    asked = verdicts.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram", "whole", "crowded")).alias("runs"))
+    contexts = texts.join(asked, "doc_id").mapInArrow(_contexts(width), CONTEXT)
+    partial = contexts.repartition("gram").sortWithinPartitions("gram", "anchor").mapInArrow(_compare(width), SPAN)
     start = F.shiftright("place", 32)
     whole = verdicts.where("whole").select("doc_id", start.alias("start"), (start + F.shiftright("place", 16).bitwiseAND(0xFFFF) + width).alias("end"))
     spans = whole.unionByName(partial).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -77,11 +84,43 @@ def _runs(width: int):
     return run
 
 
-def _batch(schema: str, columns: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [x.split()[0] for x in schema.split(", ")])
+def _batch(schema: str, columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [x.split()[0] for x in schema.split(", ")][: len(columns)])
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(most: int):
+    return lambda batches: _crowded(_verdicts(batches), most)
+
+
+def _crowded(verdicts: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Mark the runs to compare whose anchor has more than ``most`` of them.
+
+    Runs to compare come sorted by anchor.  Those of the last anchor wait until it ends or has too many.
+    """
+    held: list[pa.RecordBatch] = []
+    crowd = None  # the last anchor that has too many
+    for batch in _with_end(verdicts):
+        if batch is not None:
+            others = batch.filter(pc.invert(batch["compare"]))
+            yield others.append_column("crowded", pa.array(np.zeros(others.num_rows, bool)))
+            held.append(batch.filter(batch["compare"]))
+        held = [b for b in held if b.num_rows]
+        if not held:
+            continue
+        rows = pa.Table.from_batches(held).combine_chunks()
+        gram = rows["gram"].to_numpy()
+        first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+        size = np.diff(first, append=len(gram))
+        many = size > most
+        many[0] |= crowd is not None and gram[0] == crowd
+        if many[-1]:
+            crowd = gram[-1]
+        n = len(gram) if batch is None or many[-1] else int(first[-1])
+        yield from rows.append_column("crowded", pa.array(np.repeat(many, size))).slice(0, n).to_batches()
+        held = rows.slice(n).to_batches()
+
+
+def _verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which runs repeat whole, and which one of each content must be compared with others.
 
     Rows come sorted by anchor and content.  Only the last row waits for its successor, so an
@@ -127,24 +166,99 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def _contexts(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, crowded, size = [], [], 0
             for i, data, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 for r in runs:
                     first, last, anchor = r["place"] >> 32, r["place"] >> 16 & 0xFFFF, r["place"] & 0xFFFF
-                    out.append((i, first, first + anchor, r["gram"], r["whole"], data[first : first + last + width]))
+                    context = (i, first, first + anchor, r["gram"], r["whole"], data[first : first + last + width])
+                    if not r["crowded"]:
+                        out.append(context)
+                        continue
+                    crowded.append(context)
+                    size += len(context[-1])
+                    if size >= BATCH:
+                        yield _windows(crowded, width)
+                        crowded, size = [], 0
+            if crowded:
+                yield _windows(crowded, width)
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "first", "anchor", "gram", "whole", "bytes"])
+                yield _batch(CONTEXT, [*zip(*out)])
 
     return cut
 
 
+def _windows(contexts: list[tuple], width: int) -> pa.RecordBatch:
+    """One row for each different window of the contexts, and the spans of those that repeat here."""
+    doc_id, first, _, gram, whole, texts = zip(*contexts)
+    doc_id, first, gram, whole = map(np.array, (doc_id, first, gram, whole))
+    size = np.fromiter(map(len, texts), np.int64, len(texts))
+    count = np.maximum(size - width + 1, 0)
+    c = np.repeat(np.arange(len(texts)), count)
+    at = np.arange(len(c)) - (np.cumsum(count) - count)[c]
+    begin = (np.cumsum(size) - size)[c] + at
+    window = span_hashes(prefix_hashes(np.frombuffer(b"".join(texts), np.uint8)), begin, begin + width)
+    _, one, which, times = np.unique(window ^ mixed(gram.view(np.uint64))[c], return_index=True, return_inverse=True, return_counts=True)
+    hit = np.flatnonzero((times[which] > 1) & ~whole[c])
+    new = np.r_[True, (np.diff(hit) > 1) | (np.diff(c[hit]) > 0)][: len(hit)]
+    start, last = hit[new], hit[np.r_[new[1:], True][: len(hit)]]
+    known = (times > 1) | whole[c[one]]
+    place = first[c] + at
+    spread = mixed((doc_id[c[start]] << 32 ^ place[start]).view(np.uint64)).view(np.int64)
+    columns = [
+        np.r_[doc_id[c[start]], doc_id[c[one]]],
+        np.r_[place[start], place[one]],
+        np.r_[place[last] + width, gram[c[one]]],
+        np.r_[spread, window[one].view(np.int64)],
+        pa.array(np.r_[np.zeros(len(start), bool), known], mask=np.arange(len(start) + len(one)) < len(start)),
+        pa.nulls(len(start) + len(one), pa.binary()),
+    ]
+    return _batch(CONTEXT, columns)
+
+
+class _Meeting:
+    """Finds windows of crowded anchors that stand elsewhere too; they come sorted by their hash."""
+
+    def __init__(self, width: int) -> None:
+        self.width = width
+        self.held = np.zeros((5, 0), np.int64)  # the last window, which waits for its successor
+        self.before: np.ndarray | None = None  # anchor and hash of the one before it
+
+    def spans(self, batch: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+        rows = self.held
+        if batch is not None:
+            done = batch.filter(pc.is_null(batch["whole"]))
+            if done.num_rows:
+                yield _batch(SPAN, [done[c] for c in ("doc_id", "first", "anchor")])
+            batch = batch.filter(pc.is_valid(batch["whole"]))
+            new = [batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "first", "anchor", "gram", "whole")]
+            rows = np.concatenate([rows, np.stack(new)], axis=1)
+        if not rows.shape[1]:
+            return
+        same = np.r_[self.before is not None and (rows[2:4, 0] == self.before).all(), (rows[2:4, 1:] == rows[2:4, :-1]).all(axis=0)]
+        n = rows.shape[1] - (batch is not None)
+        hit = np.flatnonzero(((same | np.r_[same[1:], False]) & (rows[4] == 0))[:n])
+        if len(hit):
+            yield _batch(SPAN, [rows[0, hit], rows[1, hit], rows[1, hit] + self.width])
+        if n:
+            self.before = rows[2:4, n - 1]
+        self.held = rows[:, n:]
+
+
 def _compare(width: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Contexts come sorted by anchor; an anchor's contexts are never parted."""
         held: list[pa.RecordBatch] = []
+        meeting = _Meeting(width)
         for batch in _with_end(batches):
+            single = None if batch is None else pc.is_null(batch["bytes"])
+            if batch is None:
+                yield from meeting.spans(None)
+            elif pc.any(single).as_py():
+                yield from meeting.spans(batch.filter(single))
+                batch = batch.filter(pc.invert(single))
             if batch is not None:
-                held.append(batch)
+                if batch.num_rows:
+                    held.append(batch)
                 if sum(b.nbytes for b in held) < BATCH:
                     continue
             if not held:
