@@ -22,6 +22,31 @@ def test_pages_without_an_article_element():
     assert main_text("only words") == "only words"
 
 
+def test_wrappers_around_the_article_stay():
+    article = f"<article><h1>Title</h1><p>{PROSE}</p></article>"
+    notice = "<div class='cookie-notice'>We use the data of the visitors to this page for the good of all of them.</div>"
+    comments = f"<div id='comments'>{f'<article class=comment-body><p>{PROSE}</p></article>' * 5}</div>"
+    want = f"Title\n\n{PROSE}"
+    for start, end in (
+        ("<div class='content-sidebar-wrap'>", "</div>"),
+        ("<div class='site has-sidebar'>", "</div>"),
+        ("<form id='aspnetForm' action='/'>", "</form>"),
+        ("<form><div class='sidebar'><main>", "</main></div></form>"),
+    ):
+        assert main_text(start + article + end) == want
+        assert main_text(start + article + "<div class='ad'>Buy it</div>" + comments + end) == want
+    assert main_text(f"<form><div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div></form>{notice}") == f"{want}\n\n{PROSE}"
+    assert main_text("<div class='content-sidebar-wrap'><article><p>Short.</p></article></div>") == "Short."
+    posts = f"<article class='post comment-open tag-social'><p>{PROSE}</p></article>" * 3
+    assert main_text(posts + notice) == "\n\n".join([PROSE] * 3)
+
+
+def test_advert_beside_a_short_article_goes():
+    advert = f"<div class='ad'>{PROSE}</div>"
+    assert main_text(f"{advert}<article><h1>Title</h1><p>Short.</p></article>") == "Title\n\nShort."
+    assert main_text(f"{advert}<div><h1>Title</h1><p>Short.</p></div>") == "Title\n\nShort."
+
+
 def test_open_blocks_follow_the_nearest_decided():
     assert second_pass([None, False, None, None, True, None]) == [False, False, False, True, True, True]
     assert second_pass([False, None, True]) == [False, True, True]

@@ -1,6 +1,7 @@
 """Main text of web pages, by rules over blocks.
 
-Menus, forms, adverts and the like go by their tags and names.  The first pass over the other blocks
+Menus, forms, adverts and the like go by their tags and names, but a form or a named element that holds
+most of the page's text is a wrapper and stays.  The first pass over the other blocks
 looks at link density, length and stop-word density and leaves short or unclear blocks open.  The
 second pass gives these the label of the nearest decided neighbours.
 """
@@ -8,19 +9,25 @@ second pass gives these the label of the nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Elements without running text, and elements around it.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea input dialog menu iframe object svg canvas audio video".split())
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea input dialog menu iframe object svg canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 MAIN = frozenset(["article", "main"])
 #: Words in class or id names of what is not the article.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Names of what readers wrote, which may be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+#: Words that make a name tell how an element looks, as in has-sidebar or comments-open.
+STATES = frozenset("closed disabled enabled has hidden no not open with without".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -33,14 +40,24 @@ LINKED, LONG, STOPPED = 0.5, 10, 0.1
 _NAME = re.compile(r"[a-z]+")
 
 
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    article: bool  # whether it stands in an article
+    doubtful: tuple[int, ...]  # numbers of the elements around it that may be boilerplate
+
+
 class Page(HTMLParser):
-    """Collects blocks as text, characters in links, and whether they stand in an article."""
+    """Collects the blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool]] = []
+        self.blocks: list[Block] = []
         self.open: list[str] = []
         self.skipped: int | None = None  # depth of the element that is left out
+        self.doubtful: list[tuple[int, int]] = []  # depth and number of open elements that may be boilerplate
+        self.doubts = 0
+        self.wrappers: set[int] = set()  # those of them around a main element
         self.parts: list[str] = []
         self.linked = 0
 
@@ -56,18 +73,36 @@ class Page(HTMLParser):
                 self.parts.append(" ")
             return
         self.open.append(tag)
-        if self.skipped is None and self._boilerplate(tag, attrs):
+        if self.skipped is not None:
+            return
+        if tag == "main":
+            self.wrappers.update(number for _, number in self.doubtful)
+        boilerplate = self._boilerplate(tag, attrs)
+        if boilerplate:
             self.skipped = len(self.open)
+        elif boilerplate is None:
+            self.doubtful.append((len(self.open), self.doubts))
+            self.doubts += 1
 
-    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """Whether an element is left out; None if that depends on how much of the page it holds."""
         if tag in SKIPPED or tag == "header" and not MAIN.intersection(self.open):
             return True
+        found: bool | None = None if tag == "form" else False
         for name, value in attrs:
             if name == "hidden" or name == "role" and value in ROLES:
                 return True
-            if name in ("class", "id") and value and tag not in ("html", "body", "main") and not NAMES.isdisjoint(_NAME.findall(value.lower())):
-                return True
-        return False
+            if name in ("class", "id") and value and tag not in ("html", "body", "main"):
+                tokens = value.lower().split()
+                if not COMMENTS.isdisjoint(tokens):
+                    return True
+                # an article's class also lists its topics, as in tag-social
+                names = [{t} if tag == "article" else set(_NAME.findall(t)) for t in tokens]
+                if any(n & NAMES and not n & STATES for n in names):
+                    if tag not in BLOCKS:
+                        return True
+                    found = None
+        return found
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -79,8 +114,11 @@ class Page(HTMLParser):
 
     def _close(self, tag: str) -> None:
         if tag in self.open:
-            while self.open.pop() != tag:
-                pass
+            depth = len(self.open) - self.open[::-1].index(tag)
+            if self.doubtful and self.doubtful[-1][0] >= depth:
+                self._flush()
+                self.doubtful = [d for d in self.doubtful if d[0] < depth]
+            del self.open[depth - 1 :]
             if self.skipped is not None and len(self.open) < self.skipped:
                 self.skipped = None
 
@@ -93,10 +131,10 @@ class Page(HTMLParser):
     def _flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((text, self.linked, not MAIN.isdisjoint(self.open)))
+                self.blocks.append(Block(text, self.linked, not MAIN.isdisjoint(self.open), tuple(n for _, n in self.doubtful)))
             self.parts, self.linked = [], 0
 
-    def finish(self) -> list[tuple[str, int, bool]]:
+    def finish(self) -> list[Block]:
         self.close()
         self._flush()
         return self.blocks
@@ -128,14 +166,33 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
     return out[::-1]
 
 
+def without_boilerplate(blocks: list[tuple[Block, bool | None]], wrappers: set[int]) -> list[tuple[Block, bool | None]]:
+    """Leave out doubtful elements, unless they wrap most of the text that the first pass accepts.
+
+    A single block wraps nothing: an advert may well be the longest text beside a short article.
+    """
+    sizes = [len(b.text) if label else 0 for b, label in blocks]
+    if not any(sizes):  # short texts only: the article tells
+        sizes = [len(b.text) if b.article else 0 for b, _ in blocks]
+    plain = [b for b, _ in blocks if not b.doubtful]
+    beside = any(b.article for b in plain)  # an article stands outside all doubtful elements
+    held, wrapped = Counter[int](), Counter[int]()
+    for (b, _), size in zip(blocks, sizes):
+        for n in b.doubtful:
+            held[n] += size
+            wrapped[n] += size > 0 if beside else 1 + b.article
+    kept = wrappers | {n for n, size in held.items() if 2 * size > sum(sizes) and (wrapped[n] > 1 or not plain)}
+    return [x for x in blocks if kept.issuperset(x[0].doubtful)]
+
+
 def main_text(html: str) -> str:
     page = Page()
     page.feed(html)
-    blocks = page.finish()
-    if any(b[2] for b in blocks):  # what stands outside the article is not part of it
-        blocks = [b for b in blocks if b[2]]
-    keep = second_pass([first_pass(text, linked) for text, linked, _ in blocks])
-    return "\n\n".join(b[0] for b, kept in zip(blocks, keep) if kept)
+    blocks = without_boilerplate([(b, first_pass(b.text, b.linked)) for b in page.finish()], page.wrappers)
+    if any(b.article for b, _ in blocks):  # what stands outside the article is not part of it
+        blocks = [x for x in blocks if x[0].article]
+    keep = second_pass([label for _, label in blocks])
+    return "\n\n".join(b.text for (b, _), kept in zip(blocks, keep) if kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
