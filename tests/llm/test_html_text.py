@@ -47,6 +47,13 @@ def test_advert_beside_a_short_article_goes():
     assert main_text(f"{advert}<div><h1>Title</h1><p>Short.</p></div>") == "Title\n\nShort."
 
 
+def test_story_beside_article_elements_that_are_teasers():
+    teasers = "".join(f"<article><a href='/{k}'>Read about the thing with number {k}</a></article>" for k in range(3))
+    story = f"<div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>"
+    assert main_text(story + teasers) == f"Title\n\n{PROSE}\n\n{PROSE}"
+    assert main_text(f"{story}<article><p>{PROSE}</p></article>") == f"Title\n\n{PROSE}\n\n{PROSE}\n\n{PROSE}"
+
+
 def test_open_blocks_follow_the_nearest_decided():
     assert second_pass([None, False, None, None, True, None]) == [False, False, False, True, True, True]
     assert second_pass([False, None, True]) == [False, True, True]

@@ -185,12 +185,19 @@ def without_boilerplate(blocks: list[tuple[Block, bool | None]], wrappers: set[i
     return [x for x in blocks if kept.issuperset(x[0].doubtful)]
 
 
+def accepted(blocks: list[tuple[Block, bool | None]]) -> int:
+    """Characters of the blocks that the first pass accepts."""
+    return sum(len(b.text) for b, label in blocks if label)
+
+
 def main_text(html: str) -> str:
     page = Page()
     page.feed(html)
     blocks = without_boilerplate([(b, first_pass(b.text, b.linked)) for b in page.finish()], page.wrappers)
-    if any(b.article for b, _ in blocks):  # what stands outside the article is not part of it
-        blocks = [x for x in blocks if x[0].article]
+    inside = [x for x in blocks if x[0].article]
+    # what stands outside the article is not part of it, but article elements may also be mere teasers of others
+    if inside and 2 * accepted(inside) >= accepted(blocks):
+        blocks = inside
     keep = second_pass([label for _, label in blocks])
     return "\n\n".join(b.text for (b, _), kept in zip(blocks, keep) if kept)
 
