@@ -22,3 +22,8 @@ def test_content_decides_when_digests_collide(spark):
         assert sorted(got, key=lambda r: -1 if r[0] is None else r[0]) == want
     assert {r.doc_id for r in without_copies(docs).collect()} == {1, 3, 4, 6, 7, 8, None}
     assert find_copies(docs.limit(0)).count() == 0
+
+
+def test_other_text_under_the_id_of_a_copy_stays(spark):
+    docs = spark.createDataFrame([(1, "copied"), (1, "only here"), (2, "Copied")], "doc_id long, text string")
+    assert sorted(map(tuple, without_copies(docs).collect())) == [(1, "only here"), (2, "Copied")]

@@ -20,6 +20,11 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def compared(text: Column) -> Column:
+    """What texts are compared by: null counts as empty, A to Z as a to z."""
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def find_copies(docs: DataFrame, digest=sha256) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` for each row of ``docs``.
 
@@ -28,8 +33,7 @@ def find_copies(docs: DataFrame, digest=sha256) -> DataFrame:
     an id stay only if no row of their group has one.  Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("digest", digest(F.col("text")))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), compared(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
     salted = rows.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"), "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
     texts = salted.groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
     one_text = F.count(F.lit(1)) == 1
@@ -42,9 +46,11 @@ def find_copies(docs: DataFrame, digest=sha256) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = find_copies(docs).where("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` that stay, with all their columns; different texts may share a ``doc_id``."""
+    copies = find_copies(docs).where("not kept and doc_id is not null")
+    dropped = copies.select(F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct()
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (sha256(compared(docs["text"])) == dropped["dropped_digest"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
