@@ -15,7 +15,7 @@ driver; nothing else is collected.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from vaxlake.functions.rules import timestamp_day
-from vaxlake.operators.marks import checkpoints_from_text, sort_by_change_time
+from vaxlake.operators.marks import checkpoints_from_text, high_water_mark, sort_by_change_time
 from vaxlake.sources.lake import (
     control_append,
     in_parallel,
@@ -112,7 +112,9 @@ def full_load(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake,
     names = [n for n in SOURCE_ORDER if n in sources]
     for name in names:
         require_columns(sources[name], name)
-    in_parallel([lambda n=name: land_batch(sources[n], lake.raw(n), load_id) for name in names])
+    rows = in_parallel([lambda n=name: land_batch(sources[n], lake.raw(n), load_id) for name in names])
+    run_date = _utc_day(_dt.datetime.now(_dt.timezone.utc))
+    _write_statistics(lake, spark, [(None, "full", run_date, n, load_id, name) for name, n in zip(names, rows)])
     return landed_counts(spark, lake, load_id, [n for n in SOURCE_ORDER if n in sources])
 
 
@@ -179,9 +181,9 @@ def current_marks(sources: Mapping[str, DataFrame], ts_col: str = "update_ts") -
     return {r["t"]: _as_utc(r["mark"]) for r in union.collect()}
 
 
-def _write_statistics(lake: Lake, spark, pull_id, label, state, run_date, table, rows) -> None:
-    stats = literal_rows(spark, [(label, state, run_date, int(rows), pull_id, table)], STATISTICS_SCHEMA)
-    control_append(stats, lake.statistics, ["pull_id", "tablename"])
+def _write_statistics(lake: Lake, spark, rows: list[tuple]) -> None:
+    """Record complete landings, as rows of STATISTICS_SCHEMA; readers skip pulls that have none."""
+    control_append(literal_rows(spark, rows, STATISTICS_SCHEMA), lake.statistics, ["pull_id", "tablename"])
 
 
 def _write_checkpoint(lake: Lake, spark, pull_id, dagid, run_date, table, mark) -> None:
@@ -246,7 +248,7 @@ def pull_table(
         return PullResult(table, 0, mark, checkpoint)
     landed = land_batch(batch, lake.raw(table), pull_id)
     if landed > 0:
-        _write_statistics(lake, spark, pull_id, label, state, run_date, table, landed)
+        _write_statistics(lake, spark, [(label, state, run_date, landed, pull_id, table)])
     _write_checkpoint(lake, spark, pull_id, dagid, run_date, table, mark)
     return PullResult(table, landed, mark, mark)
 
@@ -283,8 +285,7 @@ def pull_session(
     if facilities := sources.get("facility_details"):
         lake_overwrite(facilities, lake.facility_snapshot)
         label = pull_label(facilities)
-    log = checkpoint_log(spark, lake)
-    done = set() if log is None else {r["tablename"] for r in log.filter(F.col("pull_id") == pull_id).select("tablename").distinct().collect()}
+    done = _tables_done(spark, lake, pull_id)
     tables = [t for t in tables if t in sources and t not in done]
     checkpoints = latest_checkpoints(spark, lake)
     marks = current_marks({t: sources[t] for t in tables})
@@ -302,6 +303,34 @@ def pull_session(
     return pull_id
 
 
+def _tables_done(spark: SparkSession, lake: Lake, pull_id: str) -> set[str]:
+    log = checkpoint_log(spark, lake)
+    return set() if log is None else {r["tablename"] for r in log.filter(F.col("pull_id") == pull_id).select("tablename").distinct().collect()}
+
+
+def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake, pull_id: str) -> None:
+    """Land the rows of each source that changed after all those landed before; all rows the first time.
+
+    A table's checkpoint is the greatest change time it has landed, so rows that arrive while the
+    pull runs are left to the next one.  Rows without a change time land with the first pull only.
+    Run again with the same ``pull_id`` to finish a stopped pull: tables with a checkpoint under it
+    are left alone, the others land anew.
+    """
+    done, since = _tables_done(spark, lake, pull_id), latest_checkpoints(spark, lake)
+    run_date = _utc_day(_dt.datetime.now(_dt.timezone.utc))
+
+    def land(table: str) -> None:
+        before = since.get(table)
+        rows = sources[table] if before is None else sources[table].where(F.col("update_ts") > F.lit(before))
+        landed = land_batch(rows, lake.raw(table), pull_id)
+        mark = _as_utc(high_water_mark(read_landed(spark, lake, table, pull_id))) if landed else None
+        if landed:
+            _write_statistics(lake, spark, [(None, "changes", run_date, landed, pull_id, table)])
+        _write_checkpoint(lake, spark, pull_id, DEFAULT_DAGID, run_date, table, mark or before)
+
+    in_parallel([lambda t=t: land(t) for t in sources if t not in done])
+
+
 def pull_statistics(spark: SparkSession, lake: Lake, pull_id: str) -> DataFrame:
     """Statistics rows of one pull: ``pullid, state, date, tablename, pulledrecords``."""
     stats = _read_or_none(spark, lake.statistics, STATISTICS_SCHEMA)
@@ -317,26 +346,35 @@ def read_landed(spark: SparkSession, lake: Lake, table: str, pull_id: str) -> Da
     return spark.read.parquet(f"{lake.raw(table)}/pull_id={pull_id}")
 
 
+def landed_rows(spark: SparkSession, lake: Lake, table: str, since: str | None = None) -> DataFrame:
+    """All rows that finished pulls landed for ``table``, from the pull ``since`` on; columns as in the source.
+
+    A pull that stopped before its statistics were written may hold part of its rows, so it is skipped.
+    """
+    landed = spark.read.parquet(lake.raw(table))
+    stats = _read_or_none(spark, lake.statistics, STATISTICS_SCHEMA)
+    finished = [] if stats is None else [r["pull_id"] for r in stats.where(F.col("tablename") == table).select("pull_id").distinct().collect()]
+    pulls = [p for p in finished if since is None or p >= since]
+    return landed.where(F.col("pull_id").cast("string").isin(pulls)).drop("pull_id")
+
+
 def landed_current_state(
-    spark: SparkSession, lake: Lake, table: str, key: str | None = None, since: str | None = None
+    spark: SparkSession, lake: Lake, table: str, key: str | Sequence[str] | None = None, since: str | None = None
 ) -> DataFrame:
-    """Current state of a landed table across its pulls, for building from the lake.
+    """Current state of a landed table across its finished pulls, for building from the lake.
 
     With ``key``, the newest version of each key over every pull with id at
     or after ``since`` (for example the last full load's id): a row changed in
     a later pull replaces its earlier version, and rows that never changed
     stay as first landed.  Without a key the table is append-only and every
-    landed row is returned.  Columns are the source's, without ``pull_id``.
+    landed row is returned.
     """
-    landed = spark.read.parquet(lake.raw(table))
-    cols = [c for c in landed.columns if c != "pull_id"]
-    if since is not None:
-        landed = landed.filter(F.col("pull_id").cast("string") >= F.lit(since))
+    landed = landed_rows(spark, lake, table, since)
     if key is None:
-        return landed.select(*cols)
+        return landed
     from vaxlake.operators.newest import newest_per_key
 
-    return newest_per_key(landed.select(*cols), key)
+    return newest_per_key(landed, key if isinstance(key, str) else list(key))
 
 
 def session_state(spark: SparkSession, lake: Lake, pull_id: str, tables: Iterable[str] = SOURCE_ORDER) -> DataFrame:
@@ -389,6 +427,8 @@ __all__ = [
     "pull_session",
     "pull_statistics",
     "read_landed",
+    "land_changes",
+    "landed_rows",
     "landed_current_state",
     "session_state",
     "overwrite_partitions",

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions.rules import phone_prefix_hit
 from vaxlake.plans import masters
-from vaxlake.plans.audit import AUDIT_SCHEMA, MOBILE, PLAUSIBILITY
-from vaxlake.plans.ingest import Lake
+from vaxlake.plans.audit import AUDIT_SCHEMA, MOBILE, PLAUSIBILITY, audit_rows, name_checks
+from vaxlake.plans.ingest import Lake, land_changes, landed_current_state
 from vaxlake.sources.lake import (
     commit_versions,
     control_append,
     current_version,
+    ensure_checkpoint_dir,
     in_parallel,
     lake_append,
     literal_rows,
@@ -32,6 +33,7 @@ from vaxlake.sources.lake import (
     read_version,
     write_version,
 )
+from vaxlake.sources.registry import SOURCE_ORDER, SOURCES
 
 PUBLISHED_NAMES = (
     "nrp_mother_master",
@@ -139,18 +141,41 @@ def publish_all(
     return publish_tables(spark, sources, lake, run_id, PUBLISHED_NAMES, version)
 
 
+def publish_landed(spark: SparkSession, lake: Lake, run_id: str | None, version: str | None = None) -> DataFrame:
+    """Publish all eleven tables and both audits from the current state of what has landed.
+
+    The sources are not read.  A version given again is written anew, so a stopped run can be repeated.
+    """
+    ensure_checkpoint_dir(spark)
+    state = lambda t: landed_current_state(spark, lake, t, SOURCES[t].record_key).checkpoint()
+    landed = dict(zip(SOURCE_ORDER, in_parallel([lambda t=t: state(t) for t in SOURCE_ORDER])))
+    counts = publish_all(spark, landed, lake, run_id, version)
+    append_audit(audit_rows(name_checks(landed), run_id), lake)
+    return counts
+
+
+def nightly_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake, run_id: str | None, pull_id: str | None = None) -> DataFrame:
+    """One night on a lasting lake: land what changed, then publish from what has landed.
+
+    Give a stopped night's ``pull_id`` to finish it.  Returns ``table_name, rows`` of the published tables.
+    """
+    pull_id = pull_id or new_run_id()
+    land_changes(spark, sources, lake, pull_id)
+    return publish_landed(spark, lake, run_id, pull_id)
+
+
 def append_audit(audit: DataFrame, lake: Lake) -> None:
-    """Add audit rows keyed by (run id, table); a rerun of the same run replaces its rows."""
+    """Add audit rows keyed by run id, table and category; a rerun of the same run replaces its rows."""
     control_append(
         audit.withColumn("Data_Pull_ID", F.coalesce(F.col("Data_Pull_ID"), F.lit("unknown"))),
         lake.audit,
-        ["Data_Pull_ID", "Table_Name"],
+        ["Data_Pull_ID", "Table_Name", "Category"],
     )
 
 
 def read_audit(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(
-        "Category string, Transformed_Records long, Data_Pull_ID string, Table_Name string"
+        "Transformed_Records long, Data_Pull_ID string, Table_Name string, Category string"
     ).parquet(lake.audit).select("Table_Name", "Category", "Transformed_Records", "Data_Pull_ID")
 
 

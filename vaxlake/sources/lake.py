@@ -5,7 +5,7 @@ Layout under a lake root::
     raw/<landing_name>/pull_id=<id>/...      landed batches, one partition per pull
     control/checkpoints/pull_id=<id>/tablename=<t>/   high-water marks (dag_inf)
     control/pull_statistics/pull_id=<id>/tablename=<t>/
-    control/audit/Data_Pull_ID=<run>/Table_Name=<t>/  repair and name audits
+    control/audit/Data_Pull_ID=<run>/Table_Name=<t>/Category=<c>/  repair and name audits
     control/run_log/                          job runs (dag_log)
     published/<table>/version=<v>/            one directory per publish
     published/_commits/table=<table>/         append-only commit markers

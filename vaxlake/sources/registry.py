@@ -19,11 +19,17 @@ class SourceTable:
     columns: tuple[str, ...]
     key: str
     landing_name: str
+    #: Columns besides ``key`` that tell one record from another.
+    more_keys: tuple[str, ...] = ()
 
     @property
     def required(self) -> tuple[str, ...]:
         return self.columns
 
+    @property
+    def record_key(self) -> tuple[str, ...]:
+        return (self.key, *self.more_keys)
+
 
 _STAMPS = ("create_ts", "update_ts")
 
@@ -75,6 +81,7 @@ SOURCES: dict[str, SourceTable] = {
             + _STAMPS,
             "asha_id",
             "asha_details",
+            ("facility_id",),
         ),
         SourceTable(
             "anm_details",
@@ -82,6 +89,7 @@ SOURCES: dict[str, SourceTable] = {
             + _STAMPS,
             "anm_id",
             "anm_details",
+            ("facility_id",),
         ),
         SourceTable(
             "facility_details",
@@ -100,6 +108,7 @@ SOURCES: dict[str, SourceTable] = {
             ) + _STAMPS,
             "vaccine_id",
             "vaccine_details",
+            ("batch_no",),
         ),
     )
 }
