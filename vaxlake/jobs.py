@@ -18,7 +18,8 @@ from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
 from vaxlake.operators.newest import buckets_for, merge_into, read_current
-from vaxlake.plans import audit, control, dropout, estimates, identity, ingest, masters, publish, reports, schedule
+from vaxlake.plans import audit, children, control, dropout, estimates, identity, ingest, masters, postings, publish, reconcile, reports, schedule
+from vaxlake.plans import ranges as read_ranges
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import current_version, lake_append, new_run_dir, new_run_id, read_version
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
@@ -385,6 +386,50 @@ def pull_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.pull_statistics(spark, lake, pull_id)
 
 
+def pull_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull all sources, then land the rows that the pull's time rules passed over; counts before the repair."""
+    lake, sources = _lake(spark, "reconcile"), _sources(spark, data_dir)
+    ingest.pull_session(spark, sources, lake)
+    found = reconcile.reconcile(spark, sources, lake)
+    left = reconcile.reconcile(spark, sources, lake).where("missing_rows > 0").select("tablename").collect()
+    if left:
+        raise RuntimeError(f"rows are still missing after the repair: {[r.tablename for r in left]}")
+    return found
+
+
+def balanced_read_ranges(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
+    """Load every source in change-time ranges of about equal size; the ranges with their rows."""
+    return read_ranges.load_by_ranges(spark, _sources(spark, data_dir), _lake(spark, "ranges"), new_run_id(), ranges)
+
+
+# ------------------------------------------------------------ children and doses
+
+
+def dose_posting_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dose with the facilities where its workers were posted on that day."""
+    return postings.dose_posting_in_force(*_sources(spark, data_dir, ("child_vaccination", "anm_details", "asha_details")).values())
+
+
+def child_health_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per child with its dose history, stored for look-up by child."""
+    srcs, path = _sources(spark, data_dir, ("delivery_outcome", "child_vaccination")), _lake(spark, "cards").published("child_health_cards")
+    cards = children.child_health_cards(*srcs.values(), read_table(spark, data_dir, "vaccine_schedule"))
+    children.write_cards(cards, path)
+    return spark.read.parquet(path).select(cards.columns)
+
+
+def vaccination_due_list(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2020, 6, 30), ahead: int = 30) -> DataFrame:
+    """Doses that children are due or overdue for and may still get, with the mother's worker and phone."""
+    srcs = _sources(spark, data_dir, ("delivery_outcome", "child_vaccination", "eligible_couple"))
+    schedule_table = read_table(spark, data_dir, "vaccine_schedule")
+    return children.vaccination_due_list(srcs["delivery_outcome"], srcs["child_vaccination"], schedule_table, srcs["eligible_couple"], as_of, ahead)
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Child records without identities, each kind of child at least ``k`` times."""
+    return children.deidentified_extract(*_sources(spark, data_dir, ("delivery_outcome", "child_vaccination", "facility_details")).values(), k)
+
+
 # ---------------------------------------------------------------- publishing
 
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from vaxlake.functions.rules import timestamp_day
@@ -186,6 +187,11 @@ def _write_statistics(lake: Lake, spark, rows: list[tuple]) -> None:
     control_append(literal_rows(spark, rows, STATISTICS_SCHEMA), lake.statistics, ["pull_id", "tablename"])
 
 
+def record_landing(spark: SparkSession, lake: Lake, pull_id: str, table: str, rows: int, state: str) -> None:
+    """Mark the rows that ``pull_id`` landed for ``table`` as complete."""
+    _write_statistics(lake, spark, [(None, state, _utc_day(_dt.datetime.now(_dt.timezone.utc)), rows, pull_id, table)])
+
+
 def _write_checkpoint(lake: Lake, spark, pull_id, dagid, run_date, table, mark) -> None:
     row = literal_rows(spark, [(dagid, run_date, mark, pull_id, table)], CHECKPOINT_SCHEMA)
     control_append(row, lake.checkpoints, ["pull_id", "tablename"])
@@ -325,7 +331,7 @@ def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], lake: La
         landed = land_batch(rows, lake.raw(table), pull_id)
         mark = _as_utc(high_water_mark(read_landed(spark, lake, table, pull_id))) if landed else None
         if landed:
-            _write_statistics(lake, spark, [(None, "changes", run_date, landed, pull_id, table)])
+            record_landing(spark, lake, pull_id, table, landed, "changes")
         _write_checkpoint(lake, spark, pull_id, DEFAULT_DAGID, run_date, table, mark or before)
 
     in_parallel([lambda t=t: land(t) for t in sources if t not in done])
@@ -346,12 +352,15 @@ def read_landed(spark: SparkSession, lake: Lake, table: str, pull_id: str) -> Da
     return spark.read.parquet(f"{lake.raw(table)}/pull_id={pull_id}")
 
 
-def landed_rows(spark: SparkSession, lake: Lake, table: str, since: str | None = None) -> DataFrame:
+def landed_rows(spark: SparkSession, lake: Lake, table: str, since: str | None = None, schema: StructType | None = None) -> DataFrame:
     """All rows that finished pulls landed for ``table``, from the pull ``since`` on; columns as in the source.
 
     A pull that stopped before its statistics were written may hold part of its rows, so it is skipped.
+    With a ``schema``, a table that was never landed is empty; without one it is an error.
     """
-    landed = spark.read.parquet(lake.raw(table))
+    landed = spark.read.parquet(lake.raw(table)) if schema is None else _read_or_none(spark, lake.raw(table))
+    if landed is None:
+        return spark.createDataFrame([], schema)
     stats = _read_or_none(spark, lake.statistics, STATISTICS_SCHEMA)
     finished = [] if stats is None else [r["pull_id"] for r in stats.where(F.col("tablename") == table).select("pull_id").distinct().collect()]
     pulls = [p for p in finished if since is None or p >= since]

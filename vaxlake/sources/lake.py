@@ -115,12 +115,16 @@ def jdbc_scan(
     lower_bound=None,
     upper_bound=None,
     num_partitions: int | None = None,
+    predicates: Sequence[str] = (),
 ) -> DataFrame:
     """Read a relational table (or a pushed-down query) over JDBC.
 
     Give ``partition_column`` with bounds and ``num_partitions`` to read in
-    parallel; without them the whole table comes through one task.
+    parallel in even steps, or ``predicates`` to read a table by one query for each
+    (see ``vaxlake.plans.ranges``); without them the whole table comes through one task.
     """
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=list(predicates), properties=properties or {})
     reader = spark.read.format("jdbc").option("url", url)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
@@ -162,9 +166,9 @@ def lake_append(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
-def lake_overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Replace a snapshot, creating it when absent."""
-    df.write.format(fmt).mode("overwrite").save(path)
+def lake_overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partitions: Sequence[str] = ()) -> None:
+    """Replace a snapshot, creating it when absent; one folder for each value of ``partitions``."""
+    df.write.format(fmt).mode("overwrite").partitionBy(*partitions).save(path)
 
 
 def write_nonempty(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
@@ -266,17 +270,21 @@ def publish_table(
     return rows
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version of a published table, or None."""
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """All committed versions of a published table, oldest first; none if it was never published."""
     parent, name = _split(path)
     try:
         commits = spark.read.schema("version string, rows long").json(f"{parent}/_commits/table={name}")
-        row = commits.agg(F.max("version").alias("v")).first()
+        return sorted(r["version"] for r in commits.select("version").distinct().collect())
     except Exception as exc:  # the table was never published
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    return row["v"] if row else None
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version of a published table, or None."""
+    return max(committed_versions(spark, path), default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
