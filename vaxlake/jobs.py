@@ -23,7 +23,7 @@ from vaxlake.plans import ranges as read_ranges
 from vaxlake.plans.ingest import Lake
 from vaxlake.sources.lake import current_version, lake_append, new_run_dir, new_run_id, read_version
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
-from vaxlake.streaming import pipelines
+from vaxlake.streaming import pipelines, reminders
 
 
 def _src(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -595,6 +595,16 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, table)
 
 
+def stream_missed_dose_reminders(spark: SparkSession, data_dir: str, grace: int = 30, as_of: _dt.date = _dt.date(2020, 6, 30)) -> DataFrame:
+    """Reminders for doses not entered within ``grace`` days after they were due, sent while doses stream in."""
+    root = _lake(spark, "reminders").root
+    ages = reports.bounded_rows(reminders.reminder_ages(read_table(spark, data_dir, "vaccine_schedule"), grace))
+    reminders.tick(spark, f"{root}/ticks", as_of)
+    ticks = pipelines.stream_table(spark, f"{root}/ticks", reminders.TICK_SCHEMA)
+    pipelines.run(reminders.reminder_stream(_stream(spark, data_dir, "delivery_outcome"), _stream(spark, data_dir, "child_vaccination"), ticks, ages, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.schema(reminders.REMINDER_SCHEMA).parquet(f"{root}/out")
+
+
 # ------------------------------------------------------------------ schedule
 
 
