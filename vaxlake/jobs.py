@@ -18,10 +18,10 @@ from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
 from vaxlake.operators.newest import buckets_for, merge_into, read_current
-from vaxlake.plans import audit, children, control, dropout, estimates, identity, ingest, masters, postings, publish, reconcile, reports, schedule
+from vaxlake.plans import audit, children, control, dependencies, dropout, estimates, identity, ingest, masters, postings, publish, reconcile, reports, schedule
 from vaxlake.plans import ranges as read_ranges
 from vaxlake.plans.ingest import Lake
-from vaxlake.sources.lake import current_version, lake_append, new_run_dir, new_run_id, read_version
+from vaxlake.sources.lake import current_version, lake_append, land_batch, new_run_dir, new_run_id, read_version
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
 from vaxlake.streaming import pipelines, reminders
 
@@ -307,6 +307,11 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.source_validation({n: read_table(spark, data_dir, n) for n in SOURCE_ORDER})
 
 
+def column_dependencies(spark: SparkSession, data_dir: str, max_columns: int = 2) -> DataFrame:
+    """Which columns of each source determine others: the keys that nobody declared."""
+    return dependencies.column_dependencies(spark, {t: read_table(spark, data_dir, t) for t in SOURCE_ORDER}, max_columns)
+
+
 def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each cleansing check flags, per table and column."""
     return control.data_quality_scorecard(
@@ -405,6 +410,16 @@ def balanced_read_ranges(spark: SparkSession, data_dir: str, ranges: int = 8) ->
 # ------------------------------------------------------------ children and doses
 
 
+def merge_duplicate_mothers(spark: SparkSession, data_dir: str, max_size: int = 4) -> DataFrame:
+    """One record for all registrations of a woman; her pregnancies and deliveries land anew under its id."""
+    lake, load_id, srcs = _lake(spark, "merge-mothers"), new_run_id(), _sources(spark, data_dir, ("eligible_couple", "pregnant_women", "delivery_outcome"))
+    survivors = identity.surviving_ids(identity.mother_identity_clusters(srcs["eligible_couple"]), max_size).checkpoint()
+    for table in ("pregnant_women", "delivery_outcome"):
+        land_batch(identity.under_survivors(srcs[table], survivors), lake.raw(table), load_id)
+        srcs[table] = ingest.read_landed(spark, lake, table, load_id)
+    return identity.merged_mothers(srcs["eligible_couple"], survivors, srcs["pregnant_women"], srcs["delivery_outcome"])
+
+
 def dose_posting_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dose with the facilities where its workers were posted on that day."""
     return postings.dose_posting_in_force(*_sources(spark, data_dir, ("child_vaccination", "anm_details", "asha_details")).values())
