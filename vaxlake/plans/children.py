@@ -42,7 +42,7 @@ def _card_group(child) -> F.Column:
 def write_cards(cards: DataFrame, path: str) -> None:
     """Store cards so that one child's is found by reading one folder, and in it few row groups."""
     grouped = cards.withColumn("card_group", _card_group(F.col("rch_id_child")))
-    spread = grouped.repartition("card_group", F.pmod(F.xxhash64("rch_id_child") / CARD_GROUPS, F.lit(8)).cast("int"))
+    spread = grouped.repartition("card_group", F.pmod(F.hash("rch_id_child"), F.lit(8)))
     spread.sortWithinPartitions("card_group", "rch_id_child").write.mode("errorifexists").partitionBy("card_group").parquet(path)
 
 

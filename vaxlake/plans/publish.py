@@ -148,7 +148,7 @@ def publish_landed(spark: SparkSession, lake: Lake, run_id: str | None, version:
     """
     ensure_checkpoint_dir(spark)
     state = lambda t: landed_current_state(spark, lake, t, SOURCES[t].record_key).checkpoint()
-    landed = dict(zip(SOURCE_ORDER, in_parallel([lambda t=t: state(t) for t in SOURCE_ORDER])))
+    landed = dict(zip(SOURCE_ORDER, in_parallel([lambda t=t: state(t) for t in SOURCE_ORDER], max_workers=4)))
     counts = publish_all(spark, landed, lake, run_id, version)
     append_audit(audit_rows(name_checks(landed), run_id), lake)
     return counts

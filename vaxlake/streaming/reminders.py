@@ -59,9 +59,9 @@ def missed_doses(births: DataFrame, doses: DataFrame, ticks: DataFrame, ages: Se
             for part in rows:
                 births = part["born"].dropna()
                 born = int(births.iloc[0]) if born is None and len(births) else born
-                given = part.dropna(subset=["vaccine_id"]).groupby("vaccine_id")["entered"].min()
-                for vaccine, time in given.items():
-                    first[int(vaccine)] = min(int(time), first.get(int(vaccine), int(time)))
+                for vaccine, time in zip(part["vaccine_id"].tolist(), part["entered"].tolist()):
+                    if vaccine == vaccine and vaccine is not None:  # births have none
+                        first[int(vaccine)] = min(int(time), first.get(int(vaccine), int(time)))
         today, due = (state.getCurrentWatermarkMs() - 1) // DAY, []
         if born is not None:
             due = [(v, born + age) for age, v in ages if (reminded is None or born + age > reminded) and born + age <= today and first.get(v, 1 << 62) >= (born + age) * DAY]
