@@ -64,3 +64,18 @@ def test_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (None, None, "<p>ü</p>", "x"), (1, "u", None, "x")], "page_id long, url string, html string, text string")
     assert sorted(map(str, extract_text(pages).collect())) == sorted(map(str, spark.createDataFrame([(1, "u", "", 0), (None, None, "ü", 1), (1, "u", "", 0)], "page_id long, url string, text string, n_chars long").collect()))
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_articles_with_links_and_lists_stay_whole():
+    for page in ("<p>Kot śpi na dachu domu.</p><p><a href='/1'>Czytaj więcej</a></p><p>Pies też.</p>", "<p>猫在屋顶上睡觉。</p><p><a href='/1'>阅读更多</a></p>",
+                 f"<h1>Soup</h1><p>{PROSE}</p><ul><li><a href='/salt'>Salt</a></li><li>Water</li><li><a href='/oil'>Oil</a></li></ul>",
+                 f"<p class='social'>{PROSE}</p><blockquote class='share-price'>It rose.</blockquote>"):
+        texts = [t for t in page.replace("<", ">").split(">")[::2] if t]
+        assert main_text(f"<article>{page}</article>") == "\n\n".join(texts)
+    assert main_text("<div><p>Kot śpi na dachu domu.</p><p><a href='/1'>Czytaj więcej</a></p><p>Pies też.</p></div>") == "Kot śpi na dachu domu.\n\nPies też."
+    assert main_text(f"<article><p>{PROSE}</p><p class='ad'>Buy it</p></article>") == PROSE
+
+
+def test_unclosed_and_very_long_pages():
+    assert main_text("<article>" + "<b>x " * 30_000) == " ".join("x" * 30_000)
+    assert main_text(f"<article>{f'<p>{PROSE}</p>' * 20_000}</article>") == "\n\n".join([PROSE] * 20_000)

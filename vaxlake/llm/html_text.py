@@ -24,6 +24,9 @@ BLOCKS = frozenset("address article aside blockquote body caption dd details div
 MAIN = frozenset(["article", "main"])
 #: Words in class or id names of what is not the article.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Elements of running text: in an article only the names of adverts tell them from it.
+PROSE = frozenset("p blockquote pre h1 h2 h3 h4 h5 h6 li td dd dt figcaption".split())
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising promo promoted promotion sponsor sponsored".split())
 #: Names of what readers wrote, which may be longer than the article.
 COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 #: Words that make a name tell how an element looks, as in has-sidebar or comments-open.
@@ -54,6 +57,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[str] = []
+        self.times = Counter[str]()  # how often each tag is open
         self.skipped: int | None = None  # depth of the element that is left out
         self.doubtful: list[tuple[int, int]] = []  # depth and number of open elements that may be boilerplate
         self.doubts = 0
@@ -73,6 +77,7 @@ class Page(HTMLParser):
                 self.parts.append(" ")
             return
         self.open.append(tag)
+        self.times[tag] += 1
         if self.skipped is not None:
             return
         if tag == "main":
@@ -84,9 +89,12 @@ class Page(HTMLParser):
             self.doubtful.append((len(self.open), self.doubts))
             self.doubts += 1
 
+    def _in_article(self) -> bool:
+        return any(self.times[tag] for tag in MAIN)
+
     def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
         """Whether an element is left out; None if that depends on how much of the page it holds."""
-        if tag in SKIPPED or tag == "header" and not MAIN.intersection(self.open):
+        if tag in SKIPPED or tag == "header" and not self._in_article():
             return True
         found: bool | None = None if tag == "form" else False
         for name, value in attrs:
@@ -96,6 +104,10 @@ class Page(HTMLParser):
                 tokens = value.lower().split()
                 if not COMMENTS.isdisjoint(tokens):
                     return True
+                if tag in PROSE and self._in_article():
+                    if not ADVERTS.isdisjoint(tokens):
+                        return True
+                    continue
                 # an article's class also lists its topics, as in tag-social
                 names = [{t} if tag == "article" else set(_NAME.findall(t)) for t in tokens]
                 if any(n & NAMES and not n & STATES for n in names):
@@ -113,11 +125,14 @@ class Page(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
-        if tag in self.open:
-            depth = len(self.open) - self.open[::-1].index(tag)
+        if self.times[tag]:
+            depth = len(self.open)
+            while self.open[depth - 1] != tag:
+                depth -= 1
             if self.doubtful and self.doubtful[-1][0] >= depth:
                 self._flush()
                 self.doubtful = [d for d in self.doubtful if d[0] < depth]
+            self.times.subtract(self.open[depth - 1 :])
             del self.open[depth - 1 :]
             if self.skipped is not None and len(self.open) < self.skipped:
                 self.skipped = None
@@ -125,13 +140,13 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipped is None:
             self.parts.append(data)
-            if "a" in self.open:
+            if self.times["a"]:
                 self.linked += len(data.strip())
 
     def _flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append(Block(text, self.linked, not MAIN.isdisjoint(self.open), tuple(n for _, n in self.doubtful)))
+                self.blocks.append(Block(text, self.linked, self._in_article(), tuple(n for _, n in self.doubtful)))
             self.parts, self.linked = [], 0
 
     def finish(self) -> list[Block]:
@@ -151,7 +166,12 @@ def first_pass(text: str, linked: int) -> bool | None:
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
-    """Give open blocks the label of the nearest decided one; text wins a tie and an undecided page."""
+    """Give open blocks the label of the nearest decided one; text wins a tie.
+
+    Where no block is accepted, say in a language without stop words here, rejected ones speak for themselves alone.
+    """
+    if True not in labels:
+        return [label is None for label in labels]
     before: list[tuple[int, bool] | None] = []
     last = None
     for k, label in enumerate(labels):
@@ -197,7 +217,7 @@ def main_text(html: str) -> str:
     inside = [x for x in blocks if x[0].article]
     # what stands outside the article is not part of it, but article elements may also be mere teasers of others
     if inside and 2 * accepted(inside) >= accepted(blocks):
-        blocks = inside
+        return "\n\n".join(b.text for b, _ in inside)  # whole: also its links and lists
     keep = second_pass([label for _, label in blocks])
     return "\n\n".join(b.text for (b, _), kept in zip(blocks, keep) if kept)
 
