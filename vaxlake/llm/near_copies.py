@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vaxlake.llm.stars import components
 from vaxlake.llm.windows import mixed
 from vaxlake.llm.words import batches as text_batches, shingles, words
-from vaxlake.operators.components import connected_components, star_edges
+from vaxlake.operators.components import star_edges
 from vaxlake.sources.lake import ensure_checkpoint_dir
 
 #: Least similarity: 75 of 100.
@@ -56,8 +57,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         common[row.part :: ROWS] += np.frombuffer(row.counts, "<i8")  # ROWS rows of a fixed size
     points = profile.where("part is null and doc_id is not null").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "point")
     links = _links(texts, nodes, points, common)
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    found = connected_components(linked, links).withColumnRenamed("node", "linked")
+    found = components(links).withColumnRenamed("node", "linked")
     whole = nodes.join(found, nodes["node"] == found["linked"], "left").select("same", F.coalesce("component", "node").alias("component"))
     named = sets.join(whole, "same", "left")
     return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -109,7 +109,7 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     members = groups.join(nodes, "same").select("gid", "node").checkpoint()
     promising = _promising(_without_parts(members), points).checkpoint()
     # groups that share a text become one, so that each text is sent to a single place
-    merged = connected_components(promising.select("node").distinct(), star_edges(promising, "node", "gid").checkpoint())
+    merged = components(star_edges(promising, "node", "gid").checkpoint())
     members = merged.select(F.col("component").alias("gid"), "node").checkpoint()
     # the first text of a large group visits all its blocks
     size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"))
@@ -121,8 +121,8 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     if parted.isEmpty():
         return links
     # texts outside the largest component of a large group visit all its blocks, BLOCK of them at a time
-    label = connected_components(parted.select("node").distinct(), links)
-    parted = parted.join(label, "node").withColumnRenamed("component", "label")
+    label = components(links).withColumnRenamed("component", "label")
+    parted = parted.join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
     main = parted.groupBy("gid", "label").count().groupBy("gid").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     strays = parted.join(main, "gid").where("label != main")
     turns = strays.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
