@@ -35,3 +35,11 @@ def test_long_texts_without_spaces(library):
     e = Encoder(tokenizer_file(), chunk=500, overlap=8)
     for text in ("a" * 5000, "".join(rng.choice("abc!? ") for _ in range(9000)), " " * 3000 + "x", "漢字" * 2000, "x" * 1700 + " y" * 900):
         assert np.frombuffer(e.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_learnt_again_once_the_memory_is_full(library):
+    rng = random.Random(6)
+    e = Encoder(tokenizer_file(), slots=1 << 9)
+    for _ in range(30):
+        text = " ".join("".join(rng.choice("abcé1,.") for _ in range(rng.randint(1, 24))) for _ in range(200))
+        assert np.frombuffer(e.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids

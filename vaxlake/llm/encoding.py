@@ -18,10 +18,19 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that one worker remembers at least, about 100 MB; it holds up to twice as many.
-REMEMBERED = 450_000
-#: Texts encoded together, so that their new words are soon known.
-TOGETHER = 250
+from vaxlake.llm.word_ids import WIDEST, WordIds, word_keys
+
+#: Slots of one worker's memory of words, 24 bytes each; up to two thirds are used.
+SLOTS = 1 << 21
+#: Bytes of longer words and their ids that one worker remembers.
+LONGER = 1 << 25
+#: Characters of texts encoded together, so that their new words are soon known.
+TOGETHER = 1 << 20
+#: Signs that are a token of their own at the end of a word, after a letter or digit.
+SIGNS = b",.;:!?"
+_SIGN, _PLAIN = np.zeros(256, bool), np.zeros(256, bool)
+_SIGN[[*SIGNS]] = True
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -38,7 +47,7 @@ def encoder(path: str) -> Encoder:
 class Encoder:
     """Encodes texts to ids, held as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, chunk: int = 1 << 15, overlap: int = 256) -> None:
+    def __init__(self, path: str, chunk: int = 1 << 15, overlap: int = 256, slots: int = SLOTS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
         self.library = Tokenizer.from_file(path)
         if type(self.library.pre_tokenizer).__name__ != "ByteLevel" or self.library.normalizer is not None:
@@ -47,66 +56,119 @@ class Encoder:
         self.margin = max(map(len, self.added), default=0) + 1
         self.starts_word = np.zeros(max(self.library.get_vocab().values()) + 1, bool)
         self.starts_word[[i for token, i in self.library.get_vocab().items() if token[0] == "Ġ"]] = True
-        self.signs = {c: _bytes(self.library.encode(c, add_special_tokens=False).ids) for c in ",.;:!?"}
+        self.sign_ids = np.zeros(256, "<u4")
+        self.sign_ids[[*SIGNS]] = [self.library.token_to_id(chr(c)) for c in SIGNS]
+        self.parts_signs = not any(chr(c) in a for a in self.added for c in SIGNS)
         self.chunk, self.overlap = chunk, overlap
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = WordIds(slots)
+        self.longer: dict[bytes, bytes | None] = {}
+        self.longer_size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without added special tokens."""
-        out = []
-        for k in range(0, len(texts), TOGETHER):
-            some = texts[k : k + TOGETHER]
-            short = self._short([t if len(t) <= self.chunk else "" for t in some])
-            out += [ids if len(t) <= self.chunk else self._long(t) for t, ids in zip(some, short)]
-        return out
+        out, some, size = [], [], 0
+        for text in texts:
+            if len(text) > self.chunk:
+                out += [*self._short(some), self._long(text)]
+                some, size = [], 0
+            else:
+                some.append(text)
+                size += len(text)
+                if size >= TOGETHER:
+                    out += self._short(some)
+                    some, size = [], 0
+        return out + self._short(some)
 
     def _short(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        firsts = self.library.encode_batch_fast([w[0] for w in split], add_special_tokens=False)
-        out = []
-        for text, words, first, found in zip(texts, split, firsts, self._words([w[1:] for w in split])):
-            if found is None or any(a in words[0] for a in self.added):
-                out.append(_bytes(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids))
-            else:
-                out.append(_bytes(first.ids) + b"".join(found))
+        if not texts:
+            return []
+        counts, ids, _, first = self._words(texts)
+        upto = np.append(0, np.cumsum(np.maximum(counts, 0)))[np.append(first, len(counts))] * 4
+        data = ids.tobytes()
+        out = [data[a:b] for a, b in zip(upto.tolist(), upto[1:].tolist())]
+        for k in np.flatnonzero(np.minimum.reduceat(counts, first) < 0).tolist():
+            out[k] = _bytes(self.library.encode_batch_fast([texts[k]], add_special_tokens=False)[0].ids)
         return out
 
-    def _words(self, texts: list[list[str]]) -> list[list[bytes] | None]:
-        """Ids of words that each follow a space; None where a text must be encoded whole."""
-        get = self.words.get
-        found = [list(map(get, words)) for words in texts]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
-        fresh = self._learn({words[i] for words, gap in zip(texts, gaps) for i in gap})
-        for k, (words, gap) in enumerate(zip(texts, gaps)):
-            for i in gap:
-                found[k][i] = fresh.get(words[i])
-            if gap and None in found[k]:
-                found[k] = None
-        return found
-
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
-        """Ids of words not remembered; those with white space at an end or added tokens are left out."""
-        out = {w: ids for w in new if (ids := self.older.get(w)) is not None}
-        new = {w for w in new if w not in out and w and w == w.strip()}
-        if any(a in w for w in [" ".join(new)] for a in self.added):
-            new = {w for w in new if not any(a in w for a in self.added)}
-        # a sign after a letter or digit is a token of its own
-        stems = {w: w[:-1] for w in new if w[-1] in ",.;:!?" and w[-2:-1].isalnum()}
-        known = {w: ids for w in stems.values() if (ids := self.words.get(w) or self.older.get(w))}
-        plain = list((new - stems.keys()) | (set(stems.values()) - known.keys()))
-        for k in range(0, len(plain), 4096):
-            some = plain[k : k + 4096]
-            ids = np.array(self.library.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = (np.append(np.flatnonzero(self.starts_word[ids]), len(ids)) * 4).tolist()
-            data = ids.tobytes()
-            out.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-        for w, stem in stems.items():
-            out[w] = (out.get(stem) or known[stem]) + self.signs[w[-1]]
-        if len(self.words) > REMEMBERED:
-            self.words, self.older = {}, self.words
-        self.words.update(out)
-        return out
+    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number of ids of each word, all ids, the byte where each word starts, and each text's first word.
+
+        Words are what single spaces part.  A number of -1 means that the text must be encoded whole.
+        """
+        raw = [t.encode() for t in texts]
+        data = np.frombuffer(b" ".join(raw) + b" " * 9, np.uint8)
+        end = np.flatnonzero(data[:-8] == 32)
+        start = np.append(0, end[:-1] + 1)
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
+        first = np.searchsorted(start, np.cumsum(lengths) - lengths)
+        signed = _SIGN[data[end - 1]] & _PLAIN[data[end - 2]] & (end - start > 1) & (end - start <= WIDEST + 1) & self.parts_signs
+        signed[first] = False
+        size = end - start - signed
+
+        counts, place = np.where(size == 0, -1, 0), np.zeros(len(size), np.int64)
+        brief = (size > 0) & (size <= WIDEST)
+        brief[first] = False
+        counts[brief], place[brief] = self._brief(data, start[brief], size[brief])
+        # a text's first word follows no space, so it is encoded anew
+        heads = [t.partition(" ")[0] for t in texts]
+        found = [_bytes(e.ids) for e in self.library.encode_batch_fast(heads, add_special_tokens=False)]
+        others = {k: None if any(a in h for a in self.added) else ids for k, h, ids in zip(first.tolist(), heads, found)}
+        wide = size > WIDEST
+        wide[first] = False
+        wide = np.flatnonzero(wide)
+        others.update(zip(wide.tolist(), self._longer([data[a:b].tobytes() for a, b in zip(start[wide].tolist(), end[wide].tolist())])))
+        at = np.array(sorted(others))
+        counts[at] = [-1 if others[k] is None else len(others[k]) // 4 for k in at.tolist()]
+
+        counts[signed & (counts > 0)] += 1
+        held = np.maximum(counts, 0)
+        upto = np.cumsum(held)
+        ids = self.words.ids.take(np.arange(upto[-1]) + np.repeat(place - upto + held, held), mode="clip")
+        other = np.zeros(len(size), bool)
+        other[at] = True
+        ids[np.repeat(other, held)] = np.frombuffer(b"".join(others[k] or b"" for k in at.tolist()), "<u4")
+        signed &= counts > 0
+        ids[upto[signed] - 1] = self.sign_ids[data[end[signed] - 1]]
+        return counts, ids, start, first
+
+    def _brief(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and places of the ids of words of up to WIDEST bytes, learning those not known."""
+        if len(start) > self.words.room:
+            self.words.clear()
+        keys = word_keys(data, start, size)
+        counts, place = self.words.find(keys)
+        new = np.flatnonzero(counts == 0)
+        if len(new):
+            ends = (start + size)[new].tolist()
+            fresh = {data[a:b].tobytes(): k for k, a, b in zip(new.tolist(), start[new].tolist(), ends)}
+            self.words.add(keys[list(fresh.values())], *self._learn([w.decode() for w in fresh]))
+            counts[new], place[new] = self.words.find(keys[new])
+        return counts, place
+
+    def _longer(self, words: list[bytes]) -> list[bytes | None]:
+        """Ids of words of more than WIDEST bytes; None for barred ones."""
+        if self.longer_size > LONGER:
+            self.longer, self.longer_size = {}, 0
+        new = [w for w in dict.fromkeys(words) if w not in self.longer]
+        counts, ids = self._learn([w.decode() for w in new])
+        data, upto = ids.tobytes(), (np.cumsum(np.maximum(counts, 0)) * 4).tolist()
+        for w, n, b in zip(new, counts.tolist(), upto):
+            self.longer[w] = None if n < 0 else data[b - 4 * n : b]
+            self.longer_size += len(w) + 4 * n + 150
+        return [self.longer[w] for w in words]
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word after a space, and all ids; -1 bars white space at an end and added tokens."""
+        barred = [w != w.strip() for w in words]
+        if any(a in w for w in [" ".join(words)] for a in self.added):
+            barred = [b or any(a in w for a in self.added) for b, w in zip(barred, words)]
+        counts, ids = np.where(barred, -1, 0), []
+        at = np.flatnonzero(counts == 0)
+        for k in range(0, len(at), 4096):
+            some = " ".join(["", *(words[i] for i in at[k : k + 4096].tolist())])
+            ids.append(np.array(self.library.encode_batch_fast([some], add_special_tokens=False)[0].ids, "<u4"))
+            counts[at[k : k + 4096]] = np.diff(np.flatnonzero(self.starts_word[ids[-1]]), append=len(ids[-1]))
+        return counts, np.concatenate(ids) if ids else np.zeros(0, "<u4")
 
     def _long(self, text: str) -> bytes:
         out, cut, end = [], 0, self.chunk
@@ -119,7 +181,7 @@ class Encoder:
                 if begin == cut:  # the last splice is a proven start itself
                     at = cut
                     break
-                common = np.intersect1d(starts + cut, starts2 + begin)
+                common = np.intersect1d(starts + cut, starts2 + begin, assume_unique=True)
                 common = common[(common > begin) & (common <= end - self.margin)]
                 if len(common):
                     at = int(common[-1])
@@ -134,15 +196,11 @@ class Encoder:
 
     def _parts(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
         """Where words start in the text, the ids before each of these places, and all ids."""
-        words = text.split(" ")
-        (found,) = self._words([words[1:]])
-        if found is not None and not any(a in words[0] for a in self.added):
-            found.insert(0, _bytes(self.library.encode(words[0], add_special_tokens=False).ids))
-            sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-            counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            starts = np.cumsum(sizes) - sizes - 1
-            starts[0] = 0
-            return starts, np.cumsum(counts) - counts, b"".join(found)
+        counts, ids, starts, _ = self._words([text])
+        if counts.min() >= 0:
+            # places in bytes become places in characters
+            before = np.cumsum(np.frombuffer(text.encode() + b" ", np.int8) >= -64)
+            return before[starts] - 1, np.cumsum(counts) - counts, ids.tobytes()
         whole = self.library.encode(text, add_special_tokens=False)
         place = np.array([o[0] for o in whole.offsets], np.int64)
         word = np.array([-1 if w is None else w for w in whole.word_ids], np.int64)
