@@ -103,7 +103,9 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.ndarray) -> DataFrame:
     """Links ``src, dst`` that connect all texts of the same component."""
-    rarity = np.minimum(common // max(1, 2 * int(common.mean())), 255).astype(np.uint8)
+    # a counter adds up many members; what stands out from their usual sum, in standard deviations, is frequent
+    usual = common.mean()
+    rarity = np.clip((common - usual) / max(1.0, usual**0.5), 0, 65535).astype(np.uint16)
     rare = texts.select("data").mapInArrow(_rare_members(rarity), "member long, same long")
     groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long").distinct()
     members = groups.join(nodes, "same").select("gid", "node").checkpoint()
