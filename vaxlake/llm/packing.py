@@ -20,7 +20,7 @@ from vaxlake.llm.encoding import encoder, tokenizer_file
 
 PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Partitions whose open sequences are merged in one task.
-TOGETHER = 32
+TOGETHER = 8
 
 
 class OpenSequences:
