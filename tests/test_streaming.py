@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, spark_rows
 from vaxlake import jobs
-from vaxlake.sources.lake import new_run_dir, read_published
+from vaxlake.operators.newest import merge_into
+from vaxlake.sources.lake import committed_versions, new_run_dir, read_published
 from vaxlake.streaming import pipelines, sql
 
 CASES = ["stream_child_immunization", "stream_child_master", "stream_dedup_doses",
@@ -50,9 +51,7 @@ def test_change_capture_ignores_older_versions(spark):
     for part in ("a", "b"):
         stream = pipelines.stream_table(spark, f"{run}/in/{part}", newer.schema)
         pipelines.run(pipelines.change_capture_stream(spark, stream, f"{run}/state", f"{run}/ck-{part}", "rch_id_child"))
-    from vaxlake.operators.newest import read_current
-
-    got = sorted((r.rch_id_child, r.v) for r in read_current(spark, f"{run}/state").collect())
+    got = sorted((r.rch_id_child, r.v) for r in read_published(spark, f"{run}/state").collect())
     assert got == [(1, "new"), (2, "stamped")]
 
 
@@ -119,29 +118,32 @@ def test_bounded_dedup_forgets_ids_after_the_watermark(spark):
     assert got == [1, 2, 3, 4]
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
+def test_merge_writes_one_version_and_marker(spark):
     import datetime as dt
 
-    from vaxlake.operators.newest import current_buckets, merge_into, read_current
-
-    path = new_run_dir(spark, "test-buckets") + "/state"
+    path = new_run_dir(spark, "test-merge") + "/state"
     t = lambda d: dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc)
     schema = "k long, v string, update_ts timestamp"
     base = spark.createDataFrame([(i, "a", t(1)) for i in range(200)], schema)
-    first = merge_into(spark, base, path, "k", buckets=16)
-    assert first.buckets == 16 and len(first.versions) == 16
-    before, n = current_buckets(spark, path)
-    assert before == first.versions and n == 16
     one = spark.createDataFrame([(7, "b", t(2)), (7, "old", t(1))], schema)
-    second = merge_into(spark, one, path, "k", buckets=16, state=first)
-    after, _ = current_buckets(spark, path)
-    assert after == second.versions
-    assert sum(before[b] != after[b] for b in before) == 1
-    empty = merge_into(spark, one.filter("k < 0"), path, "k")
-    assert empty.versions == after
-    rows = {r.k: r.v for r in read_current(spark, path).collect()}
+    merge_into(spark, base.filter("k < 0"), path, "k")
+    assert read_published(spark, path).columns == base.columns and read_published(spark, path).isEmpty()
+    merge_into(spark, base, path, "k")
+    merge_into(spark, one, path, "k")
+    assert len(committed_versions(spark, path)) == 3
+    merge_into(spark, one.filter("k < 0"), path, "k")
+    assert len(committed_versions(spark, path)) == 3
+    rows = {r.k: r.v for r in read_published(spark, path).collect()}
     assert len(rows) == 200 and rows[7] == "b" and rows[8] == "a"
     # replaying both batches, in either order, changes nothing
-    merge_into(spark, base, path, "k", buckets=16)
-    merge_into(spark, one, path, "k", buckets=16)
-    assert {r.k: r.v for r in read_current(spark, path).collect()} == rows
+    merge_into(spark, base, path, "k")
+    merge_into(spark, one, path, "k")
+    assert {r.k: r.v for r in read_published(spark, path).collect()} == rows
+
+
+@pytest.mark.parametrize("name", ["stream_doses_per_day", "stream_change_capture", "current_state_merge"])
+def test_merging_jobs_return_no_rows_for_empty_sources(spark, odd, name):
+    folder = new_run_dir(spark, "test-empty")
+    for table in ("child_vaccination", "delivery_outcome", "eligible_couple", "dag_inf"):
+        spark.read.parquet(f"{odd}/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
+    assert getattr(jobs, name)(spark, folder).collect() == []

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from vaxlake.functions.rules import utc_text_to_timestamp
 from vaxlake.operators.marks import latest_run as _latest_run
 from vaxlake.operators.marks import latest_run_id, recent_changes as _recent_changes
-from vaxlake.operators.newest import buckets_for, merge_into, read_current
+from vaxlake.operators.newest import merge_into
 from vaxlake.plans import audit, children, control, dependencies, dropout, estimates, identity, ingest, masters, postings, publish, reconcile, reports, schedule
 from vaxlake.plans import ranges as read_ranges
 from vaxlake.plans.ingest import Lake
-from vaxlake.sources.lake import current_version, lake_append, land_batch, new_run_dir, new_run_id, read_version
+from vaxlake.sources.lake import current_version, lake_append, land_batch, new_run_dir, new_run_id, read_published, read_version
 from vaxlake.sources.registry import SOURCE_ORDER, read_source, read_table, table_path
 from vaxlake.streaming import pipelines, reminders
 
@@ -496,7 +496,6 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "current-state")
     path = lake.published("eligible_couple_current")
     couples = _src(spark, data_dir, "eligible_couple")
-    buckets = buckets_for(couples)
     dag_inf = read_table(spark, data_dir, "dag_inf")
     cuts = sorted(
         {
@@ -509,7 +508,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     ts = F.col("update_ts")
-    lo, state = None, None
+    lo = None
     for hi in cuts + [None]:
         cond = F.lit(True)
         if lo is not None:
@@ -518,9 +517,9 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             cond = cond & (ts <= F.lit(hi))
         if lo is None:
             cond = cond | ts.isNull()
-        state = merge_into(spark, couples.filter(cond), path, "rch_id_women", buckets=buckets, state=state)
+        merge_into(spark, couples.filter(cond), path, "rch_id_women")
         lo = hi
-    return read_current(spark, path)
+    return read_published(spark, path)
 
 
 # ------------------------------------------------------ identity and estimates
@@ -592,8 +591,7 @@ def stream_doses_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily dose counts per facility from a stream of dose rows."""
     lake = _lake(spark, "stream-per-day")
     table, ck = f"{lake.root}/doses_per_day", f"{lake.root}/checkpoint"
-    buckets = buckets_for(_src(spark, data_dir, "child_vaccination"), per_split=0.1)
-    pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck, buckets))
+    pipelines.run(pipelines.doses_per_day_stream(_stream(spark, data_dir, "child_vaccination"), table, ck))
     return pipelines.read_doses_per_day(spark, table)
 
 
@@ -601,13 +599,8 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of delivery records kept from a stream of their versions."""
     lake = _lake(spark, "stream-cdc")
     table, ck = f"{lake.root}/child_details_current", f"{lake.root}/checkpoint"
-    pipelines.run(
-        pipelines.change_capture_stream(
-            spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child",
-            buckets=buckets_for(_src(spark, data_dir, "delivery_outcome")),
-        )
-    )
-    return read_current(spark, table)
+    pipelines.run(pipelines.change_capture_stream(spark, _stream(spark, data_dir, "delivery_outcome"), table, ck, "rch_id_child"))
+    return read_published(spark, table)
 
 
 def stream_missed_dose_reminders(spark: SparkSession, data_dir: str, grace: int = 30, as_of: _dt.date = _dt.date(2020, 6, 30)) -> DataFrame:

@@ -4,35 +4,14 @@
 time), not a window: partial aggregation collapses a hot key to one row per
 task before the shuffle, so a key holding a third of all rows still costs one
 row per task downstream.
-
-A current-state table is split into ``buckets`` by a hash of its key.  Each
-merge reads and rewrites only the buckets that the batch's keys fall in, as a
-new version of those buckets, then appends one commit row per rewritten
-bucket; a reader takes each bucket's newest committed version.  A small
-change batch therefore costs in proportion to the buckets it touches, not to
-the whole table, and a reader never sees a half-written merge.
-
-Layout under the table's path::
-
-    v=<version>/key_bucket=<b>/part-*.parquet
-    _commits/part-*.json            rows: key_bucket, version, buckets
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.sources.lake import literal_rows, new_run_id
-
-BUCKET_COL = "key_bucket"
-# Buckets of a new current-state table; size them so one bucket holds about
-# 128 MB to 1 GB (thousands for tables of many terabytes).  The count is
-# fixed when the table is first written.
-DEFAULT_BUCKETS = 16
+from vaxlake.sources.lake import commit_versions, current_version, new_run_id, read_version, write_version
 
 
 def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts") -> DataFrame:
@@ -52,120 +31,20 @@ def newest_per_key(df: DataFrame, key: str | list[str], ts_col: str = "update_ts
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
-def buckets_for(source: DataFrame, per_split: float = 1.0) -> int:
-    """Bucket count for a current-state table fed from ``source``: about one per input split.
-
-    Input splits are about ``spark.sql.files.maxPartitionBytes`` each, so a
-    bucket holds roughly that much data; ``per_split`` scales it (a table of
-    counts is far smaller than its source).  Reading the split count plans
-    the scan but runs no job.
-    """
-    return max(1, int(source.rdd.getNumPartitions() * per_split))
-
-
-def key_bucket(key: str | list[str], buckets: int) -> Column:
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(f"{BUCKET_COL} int, version string, buckets int").json(f"{path}/_commits")
-        df.schema
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def current_buckets(spark: SparkSession, path: str) -> tuple[dict[int, str], int | None]:
-    """Newest committed version of each bucket (one row per bucket reaches the driver), and the bucket count."""
-    commits = _commits(spark, path)
-    if commits is None:
-        return {}, None
-    rows = commits.groupBy(BUCKET_COL).agg(F.max("version").alias("v"), F.max("buckets").alias("n")).collect()
-    counts = {r["n"] for r in rows}
-    if len(counts) > 1:
-        raise ValueError(f"{path} was written with different bucket counts: {sorted(counts)}")
-    return {r[BUCKET_COL]: r["v"] for r in rows}, (counts.pop() if counts else None)
-
-
-def _bucket_paths(path: str, versions: dict[int, str], only=None) -> list[str]:
-    return [
-        f"{path}/v={v}/{BUCKET_COL}={b}"
-        for b, v in sorted(versions.items())
-        if only is None or b in only
-    ]
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current state: every bucket at its newest committed version."""
-    versions, _ = current_buckets(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed state at {path}")
-    return spark.read.parquet(*_bucket_paths(path, versions))
-
-
-@dataclass(frozen=True)
-class BucketState:
-    """Committed version of each bucket of a current-state table, and the bucket count."""
-
-    versions: dict
-    buckets: int
-
-
-def state_of(spark: SparkSession, path: str) -> BucketState | None:
-    versions, buckets = current_buckets(spark, path)
-    return BucketState(versions, buckets) if buckets is not None else None
-
-
-def merge_into(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    key: str | list[str],
-    ts_col: str = "update_ts",
-    buckets: int = DEFAULT_BUCKETS,
-    state: BucketState | None = None,
-) -> BucketState:
-    """Upsert ``batch`` into the current-state table at ``path``, newest version winning.
+def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], ts_col: str = "update_ts") -> None:
+    """Upsert ``batch`` into the published table at ``path``, newest version winning.
 
-    Only the buckets the batch's keys hash to are read and rewritten.
-    Merging is idempotent and order-insensitive: re-merging a batch, or
-    merging an older version after a newer one, leaves the state unchanged.
-    Pass the ``state`` returned by the previous merge into the same table to
-    skip reading the commit log.  Returns the table's state after the merge.
+    The merged table is written as one new version and becomes current by one
+    marker; an empty batch leaves an existing table as it is and makes a
+    missing one empty.  Merging a batch again, or an older version after a
+    newer one, leaves the rows unchanged.  Read the table with
+    ``vaxlake.sources.lake.read_published``.
     """
-    state = state or state_of(spark, path)
-    if state is not None:
-        buckets = state.buckets
-    versions = dict(state.versions) if state is not None else {}
-    cols = batch.columns
-    bucket = key_bucket(key, buckets)
-    if buckets == 1:
-        touched = [0]
-    else:
-        touched = sorted(r[BUCKET_COL] for r in batch.select(bucket.alias(BUCKET_COL)).distinct().collect())
-        if not touched:
-            return state or BucketState({}, buckets)
-    old_paths = _bucket_paths(path, versions, set(touched))
-    combined = batch.select(*cols)
-    if old_paths:
-        combined = spark.read.parquet(*old_paths).select(*cols).unionByName(combined)
-    # Newest per key first (partial aggregation collapses a hot key before the
-    # shuffle), then one shuffle by bucket so each bucket is written by one task.
-    merged = newest_per_key(combined, key, ts_col).withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
-    # The buckets that received rows are observed during the write (at most
-    # ``buckets`` values), so an empty batch commits nothing.
-    obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-    merged = merged.observe(obs, F.collect_set(BUCKET_COL).alias("written"))
+    current = current_version(spark, path)
+    if current is not None:
+        if batch.isEmpty():
+            return
+        batch = read_version(spark, path, current).unionByName(batch)
     version = new_run_id()
-    merged.write.partitionBy(BUCKET_COL).parquet(f"{path}/v={version}")
-    written = set(obs.get["written"] or [])
-    commit_rows = [(b, version, buckets) for b in touched if b in written]
-    if commit_rows:
-        commit = literal_rows(spark, commit_rows, f"{BUCKET_COL} int, version string, buckets int")
-        commit.coalesce(1).write.mode("append").json(f"{path}/_commits")
-    versions.update({b: version for b, _, _ in commit_rows})
-    return BucketState(versions, buckets)
+    rows = write_version(newest_per_key(batch, key, ts_col), path, version)
+    commit_versions(spark, [(path, version, rows)])
