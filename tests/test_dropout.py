@@ -53,6 +53,26 @@ def test_history_features_against_brute_force(spark, sf001):
             assert e.missed == (1.0 if given is None or given > e.deadline else 0.0)
 
 
+def test_counts_known_at_the_reference_date(spark, sf001):
+    import math
+
+    vax, kids, cat = _inputs(spark, sf001)
+    mothers, born = {}, {}
+    for r in kids.select("rch_id_child", "rch_id_women", "dob").collect():
+        mothers.setdefault(r.rch_id_child, set()).add(r.rch_id_women)
+        if r.dob:
+            births = born.setdefault(r.rch_id_women, {})
+            births[r.rch_id_child] = min(births.get(r.rch_id_child, r.dob), r.dob)
+    given = {}
+    for r in vax.select("facility_id", "date_of_vaccination").dropna().collect():
+        given.setdefault(r.facility_id, []).append(r.date_of_vaccination)
+    for e in dropout.due_events(vax, kids, cat, AS_OF).limit(500).collect():
+        assert math.isclose(e.facility_log_doses, math.log1p(sum(d <= e.ref_date for d in given.get(e.facility_id, []))))
+        mother, *others = mothers[e.rch_id_child]
+        if mother is not None and not others:
+            assert e.mother_children == sum(d <= e.ref_date for d in born[mother].values())
+
+
 def test_native_score_matches_mllib(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler

@@ -12,8 +12,8 @@ fitted coefficients, so it stays inside whole-stage code generation.
 Features are known at the event's reference date (its due date, or ``as_of``
 when that is earlier): doses received before it, days since the last dose,
 how late the last dose was against its own due date, the vaccine's due age,
-birth weight, the mother's number of registered children, and the volume of
-the child's facility.
+birth weight, how many children the mother had, and how many doses the
+child's facility had given.
 
 Per child, doses are first reduced to the first date of each vaccine, so the
 per-child window runs over at most twice the schedule length whatever the
@@ -61,24 +61,21 @@ def due_events(
         .select("rch_id_child", "rch_id_women", "facility_id", "dob", weight_kg("birth_weight").alias("birth_kg"))
         .distinct()
     )
-    mothers = (
-        deliveries.filter(F.col("rch_id_women").isNotNull())
-        .groupBy("rch_id_women")
-        .agg(F.countDistinct("rch_id_child").alias("mother_children"))
-    )
-    volume = vaccinations.groupBy("facility_id").agg(F.log1p(F.count(F.lit(1))).alias("facility_log_doses"))
     first = (
         vaccinations.filter(F.col("date_of_vaccination").isNotNull() & (F.col("date_of_vaccination") <= day))
         .groupBy("rch_id_child", "vaccine_id")
         .agg(F.min("date_of_vaccination").alias("given"))
     )
-    events = (
+    due = (
         with_schedule(kids, entries)
         .withColumn("due_date", shift(F.col("dob"), F.col("due_unit"), F.col("due_n")))
         .withColumn("deadline", shift(F.col("due_date"), F.col("delay_unit"), F.col("delay_n")))
-        .join(first, ["rch_id_child", "vaccine_id"], "left")
         .withColumn("ref_date", F.least(F.col("due_date"), day))
     )
+    births = deliveries.groupBy("rch_id_women", "rch_id_child").agg(F.min("dob").alias("dob"))
+    mothers = _known_by(births, "dob", due, "rch_id_women", "mother_children")
+    volume = _known_by(vaccinations, "date_of_vaccination", due, "facility_id", "facility_doses")
+    events = due.join(first, ["rch_id_child", "vaccine_id"], "left")
     # Per child, order events and first doses on one time line to get the
     # dose history known at each event's reference date.
     timeline = events.select(
@@ -99,8 +96,8 @@ def due_events(
     ).filter(F.col("order") == 1).drop("order")
     return (
         events.join(history, ["rch_id_child", "vaccine_id"], "inner")
-        .join(mothers, "rch_id_women", "left")
-        .join(volume, "facility_id", "left")
+        .join(mothers, ["rch_id_women", "ref_date"], "left")
+        .join(volume, ["facility_id", "ref_date"], "left")
         .select(
             "rch_id_child", "facility_id", "vaccine_id", "due_date", "deadline", "given", "ref_date",
             F.col("doses_before").cast("double").alias("doses_before"),
@@ -111,13 +108,26 @@ def due_events(
             F.coalesce(F.col("birth_kg"), F.lit(2.9)).alias("birth_kg"),
             (F.coalesce(F.col("birth_kg"), F.lit(2.9)) < 2.5).cast("double").alias("low_birth_weight"),
             F.coalesce(F.col("mother_children"), F.lit(1)).cast("double").alias("mother_children"),
-            F.coalesce(F.col("facility_log_doses"), F.lit(0.0)).alias("facility_log_doses"),
+            F.log1p(F.coalesce(F.col("facility_doses"), F.lit(0))).alias("facility_log_doses"),
             F.when(F.col("deadline") < day, (F.col("given").isNull() | (F.col("given") > F.col("deadline"))).cast("double"))
             .alias("missed"),
         )
     )
 
 
+def _known_by(facts: DataFrame, day: str, events: DataFrame, key: str, name: str) -> DataFrame:
+    """For each ``key`` and ``ref_date`` of the events, how many facts are dated up to then.
+
+    Facts and reference dates are counted by key and day before they are
+    sorted, so a busy key costs one row a day.
+    """
+    dated = facts.select(key, F.col(day).alias("ref_date"), F.lit(1).alias("n"))
+    asked = events.select(key, "ref_date", F.lit(0).alias("n"))
+    days = dated.unionByName(asked).dropna().groupBy(key, "ref_date").agg(F.sum("n").alias("n"))
+    upto = Window.partitionBy(key).orderBy("ref_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(key, "ref_date", F.sum("n").over(upto).alias(name))
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A fitted logistic regression: ``risk = 1 / (1 + exp(-(intercept + sum(coef * feature))))``."""
@@ -144,7 +154,7 @@ def fit(events: DataFrame, reg_param: float = 0.01, max_iter: int = 50, tol: flo
     in the features' own units, so scoring needs no scaler.
     """
     labelled = events.filter(F.col("missed").isNotNull())
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip").transform(labelled)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error").transform(labelled)
     lr = LogisticRegression(
         featuresCol="features", labelCol="missed", maxIter=max_iter, regParam=reg_param, tol=tol,
         standardization=True,
