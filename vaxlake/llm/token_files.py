@@ -110,19 +110,20 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
     """``doc_id, start, ids`` for each row of ``keys`` whose ``doc_id`` is stored in ``folder``.
 
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned 32-bit
-    integers.  Keys meet their index bucket and then their block in the same task, behind it.
+    integers.  Keys meet their index bucket and then their block in the same task, behind it, so
+    that ids are never moved on their own.
     """
     spark = keys.sparkSession
     index, ids = spark.read.parquet(f"{folder}/index"), spark.read.parquet(f"{folder}/ids")
     top = index.select("buckets").first()
     asked = keys.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").withColumn("bucket", _bucket(top[0] if top else 1))
     located = _behind(index.drop("buckets"), asked, ["bucket"]).mapInArrow(_locate, "doc_id long, part int, block int, position long, length long")
-    found = _behind(ids.select("part", "block", "width", "payload"), located, ["part", "block"])
     # one row for each part and block; their sums give where a block begins
     blocks = ids.groupBy("part").agg(F.sum("n_ids").alias("n")).withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n"))
     within = ids.select("part", "block", (F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")).alias("within"))
     starts = within.join(blocks, "part").select("part", "block", (F.col("before") + F.col("within")).alias("begin"))
-    return found.mapInArrow(_slices, "part int, block int, doc_id long, position long, ids binary").join(starts, ["part", "block"]).select("doc_id", (F.col("begin") + F.col("position")).alias("start"), "ids")
+    located = located.join(starts, ["part", "block"]).withColumn("start", F.col("begin") + F.col("position")).drop("begin")
+    return _behind(ids.select("part", "block", "width", "payload"), located, ["part", "block"]).mapInArrow(_slices, "doc_id long, start long, ids binary")
 
 
 def _behind(stored: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
@@ -155,9 +156,9 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not row["asks"]:
                 payload = np.frombuffer(row["payload"], f"<u{row['width']}")
             else:
-                out.append((row["part"], row["block"], row["doc_id"], row["position"], payload[row["position"] : row["position"] + row["length"]].astype("<u4").tobytes()))
-        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, list(zip(*out)) or [()] * 5, types)], ["part", "block", "doc_id", "position", "ids"])
+                out.append((row["doc_id"], row["start"], payload[row["position"] : row["position"] + row["length"]].astype("<u4").tobytes()))
+        types = [pa.int64(), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, list(zip(*out)) or [()] * 3, types)], ["doc_id", "start", "ids"])
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
