@@ -37,6 +37,12 @@ def test_long_texts_without_spaces(library):
         assert np.frombuffer(e.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_words_keep_the_space_before_them(library):
+    for chunk, text in ((1 << 15, "made up " + "ab" * 40_000 + " end"), (60, "éa, b" + " x" * 20 + " 1234" * 3 + " " + "漢" * 300 + " ab-cd"), (60, " " * 3 + "a" * 200)):
+        e = Encoder(tokenizer_file(), chunk=chunk, overlap=4)
+        assert np.frombuffer(e.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_words_are_learnt_again_once_the_memory_is_full(library):
     rng = random.Random(6)
     e = Encoder(tokenizer_file(), slots=1 << 9)

@@ -181,7 +181,7 @@ class Encoder:
                 if begin == cut:  # the last splice is a proven start itself
                     at = cut
                     break
-                common = np.intersect1d(starts + cut, starts2 + begin, assume_unique=True)
+                common = np.intersect1d(starts + cut, starts2 + begin)
                 common = common[(common > begin) & (common <= end - self.margin)]
                 if len(common):
                     at = int(common[-1])
@@ -200,7 +200,8 @@ class Encoder:
         if counts.min() >= 0:
             # places in bytes become places in characters
             before = np.cumsum(np.frombuffer(text.encode() + b" ", np.int8) >= -64)
-            return before[starts] - 1, np.cumsum(counts) - counts, ids.tobytes()
+            # a word starts at the space before it, which its ids include
+            return np.maximum(before[starts] - 2, 0), np.cumsum(counts) - counts, ids.tobytes()
         whole = self.library.encode(text, add_special_tokens=False)
         place = np.array([o[0] for o in whole.offsets], np.int64)
         word = np.array([-1 if w is None else w for w in whole.word_ids], np.int64)
