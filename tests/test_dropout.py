@@ -73,6 +73,11 @@ def test_counts_known_at_the_reference_date(spark, sf001):
             assert e.mother_children == sum(d <= e.ref_date for d in born[mother].values())
 
 
+def test_no_side_that_grows_is_broadcast(spark, sf01):
+    plan = dropout.due_events(*_inputs(spark, sf01), AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_native_score_matches_mllib(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler

@@ -75,7 +75,9 @@ def due_events(
     births = deliveries.groupBy("rch_id_women", "rch_id_child").agg(F.min("dob").alias("dob"))
     mothers = _known_by(births, "dob", due, "rch_id_women", "mother_children")
     volume = _known_by(vaccinations, "date_of_vaccination", due, "facility_id", "facility_doses")
-    events = due.join(first, ["rch_id_child", "vaccine_id"], "left")
+    # Each side below grows with the children, but its size is underestimated:
+    # without the hints it would be sent whole to the driver and all tasks.
+    events = due.join(first.hint("merge"), ["rch_id_child", "vaccine_id"], "left")
     # Per child, order events and first doses on one time line to get the
     # dose history known at each event's reference date.
     timeline = events.select(
@@ -95,9 +97,9 @@ def due_events(
         F.last("dose_delay", ignorenulls=True).over(w).alias("last_dose_delay"),
     ).filter(F.col("order") == 1).drop("order")
     return (
-        events.join(history, ["rch_id_child", "vaccine_id"], "inner")
-        .join(mothers, ["rch_id_women", "ref_date"], "left")
-        .join(volume, ["facility_id", "ref_date"], "left")
+        events.join(history.hint("merge"), ["rch_id_child", "vaccine_id"], "inner")
+        .join(mothers.hint("merge"), ["rch_id_women", "ref_date"], "left")
+        .join(volume.hint("merge"), ["facility_id", "ref_date"], "left")
         .select(
             "rch_id_child", "facility_id", "vaccine_id", "due_date", "deadline", "given", "ref_date",
             F.col("doses_before").cast("double").alias("doses_before"),
