@@ -44,3 +44,12 @@ def test_made_up_tables(spark, monkeypatch, first_look):
     got = {(tuple(sorted(s)), c) for s, columns in dependencies.minimal_dependencies(table, 3).items() for c in columns}
     assert got == plain(table.columns, rows, 3)
     assert dependencies.minimal_dependencies(table.limit(0)) == {frozenset(): set(table.columns)}
+
+
+def test_the_table_is_not_stored(spark):
+    stored = lambda: len(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(spark.sparkContext.getCheckpointDir()).select("path").collect())
+    spark.range(1).checkpoint()
+    before = stored()
+    table = spark.range(3000).selectExpr("id", "id % 7 as a", "id % 7 * 2 as b")
+    assert dependencies.minimal_dependencies(table) == {frozenset(["id"]): {"a", "b"}, frozenset("a"): {"b"}, frozenset("b"): {"a"}}
+    assert stored() == before
