@@ -61,7 +61,9 @@ def test_weights_are_learnt_and_links_are_one_to_one(spark):
     assert linkage.link_births(spark.createDataFrame(rows, f"rch_id_child long, {schema}"), empty).count() == 0
 
 
-def test_reminders_over_several_days(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 2, reminders.BUCKETS])
+def test_reminders_over_several_days(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr(reminders, "BUCKETS", buckets)
     births, doses, ages = "rch_id_child long, dob date", "rch_id_child long, vaccine_id long, create_ts timestamp", [(7, 10), (8, 10), (9, 40)]
     root, day = str(tmp_path), lambda n: dt.datetime(2020, 1, n, tzinfo=dt.timezone.utc)
     (tmp_path / "births").mkdir(), (tmp_path / "doses").mkdir()
