@@ -49,3 +49,24 @@ def test_words_are_learnt_again_once_the_memory_is_full(library):
     for _ in range(30):
         text = " ".join("".join(rng.choice("abcé1,.") for _ in range(rng.randint(1, 24))) for _ in range(200))
         assert np.frombuffer(e.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_most_new_words_are_encoded_without_the_split(library):
+    rng = random.Random(7)
+    made_up = ["".join(rng.choice("abcdeéüßàæ") for _ in range(rng.randint(1, 20))) + rng.choice(["", ".", "%%%", "'", '.")', "!\nAé,"]) for _ in range(4000)]
+    e = Encoder(tokenizer_file())
+    split, e.library = e.library, Counted(e.library)
+    text = "first " + " ".join([*made_up, "a1b", "it's", "x\n\ny", "…."])
+    assert np.frombuffer(e.encode([text[:30_000]])[0], "<u4").tolist() == split.encode(text[:30_000], add_special_tokens=False).ids
+    assert e.library.characters < 100
+
+
+class Counted:
+    """Counts the characters that are encoded with the split into words."""
+
+    def __init__(self, library):
+        self.library, self.characters = library, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.characters += sum(map(len, texts))
+        return self.library.encode_batch_fast(texts, **options)

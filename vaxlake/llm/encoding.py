@@ -1,7 +1,9 @@
 """Token ids of texts, exactly as a byte-level BPE file of the ``tokenizers`` library gives them.
 
 Such a tokenizer never joins a word with the space before it to what stands left of that space.
-Words are therefore encoded once and remembered.  Texts that are not plain words parted by single
+Words are therefore encoded once and remembered.  New words of letters and signs go to the library
+many at a time without its split into words, which takes half the time: no token of the file reaches
+over the places where such words would be split.  Texts that are not plain words parted by single
 spaces go through the library whole.
 
 Texts of more than ``chunk`` characters are encoded in overlapping chunks, so that memory stays
@@ -13,6 +15,8 @@ be up to the last splice.
 from __future__ import annotations
 
 import os
+import re
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +35,15 @@ SIGNS = b",.;:!?"
 _SIGN, _PLAIN = np.zeros(256, bool), np.zeros(256, bool)
 _SIGN[[*SIGNS]] = True
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+#: Words of letters up to U+00FF and the signs after them, again after each single line break.
+_SOME = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+[!-/:-@\[-`{-~]*"
+_LETTERED = re.compile(_SOME + rb"(?:\n" + _SOME + rb")*")
+#: A model reads each byte as one visible character; bytes without a visible one of their own are moved beyond 255.
+_MOVED = [*range(33), *range(127, 161), 173]
+_VISIBLE = "".join(chr(256 + _MOVED.index(b) if b in _MOVED else b) for b in range(256))
+#: Tokens that reach from a letter to a sign, or over a space or line break, in such words.
+_LAST, _SIGNS = f"(?:[A-Za-z]|(?:^|Ã)[{_VISIBLE[128:192]}])", r"[!-/:-@\[-`{-~]"
+_ACROSS = re.compile(f"{_LAST}(?:{_SIGNS}|[ĠĊ])|{_SIGNS}[ĠĊ]|Ċ[A-Za-zÃ]")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -59,6 +72,8 @@ class Encoder:
         self.sign_ids = np.zeros(256, "<u4")
         self.sign_ids[[*SIGNS]] = [self.library.token_to_id(chr(c)) for c in SIGNS]
         self.parts_signs = not any(chr(c) in a for a in self.added for c in SIGNS)
+        self.unsplit = Tokenizer(self.library.model)
+        self.parts_letters = not any(_ACROSS.search(t) for t in self.library.get_vocab() if t not in self.added)
         self.chunk, self.overlap = chunk, overlap
         self.words = WordIds(slots)
         self.longer: dict[bytes, bytes | None] = {}
@@ -116,7 +131,8 @@ class Encoder:
         wide = size > WIDEST
         wide[first] = False
         wide = np.flatnonzero(wide)
-        others.update(zip(wide.tolist(), self._longer([data[a:b].tobytes() for a, b in zip(start[wide].tolist(), end[wide].tolist())])))
+        whole = data.tobytes()
+        others.update(zip(wide.tolist(), self._longer([whole[a:b] for a, b in zip(start[wide].tolist(), end[wide].tolist())])))
         at = np.array(sorted(others))
         counts[at] = [-1 if others[k] is None else len(others[k]) // 4 for k in at.tolist()]
 
@@ -139,9 +155,9 @@ class Encoder:
         counts, place = self.words.find(keys)
         new = np.flatnonzero(counts == 0)
         if len(new):
-            ends = (start + size)[new].tolist()
-            fresh = {data[a:b].tobytes(): k for k, a, b in zip(new.tolist(), start[new].tolist(), ends)}
-            self.words.add(keys[list(fresh.values())], *self._learn([w.decode() for w in fresh]))
+            whole, ends = data.tobytes(), (start + size)[new].tolist()
+            fresh = {whole[a:b]: k for k, a, b in zip(new.tolist(), start[new].tolist(), ends)}
+            self.words.add(keys[list(fresh.values())], *self._learn(list(fresh)))
             counts[new], place[new] = self.words.find(keys[new])
         return counts, place
 
@@ -150,25 +166,39 @@ class Encoder:
         if self.longer_size > LONGER:
             self.longer, self.longer_size = {}, 0
         new = [w for w in dict.fromkeys(words) if w not in self.longer]
-        counts, ids = self._learn([w.decode() for w in new])
+        counts, ids = self._learn(new)
         data, upto = ids.tobytes(), (np.cumsum(np.maximum(counts, 0)) * 4).tolist()
         for w, n, b in zip(new, counts.tolist(), upto):
             self.longer[w] = None if n < 0 else data[b - 4 * n : b]
             self.longer_size += len(w) + 4 * n + 150
         return [self.longer[w] for w in words]
 
-    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word after a space, and all ids; -1 bars white space at an end and added tokens."""
-        barred = [w != w.strip() for w in words]
-        if any(a in w for w in [" ".join(words)] for a in self.added):
-            barred = [b or any(a in w for a in self.added) for b, w in zip(barred, words)]
-        counts, ids = np.where(barred, -1, 0), []
-        at = np.flatnonzero(counts == 0)
-        for k in range(0, len(at), 4096):
-            some = " ".join(["", *(words[i] for i in at[k : k + 4096].tolist())])
-            ids.append(np.array(self.library.encode_batch_fast([some], add_special_tokens=False)[0].ids, "<u4"))
-            counts[at[k : k + 4096]] = np.diff(np.flatnonzero(self.starts_word[ids[-1]]), append=len(ids[-1]))
-        return counts, np.concatenate(ids) if ids else np.zeros(0, "<u4")
+        lettered = np.fromiter((m is not None for m in map(_LETTERED.fullmatch, words)), bool, len(words)) & self.parts_letters
+        barred = np.zeros(len(words), bool)
+        for k in np.flatnonzero(~lettered).tolist():
+            barred[k] = (w := words[k].decode()) != w.strip()
+        added = [a.encode() for a in self.added]
+        if any(a in w for w in [b" ".join(words)] for a in added):
+            barred |= np.array([any(a in w for a in added) for w in words])
+        counts, order, ids = np.zeros(len(words), np.int64), [], []
+        for group, library, together in ((lettered, self.unsplit, 256), (~lettered, self.library, 4096)):
+            at = np.flatnonzero(group & ~barred)
+            for some in (at[k : k + together] for k in range(0, len(at), together)):
+                joined = b" ".join([b"", *(words[i] for i in some.tolist())])
+                text = charmap_decode(joined, "strict", _VISIBLE)[0] if library is self.unsplit else joined.decode()
+                found = np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                counts[some] = np.diff(np.flatnonzero(self.starts_word[found]), append=len(found))
+                order.append(some)
+                ids.append(found)
+        if not ids:
+            return np.where(barred, -1, 0), np.zeros(0, "<u4")
+        # from the order of encoding to that of the words
+        order, place = np.concatenate(order), np.zeros(len(words), np.int64)
+        place[order] = np.cumsum(counts[order]) - counts[order]
+        shift = np.repeat(place - np.cumsum(counts) + counts, counts)
+        return np.where(barred, -1, counts), np.concatenate(ids)[np.arange(len(shift)) + shift]
 
     def _long(self, text: str) -> bytes:
         out, cut, end = [], 0, self.chunk
@@ -177,11 +207,12 @@ class Encoder:
             lap = self.overlap
             while True:
                 begin, until = max(cut, end - lap), min(len(text), end + self.chunk)
+                until += until < len(text) and text[until - 1] == " "  # a chunk that ends in an empty word takes longer
                 starts2, counts2, ids2 = self._parts(text[begin:until])
                 if begin == cut:  # the last splice is a proven start itself
                     at = cut
                     break
-                common = np.intersect1d(starts + cut, starts2 + begin)
+                common = np.intersect1d(starts[np.searchsorted(starts, begin - cut) :] + cut, starts2[: np.searchsorted(starts2, end - begin)] + begin)
                 common = common[(common > begin) & (common <= end - self.margin)]
                 if len(common):
                     at = int(common[-1])
