@@ -57,3 +57,20 @@ def test_odd_rows(spark):
     assert sorted(map(str, (tuple(r) for r in near_copies(docs).collect()))) == sorted(map(str, [(None, 2, 3), (3, 2, 3), (3, 2, 3), (None, 1, None)]))
     assert near_copies(docs.limit(0)).count() == 0
     assert without_near_copies(docs).count() == 4
+
+
+def test_a_line_in_many_texts_does_not_bring_them_together(spark, monkeypatch):
+    """Made-up pairs of near copies; each text also has two lines of texts that have no part in the pair."""
+    rng = random.Random(3)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    lines, rows = [some(9) for _ in range(8)], []
+    for k in range(60):
+        text = some(150) + lines[k % 8] + lines[(k + 1) % 8]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(text[:-1] + ["other"]))]
+    sent, links, compared = [], module._links, module._compared
+    # in a very large table the counters don't tell such lines from others
+    monkeypatch.setattr(module, "_links", lambda texts, nodes, points, common: links(texts, nodes, points, common * 0))
+    monkeypatch.setattr(module, "_compared", lambda texts, placed: sent.append(placed.groupBy("gid", "block").count().collect()) or compared(texts, placed))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 2 * 2) for i, _ in rows}
+    assert [r["count"] for groups in sent for r in groups] == [2] * 60

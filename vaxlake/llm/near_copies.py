@@ -1,12 +1,14 @@
 """Groups of texts whose word sequences overlap, found with an R-tree over counts.
 
 Texts are sets of word sequences.  Sets that are equal are compared once.  Two sets that reach the
-similarity share one of their rarest members, so texts first meet by these; groups of texts that
-lie whole within another are left out.  The members of a set are hashed into classes, and the class
-counts are its point in an R-tree.  The sum of the smaller counts of two points, or of a point and a
-box, bounds the overlap from above.  Each group first searches the tree of its points, and only texts
-with a partner within the bound go on to be compared by their sets.  A group emits the links that
-connect it, not all its pairs, and a group of many texts is parted into blocks.
+similarity share several of their rarest members, so texts first meet by these.  A text that shares
+fewer, such as a single line that many texts repeat, has no partner, and each text leaves as many of
+its largest groups as it can without losing one; groups of texts that lie whole within another are
+left out.  The members of a set are hashed into classes, and the class counts are its point in an
+R-tree.  The sum of the smaller counts of two points, or of a point and a box, bounds the overlap from
+above.  Each group first searches the tree of its points, and only texts that the bound connects go on
+to be compared by their sets.  A group emits the links that connect it, not all its pairs, and a group
+of many texts is parted into blocks.
 """
 
 from __future__ import annotations
@@ -16,16 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vaxlake.llm.stars import components
 from vaxlake.llm.windows import mixed
 from vaxlake.llm.words import batches as text_batches, shingles, words
-from vaxlake.operators.components import star_edges
 from vaxlake.sources.lake import ensure_checkpoint_dir
 
 #: Least similarity: 75 of 100.
 LEAST, OF = 75, 100
+#: One more of the rarest members is looked at, and has to be shared, for so many members of a set.
+MORE = 20
 #: Counters of how often sequences occur, in so many rows.
 COUNTERS, ROWS = 1 << 20, 1 << 10
 #: Texts compared in one block, and ids of a group held before it is passed on as it comes.
@@ -51,7 +54,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     profile = texts.mapInArrow(_profile, "doc_id long, n_shingles long, same long, part int, counts binary, point binary").checkpoint()
     sets = profile.where("part is null").drop("part", "counts", "point")
-    nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where("node is not null")
+    nodes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("members")).where("node is not null")
     common = np.zeros(COUNTERS, np.int64)
     for row in profile.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_added, "part int, counts binary").collect():
         common[row.part :: ROWS] += np.frombuffer(row.counts, "<i8")  # ROWS rows of a fixed size
@@ -107,11 +110,11 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     usual = common.mean()
     rarity = np.clip((common - usual) / max(1.0, usual**0.5), 0, 65535).astype(np.uint16)
     rare = texts.select("data").mapInArrow(_rare_members(rarity), "member long, same long")
-    groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long").distinct()
-    members = groups.join(nodes, "same").select("gid", "node").checkpoint()
-    promising = _promising(_without_parts(members), points).checkpoint()
-    # groups that share a text become one, so that each text is sent to a single place
-    merged = components(star_edges(promising, "node", "gid").checkpoint())
+    groups = rare.repartition("member").sortWithinPartitions("member", "same").mapInArrow(_groups, "gid long, same long, texts long")
+    shared = groups.groupBy("gid", "same").agg(F.count(F.lit(1)).alias("shared"), F.max("texts").alias("texts"))
+    members = _needed(shared.join(nodes, "same")).select("gid", "node").checkpoint()
+    # texts that the bound connects are sent to a single place, and only they
+    merged = components(_promising(_without_parts(members), points).checkpoint())
     members = merged.select(F.col("component").alias("gid"), "node").checkpoint()
     # the first text of a large group visits all its blocks
     size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"))
@@ -135,14 +138,25 @@ def _links(texts: DataFrame, nodes: DataFrame, points: DataFrame, common: np.nda
     return links.unionByName(_compared(texts, hosts.select("gid", "node", cell, "label").unionByName(calls.select("gid", "node", cell, "label")).distinct())).checkpoint()
 
 
+def _needed(shared: DataFrame) -> DataFrame:
+    """The groups in which each text still meets all its partners.
+
+    A text shares at least ``least`` of its rarest members with any partner, as the smallest partner has
+    LEAST of OF of its members.  So it can leave the largest groups, up to one member less than that.
+    """
+    least = F.floor(F.ceil(F.col("members") * LEAST / OF) / MORE) + 1
+    largest_first = Window.partitionBy("same").orderBy(F.desc("texts"), F.desc("gid")).rowsBetween(Window.unboundedPreceding, 0)
+    return shared.withColumn("so_far", F.sum("shared").over(largest_first)).where(F.col("so_far") >= least)
+
+
 def _promising(members: DataFrame, points: DataFrame) -> DataFrame:
-    """Texts with a partner in their group that the bound allows; any two points of a group meet."""
+    """Pairs ``src, dst`` that connect all texts of a group that the bound allows; any two points of a group meet."""
     cells = members.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
     own = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other")
     dealt = members.join(cells, "gid").select("gid", "node", own.alias("own"), other).select("gid", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     rows = dealt.join(points, "node").select("gid", "low", "high", "node", "size", "point")
-    return rows.repartition("gid", "low", "high").sortWithinPartitions("gid", "low", "high").mapInArrow(_searched, "gid long, node long").distinct()
+    return rows.repartition("gid", "low", "high").sortWithinPartitions("gid", "low", "high").mapInArrow(_searched, "src long, dst long").distinct()
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,12 +167,16 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return []
         order = np.argsort(sizes, kind="stable")
         tree = CountTree(np.array(sizes, np.int64)[order], np.stack([np.frombuffer(points[i], np.uint8 if len(points[i]) == CLASSES else "<u4") for i in order]))
-        hit = np.zeros(len(nodes), bool)
+        label, pairs = np.arange(len(nodes)), []
         for k in range(1, len(nodes)):
             near = tree.within_bound(k)
-            hit[near] = True
-            hit[k] |= len(near) > 0
-        return [(at[0], nodes[i]) for i in order[hit]]
+            labels, one = np.unique(label[near], return_index=True)  # a pair for each part that the text connects
+            pairs += [(nodes[order[j]], nodes[order[k]]) for j in near[one]]
+            if len(labels) > 1:
+                label[:k][np.isin(label[:k], labels)] = labels[0]
+            if len(labels):
+                label[k] = labels[0]
+        return pairs
 
     for batch in batches:
         out = []
@@ -169,8 +187,8 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(node)
             sizes.append(size)
             points.append(point)
-        yield _pairs(out, "gid", "node")
-    yield _pairs(found(), "gid", "node")
+        yield _pairs(out, "src", "dst")
+    yield _pairs(found(), "src", "dst")
 
 
 def _rare_members(rarity: np.ndarray):
@@ -183,7 +201,7 @@ def _rare_members(rarity: np.ndarray):
                 if len(members) and name not in seen:
                     seen.add(name)
                     n = len(members)
-                    first = n + 1 - -(-LEAST * n // OF)  # two sets of the similarity share one of so many
+                    first = n + 1 - -(-LEAST * n // OF) + n // MORE  # two sets of the similarity share 1 + n // MORE of so many
                     order = np.lexsort((members, rarity[(members % np.uint64(COUNTERS)).astype(np.int64)]))
                     out.append(members[order[:first]])
                     names.append(np.full(first, name))
@@ -194,13 +212,17 @@ def _rare_members(rarity: np.ndarray):
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts that share a member, named by all of them, so that equal groups become one.
+    """Texts that share a member, named by all of them, so that equal groups become one, and their number.
 
-    Rows come sorted by member.  A group of more than HELD texts is named by its member.
+    Rows come sorted by member.  A group of more than HELD texts is named by its member and counts as the largest.
     """
     member, held, streams = None, np.zeros(0, np.int64), False
     gids: list[np.ndarray] = []
     sames: list[np.ndarray] = []
+    texts: list[np.ndarray] = []
+
+    def made() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (gids, sames, texts)], ["gid", "same", "texts"])
 
     def close() -> None:
         if streams or len(held) > 1:
@@ -209,6 +231,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def put(gid: int, ids: np.ndarray) -> None:
         gids.append(np.full(len(ids), gid, np.int64))
         sames.append(ids)
+        texts.append(np.full(len(ids), np.iinfo(np.int64).max if streams else len(ids)))
 
     for batch in batches:
         key, same = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -228,11 +251,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 put(mixed_name(member), held)
                 held = held[:0]
         if gids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(gids)), pa.array(np.concatenate(sames))], ["gid", "same"])
-            gids, sames = [], []
+            yield made()
+            gids, sames, texts = [], [], []
     close()
     if gids:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(gids)), pa.array(np.concatenate(sames))], ["gid", "same"])
+        yield made()
 
 
 def mixed_name(member: int) -> int:
@@ -241,10 +264,10 @@ def mixed_name(member: int) -> int:
 
 def _without_parts(members: DataFrame) -> DataFrame:
     """Leave out groups whose texts are all in one larger group."""
-    size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size"))
+    size = members.groupBy("gid").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     sized = members.join(size, "gid")
     largest = sized.groupBy("node").agg(F.max(F.struct("size", "gid"))["gid"].alias("largest"))
-    within = members.join(largest, "node").groupBy("gid").agg(F.min("largest").alias("a"), F.max("largest").alias("b"))
+    within = sized.join(largest, "node").groupBy("gid").agg(F.min("largest").alias("a"), F.max("largest").alias("b"))
     return members.join(within.where("a != b or a = gid").select("gid"), "gid")
 
 
